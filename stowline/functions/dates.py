@@ -89,6 +89,11 @@ def month_index(moment: Column) -> Column:
     return F.year(moment) * 12 + F.month(moment) - 1
 
 
+def last_month_begun_before(moment: Column) -> Column:
+    """The ``month_index`` of the latest month whose first instant lies strictly before the moment."""
+    return month_index(F.timestamp_add("MICROSECOND", F.lit(-1), moment))
+
+
 def first_of_month(index: Column) -> Column:
     """The first day of the month with that ``month_index``."""
     return F.make_date(F.floor(index / 12).cast("int"), (F.pmod(index, F.lit(12)) + 1).cast("int"), F.lit(1))

@@ -13,11 +13,15 @@ def first_appearances(rows: DataFrame, columns: Sequence[str], position: str) ->
     return rows.groupBy(*columns).agg(F.min(position).alias(position))
 
 
-def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Each key's whole row that comes last in ``order``. Null sorts before any value."""
-    others = [name for name in rows.columns if name not in key]
+def latest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str], **over_all_rows: Column) -> DataFrame:
+    """Each key's whole row that comes last in ``order``, where null sorts before any value.
+
+    A column named in ``over_all_rows`` takes that aggregate of all the key's rows instead.
+    """
+    others = [name for name in rows.columns if name not in key and name not in over_all_rows]
     latest = F.max_by(F.struct(*others), F.struct(*order)).alias("_latest")
-    return rows.groupBy(*key).agg(latest).select(*key, "_latest.*").select(*rows.columns)
+    grouped = rows.groupBy(*key).agg(latest, *(value.alias(name) for name, value in over_all_rows.items()))
+    return grouped.select("*", "_latest.*").select(*rows.columns)
 
 
 def top_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str | Column], count: int, name: str) -> DataFrame:

@@ -60,10 +60,10 @@ def build_facilities(units: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return number_rows(facility_names(units, scope), ["name"], FACILITY.key, within=scope)
 
 
-def build_units(
+def priced_units(
     units: DataFrame, rentals: DataFrame, scope: Sequence[str] = (), merge_repeats: bool = True
 ) -> DataFrame:
-    """Keyed units, still under their facility's name; ``with_facility_keys`` adds its key.
+    """The units to be, each with a ``monthly_rent`` and the ``rent_line`` on which that first appears.
 
     Only the rent roll knows rents, and nothing says which of several is right, so a unit seen with
     several rents becomes one unit per rent. Lines that describe a unit alike count once, unless
@@ -74,9 +74,16 @@ def build_units(
     listed = units.dropna(subset=list(UNIT_IDENTITY)).select(*description, "line_no")
     if merge_repeats:
         listed = first_appearances(listed, description, "line_no")
-    rents = first_appearances(rentals, [*unit_key, "monthly_rent"], "line_no").withColumnRenamed("line_no", "rent_line")
+    rents = first_appearances(rentals, [*unit_key, "monthly_rent"], "line_no")
+    return lookup(listed, rents.withColumnRenamed("line_no", "rent_line"), unit_key)
+
+
+def build_units(
+    units: DataFrame, rentals: DataFrame, scope: Sequence[str] = (), merge_repeats: bool = True
+) -> DataFrame:
+    """The ``priced_units``, keyed by facility name and numeric number; ``with_facility_keys`` completes them."""
     order = [*UNIT_IDENTITY, "line_no", "rent_line"]
-    return with_unit_columns(number_rows(lookup(listed, rents, unit_key), order, UNIT.key, within=scope))
+    return with_unit_columns(number_rows(priced_units(units, rentals, scope, merge_repeats), order, UNIT.key, scope))
 
 
 def with_unit_columns(units: DataFrame) -> DataFrame:
@@ -100,10 +107,14 @@ def with_facility_names(units: DataFrame, facilities: DataFrame) -> DataFrame:
     return lookup(units, facilities.withColumnRenamed("name", "facility_name"), [FACILITY.key])
 
 
+def distinct_tenants(rentals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The tenants to be: each distinct cleaned name, email and phone, with the line on which it first appears."""
+    return first_appearances(rentals, [*scope, *TENANT_IDENTITY], "line_no")
+
+
 def build_tenants(rentals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """One tenant per distinct cleaned name, email and phone, keyed by first appearance."""
-    people = first_appearances(rentals, [*scope, *TENANT_IDENTITY], "line_no")
-    return number_rows(people, ["line_no"], TENANT.key, within=scope).drop("line_no")
+    """The ``distinct_tenants``, keyed in order of appearance."""
+    return number_rows(distinct_tenants(rentals, scope), ["line_no"], TENANT.key, within=scope).drop("line_no")
 
 
 def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -128,6 +139,14 @@ def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, sc
     return number_rows(matched, ["line_no", TENANT.key, UNIT.key], CONTRACT.key, within=scope)
 
 
+def build_units_and_contracts(units: DataFrame, rentals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The keyed units and their contracts, for jobs that need no facility table."""
+    keyed_units, tenants = concurrently(
+        units.sparkSession, lambda: build_units(units, rentals), lambda: build_tenants(rentals)
+    )
+    return keyed_units, build_contracts(rentals, keyed_units, tenants)
+
+
 def with_unit_rents(contracts: DataFrame, units: DataFrame) -> DataFrame:
     """Add the ``monthlyrent`` of each contract's unit; null where the unit is missing."""
     return lookup(contracts, units.select(UNIT.key, "monthlyrent"), [UNIT.key])

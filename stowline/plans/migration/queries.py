@@ -73,12 +73,14 @@ def build_tenant(spark: SparkSession, folder: str) -> DataFrame:
 
 def build_contract(spark: SparkSession, folder: str) -> DataFrame:
     """The contract table from all readable lines."""
-    return conform(unscreened_units_and_contracts(Dataset(spark, folder))[1], CONTRACT)
+    _, contracts = building.build_units_and_contracts(*unscreened_records(Dataset(spark, folder)))
+    return conform(contracts, CONTRACT)
 
 
 def build_invoice(spark: SparkSession, folder: str) -> DataFrame:
     """The invoice table from all readable lines."""
-    return conform(building.build_invoices(unscreened_units_and_contracts(Dataset(spark, folder))[1]), INVOICE)
+    _, contracts = building.build_units_and_contracts(*unscreened_records(Dataset(spark, folder)))
+    return conform(building.build_invoices(contracts), INVOICE)
 
 
 def reject_source_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,15 +126,6 @@ def unscreened_records(data: Dataset) -> tuple[DataFrame, DataFrame]:
     return records.unit_records(data.lines(UNIT_EXPORT)), records.rental_records(data.lines(RENT_ROLL))
 
 
-def unscreened_units_and_contracts(data: Dataset) -> tuple[DataFrame, DataFrame]:
-    """The keyed units and contracts built from ``unscreened_records``."""
-    units, rentals = unscreened_records(data)
-    keyed_units, tenants = concurrently(
-        data.spark, lambda: building.build_units(units, rentals), lambda: building.build_tenants(rentals)
-    )
-    return keyed_units, building.build_contracts(rentals, keyed_units, tenants)
-
-
 def _units_with_facilities(data: Dataset, merge_repeats: bool) -> DataFrame:
     units, rentals = records.unit_records(data.lines(UNIT_EXPORT)), records.readable(data.lines(RENT_ROLL), RENT_ROLL)
     keyed_units, facilities = concurrently(

@@ -12,7 +12,7 @@ from stowline.functions.contacts import clean_name, clean_phone
 from stowline.functions.dates import parse_date
 from stowline.functions.numbers import is_unreadable_number, parse_number
 from stowline.functions.sizes import dimension, split_size
-from stowline.functions.text import empty_to_null
+from stowline.functions.text import empty_to_null, null_to_empty
 from stowline.model import DIMENSIONS, RENT_ROLL, RENTAL_IDENTITY, TENANT_IDENTITY, UNIT_EXPORT, UNIT_IDENTITY
 from stowline.operators.partitioning import use_all_cores
 from stowline.schema import Export, ExportField
@@ -41,6 +41,11 @@ def readable(lines: DataFrame, export: Export) -> DataFrame:
     return decode(lines.where(~has_bad_number(lines, export)), export)
 
 
+def facility_group() -> Column:
+    """``facility_name`` for grouping, with missing and empty names together as empty text."""
+    return null_to_empty(F.col("facility_name")).alias("facility_name")
+
+
 def with_dimensions(units: DataFrame) -> DataFrame:
     """Add the three dimensions, and ``malformed`` for a size that is given but does not yield them all."""
     lengths = {name: dimension(F.col("_size"), label) for name, label in DIMENSIONS.items()}

@@ -2,12 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import CONTRACT, EXPORTS, FACILITY, INVOICE, RENT_ROLL, TARGET_TABLES, TENANT, UNIT
 from stowline.schema import Export, Table
 from stowline.sources.store import Store
 
+# The copy of the target shows the state as this day begins.
+COPY_DATE = date(2026, 1, 1)
+# The exports were written on the day before this one.
+EXPORT_CUTOFF = date(2026, 7, 1)
+
 FEED = "rent_roll_feed"
 FEED_DDL = f"feed_id bigint, received_at timestamp_ntz, exported_at timestamp_ntz, {RENT_ROLL.text_ddl}"
 
@@ -26,6 +33,11 @@ COPY_NAMES = {
 }
 
 
+def with_copy_names(findings: DataFrame) -> DataFrame:
+    """Findings about target tables, with ``table_name`` as the data set calls each table."""
+    return findings.replace(COPY_NAMES, subset=["table_name"])
+
+
 class Dataset:
     """Reads ``<folder>/<name>.parquet`` under declared schemas, so that no job is spent on inferring them."""
 
@@ -57,6 +69,10 @@ class Dataset:
         """A target table with each row once. Rows with the same key are copies of each other."""
         return self.stored_with_copies(table).dropDuplicates([table.key])
 
+    def target(self) -> dict[str, DataFrame]:
+        """All five ``stored`` tables by name."""
+        return {table.name: self.stored(table) for table in TARGET_TABLES}
+
     def trial_target(self, *tables: Table) -> Store:
         """A scratch store holding these target tables, or all five, for a job that changes them."""
         store = Store.scratch(self.spark)

@@ -51,9 +51,9 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them with their lineage cut."""
-    spark = rows.sparkSession
+def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them with their lineage cut, in their own session or in ``read_with``."""
+    spark = read_with or rows.sparkSession
     path = scratch_path(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

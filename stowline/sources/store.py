@@ -184,6 +184,10 @@ class Transaction:
             self.tables[table] = StoredTable(stored.schema, stored.folders + added.folders, stored.rows + added.rows)
         return added.rows
 
+    def append_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Append to several tables, writing them side by side."""
+        concurrently(self._store.spark, *(partial(self.append, name, rows) for name, rows in tables.items()))
+
     def _write(self, table: str, rows: DataFrame) -> StoredTable:
         folder = f"tables/{table}/{uuid4().hex}"
         sent = Observation()
