@@ -11,7 +11,7 @@ from stowline.errors import BrokenConstraints
 from stowline.functions.numbers import FLOATING_TYPES, nan_to_null
 from stowline.operators.joins import lookup, stack
 from stowline.schema import Field, Table
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize_measuring
 
 
 def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
@@ -113,8 +113,8 @@ def violations(frames: Mapping[str, DataFrame], tables: Sequence[Table]) -> Data
 
 def enforce(frames: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
     """Raise ``BrokenConstraints`` unless every declared constraint holds."""
-    found = materialize(violations(frames, tables))
-    if not found.isEmpty():
+    found, measured = materialize_measuring(violations(frames, tables), rows=F.count("*"))
+    if measured["rows"]:
         raise BrokenConstraints(found)
 
 

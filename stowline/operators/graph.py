@@ -6,11 +6,11 @@ pass at most. No pass gathers a node's neighbours in one place.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import lookup, stack
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize, materialize_measuring
 
 # Each pass doubles the distance covered, so only a cycle can outlast the bits of a step count.
 _MAX_DOUBLINGS = 62
@@ -25,9 +25,8 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     pointers = lookup(links.select("node", F.col("parent").alias("root")), has_parent, ["root"])
     pointers = pointers.withColumn("steps", F.lit(1).cast("bigint"))
     for _ in range(_MAX_DOUBLINGS):
-        progress = Observation()
-        pointers = materialize(pointers.observe(progress, F.count("open").alias("open")))
-        if not progress.get["open"]:
+        pointers, measured = materialize_measuring(pointers, open=F.count("open"))
+        if not measured["open"]:
             return pointers.drop("open")
         targets = pointers.select(F.col("node").alias("root"), F.struct("root", "open", "steps").alias("onward"))
         jumped = lookup(pointers.where("open"), targets, ["root"], "inner").select(

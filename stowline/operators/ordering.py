@@ -13,11 +13,11 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import lookup
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize_measuring
 
 # monotonically_increasing_id keeps the partition in its upper bits and a counter from 0 in the lower 33.
 _COUNTER_BITS = 33
@@ -152,9 +152,8 @@ def _nearest(value: Column, nearness: Column, backwards: bool) -> Running:
 def _sort_into_slices(rows: DataFrame, order: Sequence[str | Column], summary: Column) -> tuple[DataFrame, object]:
     """Write the rows out sorted, each with its position, and take an aggregate of them on the way."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    seen = Observation()
-    placed = ranged.withColumn(_POSITION, F.monotonically_increasing_id()).observe(seen, summary.alias("summary"))
-    return materialize(placed), seen.get["summary"]
+    sliced, measured = materialize_measuring(ranged.withColumn(_POSITION, F.monotonically_increasing_id()), summary=summary)
+    return sliced, measured["summary"]
 
 
 def _slice() -> Column:

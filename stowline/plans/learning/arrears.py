@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.dates import days_between
@@ -12,7 +12,7 @@ from stowline.functions.text import empty_to_null, strip
 from stowline.model import CONTRACT, TENANT, UNIT
 from stowline.operators.joins import lookup
 from stowline.plans.learning.features import IS_TRAINING_ROW, log_area, log_of, with_split
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize_measuring
 
 _REGULARIZATION = 0.01
 # Weights are cut to this many decimals, so that the order in which tasks add up gradients changes no risk.
@@ -27,15 +27,13 @@ def predict_arrears(units: DataFrame, tenants: DataFrame, contracts: DataFrame)
     rows = with_split(labelled, CONTRACT.key, F.isnotnull("in_arrears")).select(
         CONTRACT.key, "split", "in_arrears", *(value.cast("double").alias(name) for name, value in features.items())
     )
-    seen, training = Observation(), F.expr(IS_TRAINING_ROW)
-    rows = materialize(
-        rows.observe(seen, F.count_if(training).alias("all"), F.count_if(training & F.col("in_arrears")).alias("owing"))
-    )
+    training = F.expr(IS_TRAINING_ROW)
+    rows, seen = materialize_measuring(rows, all=F.count_if(training), owing=F.count_if(training & F.col("in_arrears")))
 
-    if 0 < seen.get["owing"] < seen.get["all"]:
+    if 0 < seen["owing"] < seen["all"]:
         risk = _fitted_risk(rows.where(training), list(features))
     else:
-        risk = F.lit((seen.get["owing"] + 1) / (seen.get["all"] + 2))
+        risk = F.lit((seen["owing"] + 1) / (seen["all"] + 2))
     return rows.select(CONTRACT.key, "split", "in_arrears", risk.alias("risk"))
 
 

@@ -9,11 +9,19 @@ from contextvars import copy_context
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# No result depends on these. They let Spark split hot join keys and keep stream state off the heap.
+# No result depends on these, only speed.
 RECOMMENDED_SETTINGS = {
+    # Split the partitions that a hot join key overfills.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # The JVM never compiles a method above 8000 bytes, which a wide cleaning stage can reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A migration runs more distinct stages than the default cache of generated code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Noting the Python line of every column operation more than doubles the time it takes to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Stream state has no expiry here, so it belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),

@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from stowline.errors import StowlineError
 from stowline.sources.folders import PrivateFolder
@@ -59,6 +59,13 @@ def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataF
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize`` the rows, and take aggregates of them on the way instead of in a job of their own."""
+    seen = Observation()
+    written = materialize(rows.observe(seen, *(value.alias(name) for name, value in aggregates.items())))
+    return written, seen.get
+
+
 def _application_folder(spark: SparkSession) -> PrivateFolder:
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)

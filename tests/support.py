@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -69,3 +70,20 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for name, value in before.items():
             spark.conf.set(name, value)
+
+
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan as adaptive execution left it after running."""
+    frame.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
+def edit_distance(a: str, b: str, limit: int) -> int:
+    """The edit distance by trying every edit; some number above ``limit`` if it is greater."""
+    shared = len(os.path.commonprefix([a, b]))
+    a, b = a[shared:], b[shared:]
+    if not a or not b or limit == 0:
+        return len(a) + len(b)
+    return 1 + min(edit_distance(*rest, limit - 1) for rest in ((a[1:], b), (a, b[1:]), (a[1:], b[1:])))
