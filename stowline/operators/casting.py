@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.dates import parse_date
-from stowline.functions.numbers import NUMBER_TYPES, parse_number
+from stowline.functions.numbers import NUMBER_TYPES, SCIENTIFIC, parse_number
+from stowline.functions.text import matches_padded
 
 
 def column_named(name: str) -> Column:
@@ -25,14 +26,29 @@ def convert(text: Column, type_name: str) -> Column:
     return text.try_cast(type_name)
 
 
+def narrowest_type(text: Column) -> Column:
+    """Aggregate: the first of ``bigint``, ``double`` and ``string`` that all values look like; ``empty`` if none."""
+    present = F.count(text)
+    return (
+        F.when(present == 0, "empty")
+        .when(F.count(parse_number(text, "bigint")) == present, "bigint")
+        .when(F.count_if(matches_padded(text, SCIENTIFIC)) == present, "double")
+        .otherwise("string")
+    )
+
+
 def cast_leniently(rows: DataFrame, types: Mapping[str, str]) -> tuple[DataFrame, dict[str, int]]:
-    """Apply a type map to text columns; a column with any unfit value stays wholly unchanged.
+    """Type a table of text: mapped columns as asked unless a value is unfit, and others as their values suggest.
 
-    Returns the rows and, per mapped column, the number of unfit values, all counted in one pass.
+    Returns the rows and, per mapped column, the number of unfit values. One pass decides all columns.
     """
-    if not types:
-        return rows, {}
-    converted = {name: convert(column_named(name), type_name) for name, type_name in types.items()}
-    counts = rows.agg(*(F.count_if(column_named(name).isNotNull() & new.isNull()) for name, new in converted.items()))
-    unfit = dict(zip(types, counts.first()))
-    return rows.withColumns({name: new for name, new in converted.items() if not unfit[name]}), unfit
+    verdicts = (
+        F.count_if(column_named(name).isNotNull() & convert(column_named(name), types[name]).isNull())
+        for name in types
+    )
+    unmapped = [name for name in rows.columns if name not in types]
+    found = rows.agg(*verdicts, *(narrowest_type(column_named(name)) for name in unmapped)).first()
+    unfit = dict(zip(types, found))
+    chosen = {name: type_name for name, type_name in types.items() if not unfit[name]}
+    chosen |= {name: type_name for name, type_name in zip(unmapped, found[len(types) :]) if type_name in NUMBER_TYPES}
+    return rows.withColumns({name: convert(column_named(name), chosen[name]) for name in chosen}), unfit

@@ -106,7 +106,8 @@ def violations(frames: Mapping[str, DataFrame], tables: Sequence[Table]) -> Data
                 repeats = holders.where((F.col("_holders") > 1) & F.isnotnull(field.name))
                 findings.append(repeats.select(*_finding(field, "unique", "_key")))
             if field.parent:
-                findings.append(_without_parent(frames, table, field).select(*_finding(field, "foreign_key", table.key)))
+                parentless = _without_parent(frames, table, field)
+                findings.append(parentless.select(*_finding(field, "foreign_key", table.key)))
         found.append(stack(findings).select(_name_of(table), "*"))
     return stack(found)
 

@@ -8,6 +8,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stowline.operators.partitioning import shuffle_partitions
+
+# Keys beyond these hold under 1% of the rows each, and are left to Spark's own splitting.
+MAX_HOT_KEYS = 100
+SALTS_PER_PARTITION = 4
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", nulls_match: bool = False
@@ -26,6 +32,34 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[list[int]]:
+    """For each set of key columns, the hashes of the keys that hold more rows than one shuffle partition should.
+
+    One pass with fixed-size sketches finds them for all sets; there are at most ``MAX_HOT_KEYS`` in each.
+    """
+    partitions = shuffle_partitions(rows)
+    most = F.lit(min(partitions, MAX_HOT_KEYS))
+    leaders = (F.call_function("approx_top_k", F.xxhash64(*keys), most) for keys in key_sets)
+    row_count, *found = rows.agg(F.count("*"), *leaders).first()
+    return [[key for key, count in counts if count > max(row_count / partitions, partitions)] for counts in found]
+
+
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], row_id: str, nulls_match: bool = False
+) -> DataFrame:
+    """A left ``lookup`` that deals the rows of the ``hot_keys`` over all partitions and copies their matches there.
+
+    Spark splits a partition by the bytes that enter a join. This is for joins that multiply rows, where a
+    partition that looks harmless on the way in can hold most of the work.
+    """
+    if not hot:
+        return lookup(rows, table, keys, nulls_match=nulls_match)
+    salts = F.when(F.xxhash64(*keys).isin(*hot), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return lookup(dealt, copied, [*keys, "_salt"], nulls_match=nulls_match).drop("_salt")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name and absent ones null."""
     return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)

@@ -70,11 +70,6 @@ def remaining(value: Column) -> Running:
     return replace(total(value), backwards=True)
 
 
-def highest(value: Column) -> Running:
-    """The greatest non-null value from the group's first row through this one."""
-    return Running(value, F.max, F.greatest)
-
-
 def highest_before(value: Column) -> Running:
     """The greatest non-null value on the group's earlier rows."""
     return Running(value, F.max, F.greatest, includes_own_row=False)
@@ -130,7 +125,10 @@ class OrderedGroups:
         return self.sliced.drop(_POSITION, _SLICE)
 
     def _carried_between_slices(self, measures: dict[str, Running]) -> DataFrame:
-        """What other slices add to each piece of a split group: at most two rows per slice, its first and last group."""
+        """What other slices add to each piece of a split group.
+
+        Only a slice's first and last group can be split, so this has at most two rows per slice and is broadcast.
+        """
         split = self.sliced.withColumn("_hash", F.xxhash64(*self.by)).where(
             f"_hash IN ({_long_literals(self.split_group_hashes)})"
         )
@@ -152,7 +150,8 @@ def _nearest(value: Column, nearness: Column, backwards: bool) -> Running:
 def _sort_into_slices(rows: DataFrame, order: Sequence[str | Column], summary: Column) -> tuple[DataFrame, object]:
     """Write the rows out sorted, each with its position, and take an aggregate of them on the way."""
     ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    sliced, measured = materialize_measuring(ranged.withColumn(_POSITION, F.monotonically_increasing_id()), summary=summary)
+    placed = ranged.withColumn(_POSITION, F.monotonically_increasing_id())
+    sliced, measured = materialize_measuring(placed, summary=summary)
     return sliced, measured["summary"]
 
 

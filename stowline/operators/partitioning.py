@@ -1,8 +1,14 @@
-"""Giving costly per-row work enough tasks."""
+"""Shaping tasks for costly per-row work."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The number of partitions that the session gives a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def use_all_cores(scanned: DataFrame, *key: str) -> DataFrame:
@@ -13,4 +19,13 @@ def use_all_cores(scanned: DataFrame, *key: str) -> DataFrame:
 
 def spread_before_growth(rows: DataFrame, *key: str) -> DataFrame:
     """Deal out rows that are about to be exploded. Left to itself, Spark would size tasks by their present bytes."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    # On the bare key, Spark would fold this shuffle into an earlier one and then shrink it after all.
+    return rows.repartition(shuffle_partitions(rows), F.xxhash64(*key))
+
+
+def split_generated_code(rows: DataFrame) -> DataFrame:
+    """Keep Spark from fusing the steps before and after this one into a single method, without moving any row.
+
+    The JVM only interprets a method above 8000 bytes, and decoding and cleaning a wide line together exceed that.
+    """
+    return rows.coalesce(2**31 - 1)

@@ -1,6 +1,7 @@
 -- needs: contracts
 WITH RECURSIVE preceded AS (
-    SELECT b.rentalcontractid, b.startdate, first(a.rentalcontractid ORDER BY a.enddate DESC, a.rentalcontractid) AS prior
+    SELECT b.rentalcontractid, b.startdate,
+        first(a.rentalcontractid ORDER BY a.enddate DESC, a.rentalcontractid) AS prior
     FROM contracts AS b
     LEFT JOIN contracts AS a
         ON a.tenantid = b.tenantid AND a.unitid <> b.unitid AND a.enddate > a.startdate

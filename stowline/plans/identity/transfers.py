@@ -35,7 +35,8 @@ def predecessors(contracts: DataFrame) -> DataFrame:
     )
     candidate = F.when(last_ended[UNIT.key] != F.col(UNIT.key), last_ended).otherwise(F.col("last_elsewhere"))
     in_time = F.col("at") <= F.timestamp_add("HOUR", F.lit(MAX_BREAK_HOURS), candidate["enddate"])
-    return swept.where(F.isnull("ending") & in_time).select(CONTRACT.key, candidate[CONTRACT.key].alias("predecessor_id"))
+    continuing = swept.where(F.isnull("ending") & in_time)
+    return continuing.select(CONTRACT.key, candidate[CONTRACT.key].alias("predecessor_id"))
 
 
 def trace_transfers(contracts: DataFrame) -> DataFrame:

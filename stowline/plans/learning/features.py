@@ -38,6 +38,7 @@ def add_group_effect(rows: DataFrame, group: Sequence[str], target: str, estimat
     less and unseen ones not at all. Effects are joined as a table, so there may be any number of groups.
     """
     error = F.col(target) - F.col(estimate)
-    effects = rows.where(IS_TRAINING_ROW).groupBy(*group).agg((F.sum(error) / (F.count(error) + caution)).alias("effect"))
+    effect = F.sum(error) / (F.count(error) + caution)
+    effects = rows.where(IS_TRAINING_ROW).groupBy(*group).agg(effect.alias("effect"))
     adjusted = lookup(rows, effects, group, nulls_match=True)
     return adjusted.withColumn(estimate, F.col(estimate) + F.coalesce("effect", F.lit(0.0))).drop("effect")

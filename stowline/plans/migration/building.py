@@ -26,17 +26,19 @@ from stowline.model import (
 )
 from stowline.operators.constraints import conform
 from stowline.operators.dedup import first_appearances
-from stowline.operators.joins import lookup
+from stowline.operators.joins import hot_keys, lookup, salted_lookup
 from stowline.operators.ordering import number_rows
 from stowline.session import concurrently
 
 
-def build_target(units: DataFrame, rentals: DataFrame, scope: Sequence[str] = ()) -> dict[str, DataFrame]:
+def build_target(
+    units: DataFrame, rentals: DataFrame, scope: Sequence[str] = (), merge_repeats: bool = True
+) -> dict[str, DataFrame]:
     """All five tables by name, parents first, each with the ``scope`` columns and then exactly its own."""
     facilities, keyed_units, tenants = concurrently(
         units.sparkSession,
         lambda: build_facilities(units, scope),
-        lambda: build_units(units, rentals, scope),
+        lambda: build_units(units, rentals, scope, merge_repeats),
         lambda: build_tenants(rentals, scope),
     )
     contracts = build_contracts(rentals, keyed_units, tenants, scope)
@@ -125,8 +127,10 @@ def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, sc
     """
     person_key, unit_key = [*scope, *PERSON_IDENTITY], [*scope, *UNIT_IDENTITY]
     dated = rentals.where("rent_start_date IS NOT NULL")
-    with_tenant = lookup(dated, tenants.select(*person_key, TENANT.key), person_key, nulls_match=True)
-    matched = lookup(with_tenant, units.select(*unit_key, UNIT.key, "monthlyrent"), unit_key).select(
+    hot_people, hot_units = hot_keys(dated, person_key, unit_key)
+    tenant_keys, unit_keys = tenants.select(*person_key, TENANT.key), units.select(*unit_key, UNIT.key, "monthlyrent")
+    with_tenant = salted_lookup(dated, tenant_keys, person_key, hot_people, "line_no", nulls_match=True)
+    matched = salted_lookup(with_tenant, unit_keys, unit_key, hot_units, "line_no").select(
         *scope,
         "line_no",
         UNIT.key,

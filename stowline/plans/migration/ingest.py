@@ -37,8 +37,8 @@ def ingest_csv(
 ) -> Ingested:
     """Read a headed CSV, type it leniently, replace ``table`` with it and verify the count.
 
-    ``rename`` maps headers to column names, and ``types`` maps column names to Spark SQL types. No
-    line is dropped. A failure raises ``IngestFailed``, which names the step.
+    ``rename`` maps headers to column names, and ``types`` maps column names to Spark SQL types; the
+    other columns' types are inferred. No line is dropped. A failure raises ``IngestFailed``, naming the step.
     """
     with _step(table, "read"):
         raw = read_csv(store.spark, path, **reader_options).withColumnsRenamed(dict(rename or {}))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -14,7 +15,7 @@ from stowline.functions.numbers import is_unreadable_number, parse_number
 from stowline.functions.sizes import dimension, split_size
 from stowline.functions.text import empty_to_null, null_to_empty
 from stowline.model import DIMENSIONS, RENT_ROLL, RENTAL_IDENTITY, TENANT_IDENTITY, UNIT_EXPORT, UNIT_IDENTITY
-from stowline.operators.partitioning import use_all_cores
+from stowline.operators.partitioning import split_generated_code, use_all_cores
 from stowline.schema import Export, ExportField
 from stowline.sources.scratch import materialize
 
@@ -41,6 +42,23 @@ def readable(lines: DataFrame, export: Export) -> DataFrame:
     return decode(lines.where(~has_bad_number(lines, export)), export)
 
 
+def decode_for_judging(lines: DataFrame, export: Export, line_id: str) -> DataFrame:
+    """Decode every line, adding ``bad_number`` and, as the struct ``received``, the fields as they came."""
+    noted = {"received": F.struct(*export.columns), "bad_number": has_bad_number(lines, export)}
+    return split_generated_code(decode(use_all_cores(lines, line_id).withColumns(noted), export))
+
+
+def judged(records: DataFrame, reason: Column, columns: Sequence[str]) -> DataFrame:
+    """Materialize ``columns`` with the ``reason`` against each record; ``received`` is kept only where there is one."""
+    evidence = F.when(F.isnotnull("reason"), F.col("received")).alias("received")
+    return materialize(records.withColumn("reason", reason).select(*columns, "reason", evidence))
+
+
+def accepted(records: DataFrame) -> DataFrame:
+    """The ``judged`` records that have no reason against them."""
+    return records.where("reason IS NULL").drop("reason", "received")
+
+
 def facility_group() -> Column:
     """``facility_name`` for grouping, with missing and empty names together as empty text."""
     return null_to_empty(F.col("facility_name")).alias("facility_name")
@@ -87,8 +105,8 @@ def unit_records(lines: DataFrame) -> DataFrame:
 
 def rental_records(lines: DataFrame) -> DataFrame:
     """The readable lines of a rent roll, cleaned once and materialized for the table builders."""
-    rentals = with_dates(with_contacts(readable(use_all_cores(lines, "line_no"), RENT_ROLL)))
-    return materialize(rentals.select("line_no", *RENTAL_COLUMNS))
+    rentals = with_contacts(readable(use_all_cores(lines, "line_no"), RENT_ROLL))
+    return materialize(with_dates(split_generated_code(rentals)).select("line_no", *RENTAL_COLUMNS))
 
 
 def _numbers_in_text(lines: DataFrame, export: Export) -> list[ExportField]:

@@ -11,21 +11,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.numbers import overflows_money
-from stowline.model import DIMENSIONS, FACILITY, RENT_ROLL, TENANT, TENANT_IDENTITY, UNIT, UNIT_EXPORT, UNIT_IDENTITY
+from stowline.model import FACILITY, RENT_ROLL, TENANT, TENANT_IDENTITY, UNIT, UNIT_EXPORT, UNIT_IDENTITY
 from stowline.operators.constraints import is_too_long
 from stowline.operators.joins import lookup, stack
-from stowline.operators.partitioning import use_all_cores
 from stowline.plans.migration.records import (
     RENTAL_COLUMNS,
     UNIT_COLUMNS,
-    decode,
-    has_bad_number,
+    accepted,
+    decode_for_judging,
+    judged,
     with_contacts,
     with_dates,
     with_dimensions,
 )
-from stowline.schema import Export, Table
-from stowline.sources.scratch import materialize
+from stowline.schema import Table
 from stowline.sources.store import Store
 
 # A line gets the first of these that applies.
@@ -53,7 +52,9 @@ class Screening:
     def rejected(self) -> DataFrame:
         """The rejected lines of both exports: ``source``, ``line_no``, ``reason`` and the fields as received."""
         return stack(
-            rows.where("reason IS NOT NULL").select(F.lit(export.name).alias("source"), "line_no", "reason", "received.*")
+            rows.where("reason IS NOT NULL").select(
+                F.lit(export.name).alias("source"), "line_no", "reason", "received.*"
+            )
             for export, rows in ((UNIT_EXPORT, self.units), (RENT_ROLL, self.rentals))
         )
 
@@ -69,19 +70,19 @@ def screen(unit_lines: DataFrame, roll_lines: DataFrame, scope: Sequence[str] =
 
 def screen_units(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Unit records, each with the ``reason`` for which it is rejected, or null."""
-    units = with_dimensions(_decoded(lines, UNIT_EXPORT))
+    units = with_dimensions(decode_for_judging(lines, UNIT_EXPORT, "line_no"))
     too_long = _any_too_long(FACILITY, name=F.col("facility_name")) | _any_too_long(
         UNIT, number=F.col("unit_number").cast("string"), unittype=F.col("unit_type")
     )
     reason = _first_reason(bad_number=F.col("bad_number"), too_long=too_long, bad_size=F.col("malformed"))
-    return _judged(units, reason, [*scope, *UNIT_COLUMNS])
+    return judged(units, reason, [*scope, "line_no", *UNIT_COLUMNS])
 
 
 def screen_rentals(lines: DataFrame, accepted_units: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Rental records, each with the ``reason`` for which it is rejected, or null."""
     unit_key = [*scope, *UNIT_IDENTITY]
     listed = accepted_units.select(*unit_key).distinct().withColumn("unit_listed", F.lit(True))
-    rentals = with_dates(with_contacts(lookup(_decoded(lines, RENT_ROLL), listed, unit_key)))
+    rentals = with_dates(with_contacts(lookup(decode_for_judging(lines, RENT_ROLL, "line_no"), listed, unit_key)))
     dated = F.isnotnull("rent_start_date")
     reason = _first_reason(
         bad_number=F.col("bad_number"),
@@ -90,12 +91,7 @@ def screen_rentals(lines: DataFrame, accepted_units: DataFrame, scope: Sequence[
         bad_start=dated & F.isnull("startdate"),
         unknown_unit=dated & F.isnull("unit_listed"),
     )
-    return _judged(rentals, reason, [*scope, *RENTAL_COLUMNS])
-
-
-def accepted(screened: DataFrame) -> DataFrame:
-    """The records that have no reason against them."""
-    return screened.where("reason IS NULL").drop("reason", "received")
+    return judged(rentals, reason, [*scope, "line_no", *RENTAL_COLUMNS])
 
 
 def separate_lines(audit: Store, unit_lines: DataFrame, roll_lines: DataFrame) -> None:
@@ -108,16 +104,6 @@ def separate_lines(audit: Store, unit_lines: DataFrame, roll_lines: DataFrame) -
     audit.replace_all(tables)
 
 
-def _decoded(lines: DataFrame, export: Export) -> DataFrame:
-    noted = {"received": F.struct(*export.columns), "bad_number": has_bad_number(lines, export)}
-    return decode(use_all_cores(lines, "line_no").withColumns(noted), export)
-
-
-def _judged(records: DataFrame, reason: Column, columns: Sequence[str]) -> DataFrame:
-    evidence = F.when(F.isnotnull("reason"), F.col("received")).alias("received")
-    return materialize(records.withColumn("reason", reason).select("line_no", *columns, "reason", evidence))
-
-
 def _any_too_long(table: Table, **values: Column) -> Column:
     return reduce(or_, (is_too_long(values[field.name], field) for field in table.fields if field.name in values))
 

@@ -2,7 +2,7 @@
 -- needs: readable_rentals, keyed_tenants, keyed_units
 SELECT r.batch, row_number() OVER (PARTITION BY r.batch ORDER BY line_no, tenantid, unitid) AS rentalcontractid,
     unitid, tenantid, startdate, enddate, owed_money AS currentamountowed,
-    first_due_date, u.rent_money AS monthlyrent, r.facility_name, r.unit_number
+    line_no, first_due_date, u.rent_money AS monthlyrent, r.facility_name, r.unit_number
 FROM readable_rentals AS r
 JOIN keyed_tenants AS t
     ON t.batch = r.batch

@@ -17,7 +17,8 @@ _YEAR_LAST = rf"\A{PADDING}([0-9]{{1,2}})([-/])([0-9]{{1,2}})\2[0-9]{{4}}"
 
 def date_order_by_facility(roll_lines: DataFrame) -> DataFrame:
     """Per facility, how many year-last dates can only be month first, only day first, or either; and the verdict."""
-    texts = roll_lines.where("facility_name <> ''").select("facility_name", F.explode(F.array(DATE_FIELDS)).alias("text"))
+    named = roll_lines.where("facility_name <> ''")
+    texts = named.select("facility_name", F.explode(F.array(DATE_FIELDS)).alias("text"))
     numbers = {
         name: empty_to_null(F.regexp_extract("text", _YEAR_LAST, group)).cast("int")
         for name, group in (("first", 1), ("second", 3))

@@ -24,7 +24,7 @@ COUNTERS_PER_FREQUENT_VALUE = 100
 
 
 def distinct_tenant_estimates(roll_lines: DataFrame) -> DataFrame:
-    """How many tenants each facility, and the whole rent roll, will yield. The total merges the facilities' sketches."""
+    """How many tenants each facility will yield, and, from their merged sketches, the whole rent roll."""
     # xxhash64 skips nulls, so which fields are null is hashed as well.
     tenant = F.xxhash64(*TENANT_IDENTITY, *map(F.isnull, TENANT_IDENTITY))
     facilities = (

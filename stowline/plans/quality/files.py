@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.csv_text import BYTE_ORDER_MARK
-from stowline.functions.numbers import SCIENTIFIC, parse_number
-from stowline.functions.text import marker_to_null, matches_padded
+from stowline.functions.text import marker_to_null
 from stowline.model import EXPORTS
+from stowline.operators.casting import narrowest_type
 from stowline.operators.dedup import first_appearances
 from stowline.operators.joins import lookup
 from stowline.sources.csv_files import file_records
@@ -24,17 +24,18 @@ def with_digest(files: DataFrame) -> DataFrame:
 
 def audit_files(files: DataFrame) -> DataFrame:
     """Per file: its records, ragged records, header drift, byte-order mark, and the file that it is a copy of."""
-    records = file_records(files, keep=["file_id", "kind"])
-    surplus = F.size("fields") - F.size("header")
     header, expected = F.coalesce("header", F.array()), _expected_headers(F.col("kind"))
-    once_per_file = F.coalesce("record_no", F.lit(0)) == 0
-    unexpected = F.filter(header, lambda name: ~F.array_contains(expected, name))
+    drift = {
+        "missing_columns": F.size(F.array_except(expected, header)),
+        "extra_columns": F.size(F.filter(header, lambda name: ~F.array_contains(expected, name))),
+    }
+    records = file_records(files, keep=["file_id", "kind"], **drift)
+    surplus = F.size("fields") - F.size("header")
     shapes = records.groupBy("file_id").agg(
         F.count_if(F.col("record_no") > 0).alias("records"),
         F.count_if(surplus < 0).alias("short_records"),
         F.count_if(surplus > 0).alias("long_records"),
-        F.max(F.when(once_per_file, F.size(F.array_except(expected, header)))).alias("missing_columns"),
-        F.max(F.when(once_per_file, F.size(unexpected))).alias("extra_columns"),
+        *(F.max(name).alias(name) for name in drift),
     )
 
     marked = F.col("csv_text").startswith(BYTE_ORDER_MARK).alias("has_bom")
@@ -51,17 +52,10 @@ def infer_types(files: DataFrame) -> DataFrame:
     )
     is_data, value = F.col("record_no") > 0, F.col("value")
     values = cells.withColumn("value", F.when(is_data, marker_to_null(F.get("fields", "place"))))
-    present = F.count(value)
-    inferred = (
-        F.when(present == 0, "empty")
-        .when(F.count(parse_number(value, "bigint")) == present, "bigint")
-        .when(F.count_if(matches_padded(value, SCIENTIFIC)) == present, "double")
-        .otherwise("string")
-    )
     return values.groupBy("file_id", (F.col("place") + 1).alias("column_no"), "column_name").agg(
-        inferred.alias("inferred_type"),
-        present.alias("value_count"),
-        (F.count_if(is_data) - present).alias("missing_count"),
+        narrowest_type(value).alias("inferred_type"),
+        F.count(value).alias("value_count"),
+        (F.count_if(is_data) - F.count(value)).alias("missing_count"),
     )
 
 

@@ -142,14 +142,20 @@ def tenant_phone_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconcile_source_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per facility, the rows and money that building contracts drops or multiplies."""
-    data = Dataset(spark, folder)
-    return reconciliation.source_totals(unit_records(data.lines(UNIT_EXPORT)), with_contacts(_staged(data, RENT_ROLL)))
+    return reconciliation.source_totals(*unscreened_records(Dataset(spark, folder)))
+
+
+def trace_rent_roll_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """For every rent-roll line, the contracts that the migration makes of it, or why it makes none."""
+    screening = screen(*Dataset(spark, folder).exports())
+    _, contracts = building.build_units_and_contracts(screening.accepted_units, screening.accepted_rentals)
+    return reconciliation.line_outcomes(screening.rentals, contracts)
 
 
 def invoice_match_by_number(spark: SparkSession, folder: str) -> DataFrame:
     """Per contract, the misbilling that matching invoices on unit number alone would cause."""
-    unit_lines, rentals = unscreened_records(Dataset(spark, folder))
-    return reconciliation.invoices_by_unit_number(rentals, *building.build_units_and_contracts(unit_lines, rentals))
+    units, rentals = unscreened_records(Dataset(spark, folder))
+    return reconciliation.invoices_by_unit_number(rentals, *building.build_units_and_contracts(units, rentals))
 
 
 def reconcile_contract_balances(spark: SparkSession, folder: str) -> DataFrame:

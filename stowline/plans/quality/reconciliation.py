@@ -11,7 +11,7 @@ from stowline.functions.dates import due_date, first_of_month, invoices_due, mon
 from stowline.functions.numbers import as_money, money_or_zero, sum_money
 from stowline.model import CONTRACT, PERSON_IDENTITY, TENANT, UNIT, UNIT_IDENTITY
 from stowline.operators.intervals import overlapping_pairs
-from stowline.operators.joins import lookup, stack
+from stowline.operators.joins import hot_keys, lookup, salted_lookup, stack
 from stowline.plans.migration.building import distinct_tenants, priced_units
 from stowline.plans.migration.records import facility_group
 from stowline.schema import MONEY_TOTAL
@@ -25,7 +25,9 @@ def source_totals(units: DataFrame, rentals: DataFrame) -> DataFrame:
     """
     tenant_counts = distinct_tenants(rentals).groupBy(*PERSON_IDENTITY).agg(F.count("*").alias("tenants"))
     unit_counts = priced_units(units, rentals).groupBy(*UNIT_IDENTITY).agg(F.count("*").alias("units"))
-    matched = lookup(lookup(rentals, tenant_counts, PERSON_IDENTITY, nulls_match=True), unit_counts, UNIT_IDENTITY)
+    hot_people, hot_units = hot_keys(rentals, PERSON_IDENTITY, UNIT_IDENTITY)
+    with_tenants = salted_lookup(rentals, tenant_counts, PERSON_IDENTITY, hot_people, "line_no", nulls_match=True)
+    matched = salted_lookup(with_tenants, unit_counts, UNIT_IDENTITY, hot_units, "line_no")
     dated, owed = F.isnotnull("rent_start_date"), as_money(F.col("current_rent_owed"))
     contracts = F.when(dated, F.col("tenants") * F.coalesce("units", F.lit(1))).otherwise(0)
     totals = matched.groupBy(facility_group()).agg(
@@ -39,6 +41,16 @@ def source_totals(units: DataFrame, rentals: DataFrame) -> DataFrame:
     return totals.withColumn("difference", (F.col("contract_owed") - F.col("source_owed")).cast(MONEY_TOTAL))
 
 
+def line_outcomes(screened_rentals: DataFrame, contracts: DataFrame) -> DataFrame:
+    """What became of each rent-roll line: ``loaded`` as a range of contract keys, ``undated``, or its rejection."""
+    made = contracts.groupBy("line_no").agg(
+        F.min(CONTRACT.key).alias("first_contractid"), F.max(CONTRACT.key).alias("last_contractid")
+    )
+    outcome = F.coalesce("reason", F.when(F.isnull("first_contractid"), "undated").otherwise("loaded"))
+    traced = screened_rentals.join(made, "line_no", "left")
+    return traced.select("line_no", outcome.alias("outcome"), "first_contractid", "last_contractid")
+
+
 def invoices_by_unit_number(rentals: DataFrame, units: DataFrame, contracts: DataFrame) -> DataFrame:
     """Per contract, the invoices that a load creates if it matches lines to contracts on unit number alone.
 

@@ -1,7 +1,9 @@
 -- needs: white_space
 WITH numbers AS (
     SELECT facility_name,
-        regexp_extract_all(regexp_extract(trim(text, (FROM white_space)), '^\d\d?(/\d\d?/|-\d\d?-)\d{4}'), '\d+')::INT[] AS n
+        regexp_extract_all(
+            regexp_extract(trim(text, (FROM white_space)), '^\d\d?(/\d\d?/|-\d\d?-)\d{4}'), '\d+'
+        )::INT[] AS n
     FROM (SELECT facility_name, unnest([rent_start_date, rent_end_date]) AS text FROM rent_roll)
     WHERE facility_name <> ''
 )

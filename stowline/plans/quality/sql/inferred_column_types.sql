@@ -2,7 +2,8 @@
 WITH cells AS (
     SELECT file_id, column_no::INT AS column_no, header[column_no] AS column_name,
         CASE
-            WHEN record_no > 0 AND fields[column_no] NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')
+            WHEN record_no > 0
+                AND fields[column_no] NOT IN ('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')
             THEN trim(fields[column_no], (FROM white_space))
         END AS bare
     FROM (SELECT *, generate_subscripts(header, 1) AS column_no FROM file_records)

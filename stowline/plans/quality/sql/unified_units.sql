@@ -9,7 +9,7 @@ WITH listed AS (
 )
 SELECT facility_name, unit_number, coalesce(listed.lines, 0) AS unit_lines, coalesce(rented.lines, 0) AS roll_lines,
     coalesce(descriptions, 0) AS descriptions, unit_size, unit_type,
-    CASE WHEN listed.lines IS NULL THEN 'unlisted' WHEN rented.lines IS NULL THEN 'never_rented' ELSE 'both' END AS status
+    CASE WHEN unit_lines = 0 THEN 'unlisted' WHEN roll_lines = 0 THEN 'never_rented' ELSE 'both' END AS status
 FROM listed
 FULL JOIN rented USING (facility_name, unit_number)
 WHERE facility_name IS NOT NULL AND unit_number IS NOT NULL

@@ -1,4 +1,7 @@
-"""When units are let. A contract covers its start up to but not including its end; one that ends first covers nothing."""
+"""When units are let.
+
+A contract covers the time from its start up to but not including its end; one that ends first covers nothing.
+"""
 
 from __future__ import annotations
 

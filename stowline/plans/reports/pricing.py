@@ -26,7 +26,8 @@ def rent_per_area(units: DataFrame) -> DataFrame:
     totals = priced.groupBy(*group).agg(
         F.count("*").alias("units"), F.sum("area").alias("total_area"), sum_money("monthlyrent").alias("total_rent")
     )
-    type_rates = totals.groupBy("unittype").agg(F.try_divide(F.sum("total_rent"), F.sum("total_area")).alias("type_rate"))
+    type_rate = F.try_divide(F.sum("total_rent"), F.sum("total_area"))
+    type_rates = totals.groupBy("unittype").agg(type_rate.alias("type_rate"))
     mean_rate = F.try_divide("total_rent", "total_area")
     with_medians = totals.join(exact_median(priced, group, "rate", "median_rate"), group)
     return lookup(with_medians, type_rates, ["unittype"]).select(

@@ -55,7 +55,11 @@ def billing_rollup(units: DataFrame, contracts: DataFrame, invoices: DataFrame)
     months = (
         invoices_at_facilities(invoices, contracts, units, "left")
         .groupBy(FACILITY.key, F.year(due).alias("due_year"), F.month(due).alias("due_month"))
-        .agg(F.count("*").alias("invoices"), F.sum("invoiceamount").alias("billed"), F.sum("invoicebalance").alias("open"))
+        .agg(
+            F.count("*").alias("invoices"),
+            F.sum("invoiceamount").alias("billed"),
+            F.sum("invoicebalance").alias("open"),
+        )
     )
     # A rollup copies its input once per level, so it is given the monthly sums and not the invoices.
     groups = [FACILITY.key, "due_year", "due_month"]

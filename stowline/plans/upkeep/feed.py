@@ -14,9 +14,8 @@ from stowline.operators.dedup import latest_per_key
 from stowline.operators.joins import lookup
 from stowline.operators.ordering import OrderedGroups, following, previous, total
 from stowline.operators.partitioning import use_all_cores
-from stowline.plans.migration.records import decode, has_bad_number, readable, with_dates
+from stowline.plans.migration.records import accepted, decode_for_judging, judged, readable, with_dates
 from stowline.session import concurrently
-from stowline.sources.scratch import materialize
 from stowline.sources.store import Store
 
 RENTALS = "rentals"
@@ -37,12 +36,12 @@ def feed_rentals(feed: DataFrame) -> DataFrame:
 def merge_rent_roll(store: Store, roll_lines: DataFrame) -> None:
     """Merge an export into the table of rentals, creating it if need be. It overrides nothing the feed has said."""
     origin = {"line_id": F.col("line_no"), "from_feed": F.lit(False), "exported_at": F.lit(None).cast("timestamp_ntz")}
-    _merge(store, use_all_cores(roll_lines, "line_no").withColumns(origin))
+    _merge(store, roll_lines.withColumns(origin))
 
 
 def merge_feed(store: Store, feed: DataFrame) -> None:
     """Merge feed lines into the table of rentals, creating it if need be."""
-    _merge(store, use_all_cores(feed, "feed_id").withColumns({"line_id": F.col("feed_id"), "from_feed": F.lit(True)}))
+    _merge(store, feed.withColumns({"line_id": F.col("feed_id"), "from_feed": F.lit(True)}))
 
 
 def current_rentals(store: Store) -> DataFrame:
@@ -78,19 +77,21 @@ def change_history(feed: DataFrame) -> DataFrame:
         .rows()
     )
     return versions.select(
-        *RENTAL_IDENTITY, F.col("version_no").cast("int"), "terms.*", F.col("exported_at").alias("valid_from"), "valid_to"
+        *RENTAL_IDENTITY,
+        F.col("version_no").cast("int"),
+        "terms.*",
+        F.col("exported_at").alias("valid_from"),
+        "valid_to",
     )
 
 
 def _merge(store: Store, lines: DataFrame) -> None:
-    noted = {"received": F.struct(*RENT_ROLL.columns), "bad_number": has_bad_number(lines, RENT_ROLL)}
     nameless = F.isnull("facility_name") | F.isnull("unit_number") | F.isnull("startdate")
     reason = F.when(F.col("bad_number"), "bad_number").when(nameless, "missing_key")
-    evidence = F.when(F.isnotnull("reason"), F.col("received")).alias("received")
-    decoded = with_dates(decode(lines.withColumns(noted), RENT_ROLL)).withColumn("reason", reason)
-    judged = materialize(decoded.select(*RENTAL_IDENTITY, *STATE, *_PRECEDENCE, "reason", evidence))
-    usable = judged.where("reason IS NULL").drop("reason", "received").withColumn("in_export", ~F.col("from_feed"))
-    left_out = judged.where("reason IS NOT NULL").select(*_PRECEDENCE, "reason", "received.*")
+    decoded = with_dates(decode_for_judging(lines, RENT_ROLL, "line_id"))
+    statements = judged(decoded, reason, [*RENTAL_IDENTITY, *STATE, *_PRECEDENCE])
+    usable = accepted(statements).withColumn("in_export", ~F.col("from_feed"))
+    left_out = statements.where("reason IS NOT NULL").select(*_PRECEDENCE, "reason", "received.*")
 
     with store.transaction() as change:
         change.create(RENTALS, usable.schema)

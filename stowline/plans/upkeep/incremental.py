@@ -77,7 +77,8 @@ def append_facilities(change: Transaction, units: DataFrame) -> Merged:
 def append_tenants(change: Transaction, rentals: DataFrame) -> Merged:
     """Add the tenants whose cleaned name, email and phone no stored tenant has, keyed by first appearance."""
     people = building.distinct_tenants(rentals)
-    return _append(change, TENANT, unseen_rows(change.read(TENANT.name), people, TENANT.key, TENANT_IDENTITY, ["line_no"]))
+    new = unseen_rows(change.read(TENANT.name), people, TENANT.key, TENANT_IDENTITY, ["line_no"])
+    return _append(change, TENANT, new)
 
 
 def upsert_units(change: Transaction, units: DataFrame, rentals: DataFrame) -> Merged:
@@ -107,8 +108,11 @@ def upsert_contracts(change: Transaction, rentals: DataFrame) -> Merged:
     unit_keys = first_appearances(change.read(UNIT.name), [FACILITY.key, "number"], UNIT.key)
     tenant_keys = first_appearances(change.read(TENANT.name), TENANT_IDENTITY, TENANT.key)
     owed = as_money(F.col("current_rent_owed")).alias("currentamountowed")
-    dated = rentals.where("startdate IS NOT NULL").select("line_no", *RENTAL_IDENTITY, *TENANT_IDENTITY, "enddate", owed)
-    latest = latest_per_key(dated, RENTAL_IDENTITY, ["line_no"]).withColumn("number", F.col("unit_number").cast("string"))
+    number = F.col("unit_number").cast("string").alias("number")
+    dated = rentals.where("startdate IS NOT NULL").select(
+        "line_no", *RENTAL_IDENTITY, *TENANT_IDENTITY, number, "enddate", owed
+    )
+    latest = latest_per_key(dated, RENTAL_IDENTITY, ["line_no"])
     with_unit = lookup(building.with_facility_keys(latest, _facility_keys(change)), unit_keys, [FACILITY.key, "number"])
     incoming = lookup(with_unit, tenant_keys, TENANT_IDENTITY, nulls_match=True)
     merged = upsert(

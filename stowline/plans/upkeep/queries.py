@@ -11,7 +11,8 @@ from stowline.functions.dates import midnight
 from stowline.model import CONTRACT, FACILITY, INVOICE, RENT_ROLL, TENANT, UNIT, UNIT_EXPORT
 from stowline.plans.migration.building import build_units_and_contracts
 from stowline.plans.migration.queries import trial_staging, unscreened_records
-from stowline.plans.migration.screening import Screening, accepted, screen, screen_units
+from stowline.plans.migration.records import accepted
+from stowline.plans.migration.screening import Screening, screen, screen_units
 from stowline.plans.upkeep import billing, feed, handover, incremental, repair
 from stowline.schema import Table
 from stowline.session import concurrently

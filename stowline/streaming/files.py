@@ -27,7 +27,8 @@ def ingest_files(files: DataFrame, store: Store, every: str | None = None) -> St
 
     def tables(arrived: DataFrame, to_load: DataFrame) -> dict[str, DataFrame]:
         marked = arrived.join(to_load.withColumn("loaded", F.lit(True)), "file_id", "left").fillna({"loaded": False})
-        records = {export.name: export_records(marked.where("loaded"), export, ["file_id", DELIVERY]) for export in EXPORTS}
+        new = marked.where("loaded")
+        records = {export.name: export_records(new, export, keep=["file_id", DELIVERY]) for export in EXPORTS}
         return records | {FILE_LEDGER: marked.select("file_id", *FILE_IDENTITY, "loaded")}
 
     def ingest(arrived: DataFrame, change: Transaction) -> None:

@@ -30,7 +30,10 @@ _ARROW_TYPES = {
 # For each kind of field: the values that load, and the values that are odd.
 FACILITIES = (
     ["Harbor", "Harbor", "Harbor", "harbor", "Harbor ", 'Dock "9", East', "Ｚed", "\U0001f4e6" * 100, "Two\nLines"],
-    [None, "", " ", "NA", "Harbr", "Harbor\xa0", "Two \t lines", "x" * 101, "\U0001f4e6" * 99, "#1", "a\\", "cr\rlf\r\nend"],
+    [
+        *(None, "", " ", "NA", "Harbr", "Harbor\xa0", "Two \t lines"),
+        *("x" * 101, "\U0001f4e6" * 99, "#1", "a\\", "cr\rlf\r\nend"),
+    ],
 )
 NUMBERS = (
     ["1", "1", "1", "2", "9", "10", "007", "+7", " 2\xa0", "-3", "0", "2147483647"],
@@ -38,7 +41,10 @@ NUMBERS = (
 )
 SIZES = (
     ["5x10x8 (WxLxH)", "8X5X10  (HxWxL)", " 10x5x8 lxwxh\t", ".5x5.x+8 (WxLxH) ft", "1x2x3x4 (WxWxLxH)", "", None],
-    ["5x10 (WxL)", "5x10x8(WxLxH)", "5x10x8   (WxLxH)", "5 x 10 x 8 (WxLxH)", " ", "1e1x5x8 (WxLxH)", "5x5x8\n (WxLxH)"],
+    [
+        *("5x10 (WxL)", "5x10x8(WxLxH)", "5x10x8   (WxLxH)", "5 x 10 x 8 (WxLxH)"),
+        *(" ", "1e1x5x8 (WxLxH)", "5x5x8\n (WxLxH)"),
+    ],
 )
 TYPES = (["Standard", "Standard", "Heated", "y" * 20, "", None], ["y" * 21, " ", "null"])
 NAMES = (["Ada", "Ada", "Ada ", " Ada\x1f", "ada", "Ben", 'O"Neil, Jr', "", None, " "], ["z" * 51, " " + "z" * 50])
@@ -59,8 +65,14 @@ DATES = (
     ],
 )
 AMOUNTS = (
-    ["85", "85", "85.00", "0", "0", "-0", "1.005", "-1.005", "1.2e2", ".5", "5.", " nAn ", "", None, "99999999.994", "1e-9"],
-    ["$85", "1,250.00", "85F", " ", "1e999", "Infinity", "-nan", "99999999.995", "-1e8", "1e300", "0x1p3", ".", "1_000"],
+    [
+        *("85", "85", "85.00", "0", "0", "-0", "1.005", "-1.005", "1.2e2", ".5", "5."),
+        *(" nAn ", "", None, "99999999.994", "1e-9"),
+    ],
+    [
+        *("$85", "1,250.00", "85F", " ", "1e999", "Infinity", "-nan"),
+        *("99999999.995", "-1e8", "1e300", "0x1p3", ".", "1_000"),
+    ],
 )
 
 _POOLS = {
@@ -183,4 +195,5 @@ def _stored_tables(random: Random) -> dict[str, list[tuple]]:
     ]
     invoices = [(key, mostly_first(410), moment(), money(), money()) for key in range(1, 1500, 3)]
     names = ("stored_facility", "stored_unit", "stored_tenant", "stored_contract", "stored_invoice")
-    return {name: _with_copies(random, rows) for name, rows in zip(names, (facilities, units, tenants, contracts, invoices))}
+    tables = (facilities, units, tenants, contracts, invoices)
+    return {name: _with_copies(random, rows) for name, rows in zip(names, tables)}

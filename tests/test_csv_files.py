@@ -12,10 +12,10 @@ from pyspark.errors import AnalysisException
 from stowline.errors import IngestFailed
 from stowline.model import UNIT_EXPORT
 from stowline.plans.migration.ingest import holds_rows, ingest_csv, ingest_report
-from stowline.sources.csv_files import file_records, read_csv, read_export, write_export
-from tests.support import assert_same_rows, settings, tuples
+from stowline.sources.csv_files import SPLIT_ABOVE_BYTES, file_records, read_csv, read_export, write_export
+from tests.support import SCHEMAS, assert_same_rows, settings, tuples
 
-PIECES = ["a", "b", " ", "\t", ",", '"', '""', "\n", "\r\n", "\\", "#", "'", "\xe9", "\U0001f4e6", " ", "null", "\ufeff"]
+PIECES = [*"ab \t,\"\n\\#'\xe9\U0001f4e6\N{LINE SEPARATOR}\N{BYTE ORDER MARK}", '""', "\r\n", "null"]
 
 
 def odd_records(seed: int, count: int, width: int) -> list[list[str]]:
@@ -35,10 +35,27 @@ def split_in_spark(spark, texts: list[str]) -> list[list[list[str]]]:
     return [[row.fields for row in rows if row.file_id == file_id] for file_id in range(len(texts))]
 
 
+def fields_in_order(lines) -> list[tuple]:
+    rows = tuples(lines, "line_no")
+    assert len({row[0] for row in rows}) == len(rows)
+    return [row[1:] for row in rows]
+
+
+@pytest.fixture(params=[SPLIT_ABOVE_BYTES, -1], ids=["file by file", "in splits"])
+def read(request, spark, many_slices):
+    """Reads a unit export in one of the two ways, with splits so small that many begin inside a quoted field."""
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.files.openCostInBytes": "0"}):
+        yield lambda path: read_export(spark, str(path), UNIT_EXPORT, split_above=request.param)
+
+
 def test_text_in_a_column_splits_as_the_csv_module_splits_it(spark):
     tables = [[["h"], *odd_records(seed, 20, 1 + seed % 4)] for seed in range(24)]
     texts = [
-        as_csv(records, lineterminator=("\n", "\r\n")[seed % 2], quoting=(csv.QUOTE_ALL, csv.QUOTE_MINIMAL)[seed % 3 > 0])
+        as_csv(
+            records,
+            lineterminator="\r\n" if seed % 2 else "\n",
+            quoting=csv.QUOTE_MINIMAL if seed % 3 else csv.QUOTE_ALL,
+        )
         for seed, records in enumerate(tables)
     ]
     assert split_in_spark(spark, texts) == tables
@@ -59,11 +76,11 @@ def test_very_long_fields_and_records_need_no_stack(spark):
     assert split_in_spark(spark, [as_csv(records)]) == [records]
 
 
-def test_an_export_survives_writing_and_reading(spark, tmp_path):
+def test_an_export_survives_writing_and_reading(spark, read, tmp_path):
     lines = [(3 * n, *(field or None for field in record)) for n, record in enumerate(odd_records(1, 400, 4))]
     lines += [(-1, None, None, None, None), (-2, "\r", "a\rb", "\x00", "x" * 100_000)]
-    write_export(spark.createDataFrame(lines, f"line_no bigint, {UNIT_EXPORT.text_ddl}"), str(tmp_path / "out"), UNIT_EXPORT)
-    assert_same_rows(read_export(spark, str(tmp_path / "out"), UNIT_EXPORT).collect(), lines)
+    write_export(spark.createDataFrame(lines, SCHEMAS[UNIT_EXPORT.name]), str(tmp_path / "out"), UNIT_EXPORT)
+    assert_same_rows(read(tmp_path / "out").collect(), lines)
 
 
 def test_writing_never_replaces_a_folder(spark, tmp_path):
@@ -71,25 +88,44 @@ def test_writing_never_replaces_a_folder(spark, tmp_path):
         write_export(spark.range(1), str(tmp_path), UNIT_EXPORT)
 
 
-def test_columns_bind_by_exact_header_name(spark, tmp_path):
+def test_columns_bind_by_exact_header_name(read, tmp_path):
     path = tmp_path / "unit.csv"
-    path.write_bytes("\ufeffunitNumber,a.b,facilityName,UnitType\r\n1,x, Harbor ,Heated\r\n\r\n2\r\n3,x,Dock,y,z".encode())
-    lines = read_export(spark, str(path), UNIT_EXPORT)
-    assert tuples(lines, "line_no") == [(1, " Harbor ", "1", None, None), (2, None, "2", None, None), (3, "Dock", "3", None, None)]
+    text = "unitNumber,a.b,facilityName,UnitType\r\n1,x, Harbor ,Heated\r\n\r\n2\r\n3,x,Dock,y,z"
+    path.write_bytes(text.encode("utf-8-sig"))
+    expected = [(" Harbor ", "1", None, None), (None, "2", None, None), ("Dock", "3", None, None)]
+    assert fields_in_order(read(path)) == expected
 
 
 @pytest.mark.parametrize("text", ["", "facilityName,unitNumber\n"])
-def test_a_file_without_records_gives_no_lines(spark, tmp_path, text):
+def test_a_file_without_records_gives_no_lines(read, tmp_path, text):
     (tmp_path / "unit.csv").write_text(text)
-    assert read_export(spark, str(tmp_path), UNIT_EXPORT).collect() == []
+    assert read(tmp_path).collect() == []
+
+
+def test_lines_are_numbered_in_file_order_across_files_and_splits(read, tmp_path):
+    records = odd_records(2, 1500, 4)
+    for name, part in (("b.csv", records[300:]), ("a.csv", records[:300])):
+        (tmp_path / name).write_bytes(as_csv([UNIT_EXPORT.headers, *part], lineterminator="\n").encode())
+    assert fields_in_order(read(tmp_path)) == [tuple(field or None for field in record) for record in records]
+
+
+def test_splits_follow_each_files_own_header_and_outlast_stray_quotes(spark, tmp_path, many_slices):
+    texts = [
+        '\n"unitType",facilityName\r\n5" pipe,"a\r\n\r\nb"\r\n6" pipe,c\r\n"\n","\n""\n"\r\n"d,\n","e"',
+        'facilityName\n"\n,""\n"\nf"\n"g"\n',
+    ]
+    for number, text in enumerate(texts):
+        (tmp_path / f"{number}.csv").write_bytes(text.encode("utf-8-sig"))
+    records = (record for text in texts for record in csv.DictReader(io.StringIO(text.lstrip(), newline="")))
+    expected = [tuple(map(record.get, UNIT_EXPORT.headers)) for record in records]
+    assert fields_in_order(read_export(spark, str(tmp_path), UNIT_EXPORT, split_above=0)) == expected
 
 
-def test_lines_are_numbered_in_file_order_across_files_and_splits(spark, tmp_path, many_slices):
-    for name, numbers in (("b.csv", range(301, 2001)), ("a.csv", range(1, 301))):
-        (tmp_path / name).write_text(as_csv([["unitNumber"], *([number] for number in numbers)]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
-        lines = read_export(spark, str(tmp_path), UNIT_EXPORT, multiLine=False)
-    assert tuples(lines.select("line_no", "unit_number"), "line_no") == [(n, str(n)) for n in range(1, 2001)]
+def test_a_file_with_another_header_is_never_bound_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("b,a\n2,1\n")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_csv(spark, str(tmp_path)).collect()
 
 
 def test_types_can_be_inferred_and_options_passed_on(spark, tmp_path):
@@ -104,7 +140,8 @@ def test_ingest_types_leniently_and_replaces_the_table(store, tmp_path):
         ingested = ingest_csv(str(path), store, "any", {"no": "bigint", "rent": "float"}, rename={"No.": "no"})
     assert (ingested.rows, ingested.verified) == (3, True)
     assert_same_rows(store.read("any").collect(), [(7, "1.5", None), (None, "$2", "x"), (None, None, None)])
-    assert tuples(ingest_report(store, ingested)) == [("any", "no", "bigint", 3, 2, 0), ("any", "rent", "string", 3, 1, 1)]
+    report = ingest_report(store, ingested)
+    assert tuples(report) == [("any", "no", "bigint", 3, 2, 0), ("any", "rent", "string", 3, 1, 1)]
     assert not holds_rows(store, "any", 4) and not holds_rows(store, "absent", 0)
 
 

@@ -77,4 +77,5 @@ def test_the_sample_has_five_unbiased_lines_per_facility_however_the_input_is_sp
     assert all(row.facility_lines == len(numbers[row.facility_name]) for row in sample)
     offsets = [(numbers[row.facility_name].index(row.line_no) + 0.5) / row.facility_lines - 0.5 for row in sample]
     assert abs(sum(offsets)) <= 1.5 * sqrt(len(offsets))
-    assert_same_rows(sample_per_facility(roll.repartition(7), 5).select("line_no").collect(), (row[:1] for row in sample))
+    again = sample_per_facility(roll.repartition(7), 5).collect()
+    assert {row.line_no for row in again} == {row.line_no for row in sample}

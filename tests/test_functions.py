@@ -83,7 +83,8 @@ def test_the_legend_orders_the_dimensions(spark):
 
 
 def test_names_lose_only_their_padding(spark):
-    check(spark, clean_name, {"\t Ada  May\xa0\x1f": "Ada  May", " ": "", "": None, None: None, "\u200bAda": "\u200bAda"})
+    cases = {"\t Ada  May\xa0\x1f": "Ada  May", " ": "", "\N{ZERO WIDTH SPACE}Ada": "\N{ZERO WIDTH SPACE}Ada"}
+    check(spark, clean_name, cases | {"": None, None: None})
 
 
 def test_phones_lose_punctuation_and_plain_spaces(spark):

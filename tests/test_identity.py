@@ -38,9 +38,11 @@ def test_merging_moves_contracts_to_the_person_and_leaves_orphans_alone(spark, a
 
 def test_similar_names_are_exactly_those_that_brute_force_finds(spark):
     folder = data_folder("sf0.01")
-    parts = ([(name or "").strip().lower() for name in row[1:3]] for row in Dataset(spark, folder).stored(TENANT).collect())
+    tenants = Dataset(spark, folder).stored(TENANT).collect()
+    parts = ([(name or "").strip().lower() for name in (row.firstname, row.lastname)] for row in tenants)
     bearers = Counter(" ".join(names) for names in parts if all(names))
-    pairs = ((a, b, edit_distance(a, b, 2), bearers[a], bearers[b]) for a, b in combinations(sorted(bearers), 2) if len(set(a) ^ set(b)) <= 4)
+    with_like_letters = ((a, b) for a, b in combinations(sorted(bearers), 2) if len(set(a) ^ set(b)) <= 4)
+    pairs = ((a, b, edit_distance(a, b, 2), bearers[a], bearers[b]) for a, b in with_like_letters)
     assert_same_rows(queries.similar_tenant_names(spark, folder).collect(), (pair for pair in pairs if pair[2] <= 2))
 
 
@@ -56,7 +58,8 @@ def test_linking_sees_through_typos_and_changed_contacts_but_not_placeholders(sp
         (6, None, None, None, None),
     ]
     links = link_tenants(spark.createDataFrame(export, TENANT.ddl), spark.createDataFrame(stored + crowd, TENANT.ddl))
-    assert tuples(links.select(TENANT.key, "stored_tenantid", "name_match"), TENANT.key) == [(1, 1, "typo"), (2, 2, "same")]
+    found = links.select(TENANT.key, "stored_tenantid", "name_match")
+    assert tuples(found, TENANT.key) == [(1, 1, "typo"), (2, 2, "same")]
 
 
 def test_the_right_one_of_very_many_namesakes_is_found(spark):

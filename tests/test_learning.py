@@ -50,7 +50,8 @@ def test_rent_estimates_err_far_less_than_the_median(spark, scale):
 def test_inferred_types_err_far_less_than_the_commonest_type(spark, scale):
     train, test = sides(queries.infer_missing_unit_types(spark, data_folder(scale)).collect())
     commonest = mode(row.unittype for row in train)
-    assert sum(row.predicted_type != row.unittype for row in test) <= 0.35 * sum(commonest != row.unittype for row in test)
+    errors = sum(row.predicted_type != row.unittype for row in test)
+    assert errors <= 0.35 * sum(commonest != row.unittype for row in test)
 
 
 @pytest.mark.parametrize(("scale", "least_area"), [("sf0.01", 0.6), ("sf0.1", 0.67)])

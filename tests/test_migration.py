@@ -52,7 +52,7 @@ def test_csv_exports_become_five_tables_and_a_rerun_changes_nothing(spark, tmp_p
         pytest.param("Harbor East,201,9x10x15 (HxWxL),Standard", "", [2, 5, 2, 2, 2], id="unit described twice"),
         pytest.param("Dock,,,", "Harbor East,200,,,,,,,,", [3, 5, 3, 2, 2], id="no number, nobody and no start"),
         pytest.param("", "Harbor East,201,Cy,Vane,,,2026-01-01,,175,0", [2, 6, 3, 5, 5], id="second rent"),
-        pytest.param("", "Harbor East,200,Ada,Quill,1,ada@example.com,2026-01,,9,0", [2, 5, 3, 5, 5], id="second phone"),
+        pytest.param("", "Harbor East,200,Ada,Quill,1,ada@example.com,2026-01,,9,0", [2, 5, 3, 5, 5], id="new phone"),
         pytest.param("", "Harbor West,201,Cy,Vane,,,2026-01-01,,80,0", [2, 5, 3, 3, 3], id="same number elsewhere"),
     ],
 )
@@ -124,7 +124,11 @@ def test_each_delivery_is_judged_and_keyed_alone(spark, store):
         5: [("unit", UNIT_CSV), ("rent_roll", header)],
         6: [("unit", UNIT_CSV)],
     }
-    sent = [(delivery, kind, "x.csv", datetime(2026, 7, 1), text) for delivery in deliveries for kind, text in deliveries[delivery]]
+    sent = [
+        (delivery, kind, "x.csv", datetime(2026, 7, 1), text)
+        for delivery, files in deliveries.items()
+        for kind, text in files
+    ]
     migrate_deliveries(spark.createDataFrame([(n, *file) for n, file in enumerate(sent)], FILES_DDL), store)
 
     outcomes = ["loaded", "loaded", "staging_failed", "invalid", "empty", "staging_failed"]

@@ -16,7 +16,7 @@ from stowline.operators.casting import cast_leniently
 from stowline.operators.constraints import conform, enforce, violations
 from stowline.operators.dedup import latest_per_key, top_per_key
 from stowline.operators.graph import connected_components, follow_to_roots
-from stowline.operators.joins import lookup
+from stowline.operators.joins import hot_keys, lookup, salted_lookup
 from stowline.operators.merge import upsert
 from stowline.operators.ordering import OrderedGroups, number_rows
 from stowline.operators.quantiles import exact_median
@@ -30,11 +30,17 @@ def skewed_rows(count: int = 300) -> list[tuple]:
     """Rows of (group, place, value) with a hot group, a null group and null values."""
     random = Random(7)
     groups = ["hot"] * 6 + [None] * 3 + list("abcxyz")
-    return [(random.choice(groups), place, random.choice([None, *range(-3, 9)])) for place in random.sample(range(9999), count)]
+    values = [None, *range(-3, 9)]
+    return [(random.choice(groups), place, random.choice(values)) for place in random.sample(range(9999), count)]
 
 
 def in_groups(rows: list[tuple]) -> list[list[tuple]]:
-    return [list(group) for _, group in groupby(sorted(rows, key=lambda row: (row[0] or "", row[1])), lambda row: row[0])]
+    in_order = sorted(rows, key=lambda row: (row[0] or "", row[1]))
+    return [list(group) for _, group in groupby(in_order, lambda row: row[0])]
+
+
+def values_of(rows: list[tuple]) -> list[int]:
+    return [value for _, _, value in rows if value is not None]
 
 
 @pytest.fixture
@@ -67,7 +73,7 @@ def test_running_values_carry_across_slices(skewed):
     expected = []
     for group in in_groups(skewed_rows()):
         for index, row in enumerate(group):
-            before, after = ([each[2] for each in part if each[2] is not None] for part in (group[:index], group[index + 1 :]))
+            before, after = values_of(group[:index]), values_of(group[index + 1 :])
             sums = sum(before) + (row[2] or 0), sum(after) + (row[2] or 0)
             expected.append((*row, *sums, max(before, default=None), (before or [None])[-1], (after or [None])[0]))
     assert_same_rows(result.collect(), expected)
@@ -80,7 +86,7 @@ def test_a_single_group_is_cut_into_even_slices(spark):
 
 
 def test_exact_median(skewed):
-    expected = [(group[0][0], float(median(row[2] for row in group if row[2] is not None))) for group in in_groups(skewed_rows())]
+    expected = [(group[0][0], float(median(values_of(group)))) for group in in_groups(skewed_rows())]
     assert_same_rows(exact_median(skewed, ["grp"], "value", "middle").collect(), expected)
 
 
@@ -93,7 +99,7 @@ def test_lookup_matches_null_keys_only_when_asked(spark):
 
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_lookup_lets_spark_split_a_hot_key_even_between_aggregations(spark, how):
-    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")))
+    rows = spark.range(0, 60_000, numPartitions=8).withColumn("key", F.expr("if(id % 2 = 0, 0, id)"))
     small_data_counts_as_large = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -105,8 +111,21 @@ def test_lookup_lets_spark_split_a_hot_key_even_between_aggregations(spark, how)
         assert "skew=true" in final_plan(joined.groupBy("key").agg(*map(F.max, joined.columns)))
 
 
+def test_salting_evens_out_a_hot_key_and_changes_no_match(spark):
+    rows = spark.range(6000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"))
+    table = spark.createDataFrame([(0, "a"), (0, "b"), (None, "c"), (1, "d")], "key bigint, found string")
+    hot, none = hot_keys(rows, ["key"], ["id"])
+    assert (len(hot), none) == (2, [])
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for nulls_match in (False, True):
+            salted = salted_lookup(rows, table, ["key"], hot, "id", nulls_match)
+            assert_same_rows(salted.collect(), lookup(rows, table, ["key"], nulls_match=nulls_match).collect())
+            assert max(salted.rdd.glom().map(len).collect()) < 2000
+
+
 def test_latest_per_key_keeps_a_whole_row_and_sorts_null_first(spark):
-    rows = spark.createDataFrame([("a", None, 9, 1), ("a", 1, 1, 2), ("a", 1, 2, None)], "key string, at int, id int, v int")
+    versions = [("a", None, 9, 1), ("a", 1, 1, 2), ("a", 1, 2, None)]
+    rows = spark.createDataFrame(versions, "key string, at int, id int, v int")
     assert tuples(latest_per_key(rows, ["key"], ["at", "id"])) == [("a", 1, 2, None)]
     assert tuples(latest_per_key(rows, ["key"], ["at", "id"], v=F.max("v"))) == [("a", 1, 2, 2)]
 
@@ -147,6 +166,12 @@ def test_a_column_with_one_unfit_value_stays_wholly_text(spark):
     assert unfit == {"a.b": 0, "c": 1, "d": 0}
 
 
+def test_unmapped_columns_get_the_narrowest_type(spark):
+    texts = [("1", "1", "1", None), ("-2", "2.5", "x", None)]
+    rows = spark.createDataFrame(texts, "a string, b string, c string, d string")
+    assert tuples(cast_leniently(rows, {})[0], "a") == [(-2, 2.5, "x", None), (1, 1.0, "1", None)]
+
+
 def test_each_kind_of_broken_constraint_is_found(spark):
     facilities = [(1, "a" * 100), (2, "b" * 101), (3, None), (4, "c"), (5, "c"), (6, "c ")]
     units = [(1, 1, 99999999.994), (1, 1, float("nan")), (2, 9, 99999999.995), (3, None, None)]
@@ -190,7 +215,12 @@ def test_overlapping_pairs(spark, monkeypatch):
     monkeypatch.setattr(intervals, "PARTNERS_PER_RUN", 3)
     periods = spark.createDataFrame(random_periods(), "grp string, key int, start int, end int")
     pairs = intervals.overlapping_pairs(periods, ["grp"], "key", "start", "end").select("earlier.key", "later.key")
-    expected = [(a[1], b[1]) for a, b in combinations(random_periods(), 2) if a[0] == b[0] and covered(*a[2:]) & covered(*b[2:])]
+    expected = [
+        (a[1], b[1])
+        for group in in_groups(random_periods())
+        for a, b in combinations(group, 2)
+        if covered(*a[2:]) & covered(*b[2:])
+    ]
     assert_same_rows((sorted(pair) for pair in pairs.collect()), expected)
 
 
@@ -198,7 +228,7 @@ def test_gaps(spark):
     expected = []
     for group in in_groups(random_periods()):
         moments = sorted(set().union(*(covered(*period[2:]) for period in group)))
-        expected += [(group[0][0], last + 1, following) for last, following in zip(moments, moments[1:]) if following > last + 1]
+        expected += [(group[0][0], last + 1, then) for last, then in zip(moments, moments[1:]) if then > last + 1]
     periods = spark.createDataFrame(random_periods(), "grp string, key int, start int, end int")
     assert_same_rows(intervals.gaps(periods, ["grp"], "start", "end").collect(), expected)
 
@@ -218,7 +248,8 @@ def test_components_of_a_long_shuffled_chain_a_hub_and_random_edges(spark):
 
 def test_roots_of_a_deep_chain_and_a_wide_fan(spark):
     links = [(node, node + 1) for node in range(70)] + [(node, 5) for node in range(100, 140)] + [(200, 201)]
-    expected = [(node, 70, 70 - node) for node in range(70)] + [(node, 70, 66) for node in range(100, 140)] + [(200, 201, 1)]
+    expected = [(node, 70, 70 - node) for node in range(70)] + [(node, 70, 66) for node in range(100, 140)]
+    expected.append((200, 201, 1))
     assert_same_rows(follow_to_roots(spark.createDataFrame(links, "node bigint, parent bigint")).collect(), expected)
 
 

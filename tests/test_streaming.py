@@ -5,8 +5,7 @@ from __future__ import annotations
 import csv
 import io
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
-from pathlib import Path
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -87,7 +86,8 @@ def test_every_line_counts_in_its_own_day(replay, store, lines):
     days = defaultdict(list)
     for line in lines:
         written = line.exported_at or line.received_at
-        flags = (1, line.received_at - written > timedelta(hours=1), line.bad_number, bool(line.rent_start_date and not line.startdate))
+        late = line.received_at - written > timedelta(hours=1)
+        flags = (1, late, line.bad_number, bool(line.rent_start_date and not line.startdate))
         days[line.facility_name or "", written.date()].append(flags)
     expected = [(*day, *map(sum, zip(*flags))) for day, flags in days.items()]
     assert_same_rows(intake.DAILY_QUALITY.read(store).collect(), expected)
@@ -125,18 +125,21 @@ def test_late_lines_add_and_withdraw_arrears_alerts(replay, store, lines):
     expected = []
     for rental, history in by_rental(lines).items():
         owing = False
-        corrected = {line.exported_at: line for line in history if line.exported_at and line.current_rent_owed is not None}
+        known = (line for line in history if line.exported_at and line.current_rent_owed is not None)
+        corrected = {line.exported_at: line for line in known}
         for line in corrected.values():
             if owing != (line.current_rent_owed > 0):
                 owing = not owing
-                expected.append((line.feed_id, *rental, line.exported_at, line.current_rent_owed, "entered" if owing else "cleared"))
+                change = "entered" if owing else "cleared"
+                expected.append((line.feed_id, *rental, line.exported_at, line.current_rent_owed, change))
     assert_same_rows(rentals.arrears_alerts(store).collect(), expected)
 
 
 def test_new_tenants_get_continuing_keys_that_never_change(replay, store, data):
     store.write(TENANT.name, data.stored(TENANT))
     replay(FEED, rentals.register_tenants)
-    stored, after_first_batch, final = (tuples(store.read(TENANT.name, version), TENANT.key) for version in (1, 2, None))
+    versions = (tuples(store.read(TENANT.name, version), TENANT.key) for version in (1, 2, None))
+    stored, after_first_batch, final = versions
     assert len(stored) < len(after_first_batch) < len(final) and final[: len(after_first_batch)] == after_first_batch
     added = final[len(stored) :]
     assert [tenant[0] - stored[-1][0] for tenant in added] == list(range(1, len(added) + 1))
@@ -152,7 +155,8 @@ def test_each_file_is_ingested_once_by_its_own_header(replay, store):
             sendings[delivery, kind][text] += 1
     expected = []
     for key, texts in sendings.items():
-        records = [record for text in texts for record in csv.DictReader(io.StringIO(text.lstrip("\ufeff\n"), newline=""))]
+        opened = (io.StringIO(text.lstrip("\N{BYTE ORDER MARK}\n"), newline="") for text in texts)
+        records = [record for file in opened for record in csv.DictReader(file)]
         numbers = {record.get("unitNumber") for record in records} - {"", None}
         expected.append((*key, len(texts), texts.total() - len(texts), len(records), len(numbers)))
     assert_same_rows(files.ingest_report(store).collect(), expected)
