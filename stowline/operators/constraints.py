@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,8 @@ from stowline.errors import BrokenConstraints
 from stowline.functions.numbers import FLOATING_TYPES, nan_to_null
 from stowline.operators.joins import lookup, stack
 from stowline.schema import Field, Table
-from stowline.sources.scratch import materialize_measuring
+from stowline.session import concurrently
+from stowline.sources.scratch import materialize
 
 
 def conform(rows: DataFrame, table: Table, keep: Sequence[str] = ()) -> DataFrame:
@@ -114,9 +116,13 @@ def violations(frames: Mapping[str, DataFrame], tables: Sequence[Table]) -> Data
 
 def enforce(frames: Mapping[str, DataFrame], tables: Sequence[Table]) -> None:
     """Raise ``BrokenConstraints`` unless every declared constraint holds."""
-    found, measured = materialize_measuring(violations(frames, tables), rows=F.count("*"))
-    if measured["rows"]:
-        raise BrokenConstraints(found)
+    spark = frames[tables[0].name].sparkSession
+    if any(concurrently(spark, *(partial(_count_violations, frames, table) for table in tables))):
+        raise BrokenConstraints(materialize(violations(frames, tables)))
+
+
+def _count_violations(frames: Mapping[str, DataFrame], table: Table) -> int:
+    return violations(frames, [table]).count()
 
 
 def _value_findings(rows: DataFrame, table: Table) -> list[Column]:

@@ -32,6 +32,11 @@ def lookup(
     return rows.join(table.withColumnsRenamed(twins), same_key, how).drop(*twins.values())
 
 
+def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows of a large table that share their key with a batch. If the batch is small, the table is not shuffled."""
+    return lookup(table, batch.select(*keys).distinct(), keys, "semi", nulls_match=True)
+
+
 def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[list[int]]:
     """For each set of key columns, the hashes of the keys that hold more rows than one shuffle partition should.
 

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import lookup
-from stowline.sources.scratch import materialize_measuring
+from stowline.sources.scratch import materialize, materialize_measuring
 
 # monotonically_increasing_id keeps the partition in its upper bits and a counter from 0 in the lower 33.
 _COUNTER_BITS = 33
@@ -35,7 +35,7 @@ def number_rows(
     """
     if within:
         counted = OrderedGroups.of(rows, within, order).with_running(**{name: total(F.lit(1))}).rows()
-        return counted.select((F.col(name) + after).alias(name), *rows.columns)
+        return materialize(counted.select((F.col(name) + after).alias(name), *rows.columns))
 
     sliced, last_slice = _sort_into_slices(rows, order, F.max(_slice()))
     sizes = dict(sliced.groupBy(_slice()).count().collect()) if last_slice else {}

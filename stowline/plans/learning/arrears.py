@@ -9,32 +9,40 @@ from pyspark.sql import functions as F
 
 from stowline.functions.dates import days_between
 from stowline.functions.text import empty_to_null, strip
-from stowline.model import CONTRACT, TENANT, UNIT
+from stowline.model import CONTRACT, FACILITY, TENANT, UNIT
 from stowline.operators.joins import lookup
-from stowline.plans.learning.features import IS_TRAINING_ROW, log_area, log_of, with_split
+from stowline.plans.learning.features import IS_TRAINING_ROW, add_group_effect, log_area, log_of, with_split
 from stowline.sources.scratch import materialize_measuring
 
 _REGULARIZATION = 0.01
-# Weights are cut to this many decimals, so that the order in which tasks add up gradients changes no risk.
-_WEIGHT_DECIMALS = 5
+_FACILITY_CAUTION = 100.0
+# No outcome is taken for certain.
+_LEAST_DOUBT = 0.001
+# Weights and risks are cut to this many decimals, so that the order in which tasks add things up changes neither.
+_DECIMALS = 5
 
 
 def predict_arrears(units: DataFrame, tenants: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each contract's ``risk``, from its rent, size and length and from gaps in its tenant's contact data."""
+    """Each contract's ``risk``, from its rent, size and length, gaps in its tenant's contact data, and its facility."""
     described = lookup(lookup(contracts, units, [UNIT.key]), tenants, [TENANT.key])
     labelled = described.withColumn("in_arrears", F.col("currentamountowed") > 0)
     features = _features()
-    rows = with_split(labelled, CONTRACT.key, F.isnotnull("in_arrears")).select(
-        CONTRACT.key, "split", "in_arrears", *(value.cast("double").alias(name) for name, value in features.items())
-    )
+    numbers = (value.cast("double").alias(name) for name, value in {"label": F.col("in_arrears"), **features}.items())
+    rows = with_split(labelled, CONTRACT.key, F.isnotnull("in_arrears"))
     training = F.expr(IS_TRAINING_ROW)
-    rows, seen = materialize_measuring(rows, all=F.count_if(training), owing=F.count_if(training & F.col("in_arrears")))
+    rows, seen = materialize_measuring(
+        rows.select(CONTRACT.key, FACILITY.key, "split", "in_arrears", *numbers),
+        all=F.count_if(training),
+        owing=F.count_if(training & F.col("in_arrears")),
+    )
 
     if 0 < seen["owing"] < seen["all"]:
         risk = _fitted_risk(rows.where(training), list(features))
     else:
         risk = F.lit((seen["owing"] + 1) / (seen["all"] + 2))
-    return rows.select(CONTRACT.key, "split", "in_arrears", risk.alias("risk"))
+    scored = add_group_effect(rows.withColumn("risk", risk), [FACILITY.key], "label", "risk", _FACILITY_CAUTION)
+    within_bounds = F.least(F.greatest("risk", F.lit(_LEAST_DOUBT)), F.lit(1 - _LEAST_DOUBT))
+    return scored.select(CONTRACT.key, "split", "in_arrears", F.round(within_bounds, _DECIMALS).alias("risk"))
 
 
 def _features() -> dict[str, Column]:
@@ -53,10 +61,8 @@ def _features() -> dict[str, Column]:
 
 def _fitted_risk(training: DataFrame, features: list[str]) -> Column:
     """The fitted model as a plain column expression."""
-    examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"), F.col("in_arrears").cast("double").alias("label")
-    )
+    examples = training.select(array_to_vector(F.array(*features)).alias("features"), "label")
     model = LogisticRegression(regParam=_REGULARIZATION, family="binomial").fit(examples)
-    intercept, *weights = (round(float(weight), _WEIGHT_DECIMALS) for weight in (model.intercept, *model.coefficients))
+    intercept, *weights = (round(float(weight), _DECIMALS) for weight in (model.intercept, *model.coefficients))
     log_odds = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(intercept))
     return 1 / (1 + F.exp(-log_odds))

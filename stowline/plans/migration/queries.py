@@ -23,6 +23,7 @@ from stowline.operators.constraints import conform, overlong_values
 from stowline.plans.migration import building, deliveries, loading, records, screening, staging, views
 from stowline.session import concurrently
 from stowline.sources.dataset import Dataset
+from stowline.sources.scratch import materialize
 from stowline.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -122,8 +123,13 @@ def trial_staging(data: Dataset) -> Store:
 
 
 def unscreened_records(data: Dataset) -> tuple[DataFrame, DataFrame]:
-    """The unit and rental records of all readable lines, including those that screening would reject."""
-    return records.unit_records(data.lines(UNIT_EXPORT)), records.rental_records(data.lines(RENT_ROLL))
+    """The unit and rental records of all readable lines, even those that screening would reject, cleaned once."""
+    units, rentals = concurrently(
+        data.spark,
+        lambda: materialize(records.unit_records(data.lines(UNIT_EXPORT))),
+        lambda: materialize(records.rental_records(data.lines(RENT_ROLL))),
+    )
+    return units, rentals
 
 
 def _units_with_facilities(data: Dataset, merge_repeats: bool) -> DataFrame:

@@ -100,13 +100,13 @@ def with_dates(rentals: DataFrame, day_first: Column | bool = False) -> DataFram
 
 def unit_records(lines: DataFrame) -> DataFrame:
     """The readable lines of a unit export, ready for the table builders."""
-    return with_dimensions(readable(lines, UNIT_EXPORT))
+    return with_dimensions(readable(lines, UNIT_EXPORT)).select("line_no", *UNIT_COLUMNS)
 
 
 def rental_records(lines: DataFrame) -> DataFrame:
-    """The readable lines of a rent roll, cleaned once and materialized for the table builders."""
+    """The readable lines of a rent roll, ready for the table builders."""
     rentals = with_contacts(readable(use_all_cores(lines, "line_no"), RENT_ROLL))
-    return materialize(with_dates(split_generated_code(rentals)).select("line_no", *RENTAL_COLUMNS))
+    return with_dates(split_generated_code(rentals)).select("line_no", *RENTAL_COLUMNS)
 
 
 def _numbers_in_text(lines: DataFrame, export: Export) -> list[ExportField]:

@@ -31,14 +31,20 @@ from stowline.sources.scratch import scratch_path
 
 WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
+# Every append adds a folder, and a stream appends without end.
+MAX_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, its folders relative to the store, and the rows written to them."""
+    """A table's schema, and its folders, relative to the store, with the rows written to each."""
 
     schema: dict
-    folders: list[str]
-    rows: int
+    folders: dict[str, int]
+
+    @property
+    def rows(self) -> int:
+        return sum(self.folders.values())
 
 
 @dataclass(frozen=True)
@@ -66,9 +72,13 @@ class Store:
 
     def version(self) -> int:
         """The number of the current version; 0 before the first."""
-        newest = self._newest_seen
-        while self._versions.has(f"{newest + 1}.json"):
-            newest += 1
+        newest, stride = self._newest_seen, 1
+        # Versions have no gaps, so doubling and halving strides find the last without listing them all.
+        while stride:
+            if self._versions.has(f"{newest + stride}.json"):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
         self._newest_seen = newest
         return newest
 
@@ -161,7 +171,7 @@ class Transaction:
     def create(self, table: str, schema: str | StructType) -> None:
         """Create an empty table unless it exists."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.tables.setdefault(table, StoredTable(columns.jsonValue(), [], 0))
+        self.tables.setdefault(table, StoredTable(columns.jsonValue(), {}))
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole of the table, and return their number."""
@@ -181,18 +191,28 @@ class Transaction:
             raise SchemaMismatch(f"cannot append {dict(rows.dtypes)} to {table}, which holds {types}")
         added = self._write(table, rows)
         if added.rows:
-            self.tables[table] = StoredTable(stored.schema, stored.folders + added.folders, stored.rows + added.rows)
+            grown = StoredTable(stored.schema, stored.folders | added.folders)
+            self.tables[table] = self._with_few_folders(table, grown)
         return added.rows
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables, writing them side by side."""
         concurrently(self._store.spark, *(partial(self.append, name, rows) for name, rows in tables.items()))
 
+    def _with_few_folders(self, table: str, stored: StoredTable) -> StoredTable:
+        """Beyond ``MAX_FOLDERS``, merge the smaller half into one, so that large folders are seldom copied."""
+        if len(stored.folders) <= MAX_FOLDERS:
+            return stored
+        by_size = sorted(stored.folders.items(), key=lambda folder: folder[1], reverse=True)
+        large, small = dict(by_size[: MAX_FOLDERS // 2]), dict(by_size[MAX_FOLDERS // 2 :])
+        merged = self._write(table, self._store.scan(StoredTable(stored.schema, small)))
+        return StoredTable(stored.schema, large | merged.folders)
+
     def _write(self, table: str, rows: DataFrame) -> StoredTable:
         folder = f"tables/{table}/{uuid4().hex}"
         sent = Observation()
         rows.observe(sent, F.count("*").alias("rows")).write.parquet(f"{self._store.root}/{folder}")
-        written = StoredTable(rows.schema.jsonValue(), [folder], sent.get["rows"])
+        written = StoredTable(rows.schema.jsonValue(), {folder: sent.get["rows"]})
         verify_count(table, written.rows, self._store.scan(written).count())
         return written
 

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.model import EXPORTS, RENT_ROLL, UNIT_EXPORT
 from stowline.operators.dedup import first_appearances
-from stowline.operators.joins import lookup, stack
+from stowline.operators.joins import lookup, stack, touched_by
 from stowline.plans.migration.deliveries import DELIVERY
 from stowline.plans.quality.files import FILE_IDENTITY, with_digest
 from stowline.sources.csv_files import export_records
@@ -32,7 +32,7 @@ def ingest_files(files: DataFrame, store: Store, every: str | None = None) -> St
         return records | {FILE_LEDGER: marked.select("file_id", *FILE_IDENTITY, "loaded")}
 
     def ingest(arrived: DataFrame, change: Transaction) -> None:
-        loaded = change.read(FILE_LEDGER).where("loaded").select(*FILE_IDENTITY)
+        loaded = touched_by(change.read(FILE_LEDGER).where("loaded").select(*FILE_IDENTITY), arrived, FILE_IDENTITY)
         unseen = lookup(first_appearances(arrived, FILE_IDENTITY, "file_id"), loaded, FILE_IDENTITY, "anti")
         change.append_all(tables(arrived, materialize(unseen.select("file_id"))))
 
@@ -64,8 +64,7 @@ def track_deliveries(files: DataFrame, store: Store, every: str | None = None) -
 
     def track(arrived: DataFrame, change: Transaction) -> None:
         change.append(_ARRIVALS, arrived)
-        touched = lookup(change.read(_ARRIVALS), arrived.select(DELIVERY).distinct(), [DELIVERY], "semi")
-        DELIVERY_STATES.upsert(delivery_states(touched), change)
+        DELIVERY_STATES.upsert(delivery_states(touched_by(change.read(_ARRIVALS), arrived, [DELIVERY])), change)
 
     arrivals = files.select(DELIVERY, "kind", "received_at")
     DELIVERY_STATES.create(store, like=delivery_states(store.spark.createDataFrame([], arrivals.schema)))

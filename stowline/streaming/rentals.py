@@ -8,9 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.model import RENTAL_IDENTITY, TENANT, TENANT_IDENTITY
 from stowline.operators.dedup import latest_per_key
-from stowline.operators.joins import lookup, stack
-from stowline.operators.merge import unseen_rows
-from stowline.operators.ordering import OrderedGroups, previous
+from stowline.operators.joins import stack, touched_by
+from stowline.operators.merge import highest_key
+from stowline.operators.ordering import OrderedGroups, number_rows, previous
 from stowline.plans.migration.records import with_contacts
 from stowline.plans.upkeep.feed import STATE, feed_rentals
 from stowline.sources.store import Store, Transaction
@@ -35,7 +35,8 @@ def register_tenants(feed: DataFrame, target: Store, every: str | None = None) -
 
     def register(people: DataFrame, change: Transaction) -> None:
         stored = change.read(TENANT.name)
-        change.append(TENANT.name, unseen_rows(stored, people.distinct(), TENANT.key, TENANT_IDENTITY, TENANT_IDENTITY))
+        new = people.distinct().exceptAll(touched_by(stored, people, TENANT_IDENTITY).select(*TENANT_IDENTITY))
+        change.append(TENANT.name, number_rows(new, TENANT_IDENTITY, TENANT.key, after=highest_key(stored, TENANT.key)))
 
     target.create({TENANT.name: TENANT.ddl})
     return start_writing(with_contacts(feed).select(*TENANT_IDENTITY), target, "register_tenants", register, every)
@@ -53,11 +54,15 @@ def alert_arrears(feed: DataFrame, store: Store, every: str | None = None) -> St
 
     def revise(arrived: DataFrame, change: Transaction) -> None:
         change.append(_BALANCES, arrived)
-        touched = arrived.select(*RENTAL_IDENTITY).distinct()
-        due = arrears_changes(lookup(change.read(_BALANCES), touched, RENTAL_IDENTITY, "semi"))
-        raised = _ALERTS.read(change, only=touched).where("change IS NOT NULL")
-        withdrawn_unless_due = stack([raised.withColumn("change", F.lit(None).cast("string")), due])
-        _ALERTS.upsert(latest_per_key(withdrawn_unless_due, _ALERTS.key, ["change"]), change)
+        due = arrears_changes(touched_by(change.read(_BALANCES), arrived, RENTAL_IDENTITY))
+        raised = _ALERTS.read(change, only=arrived.select(*RENTAL_IDENTITY)).withColumnRenamed("change", "raised")
+        compared = (
+            stack([due, raised])
+            .groupBy(*balances.columns)
+            .agg(F.max("change").alias("change"), F.max("raised").alias("raised"))
+        )
+        # An alert that is no longer due gets a null change, which withdraws it.
+        _ALERTS.upsert(compared.where("NOT change <=> raised").drop("raised"), change)
 
     _ALERTS.create(store, like=balances.withColumn("change", F.lit("")))
     return start_writing(balances, store, "alert_arrears", revise, every)

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.operators.dedup import latest_per_key
-from stowline.operators.joins import lookup
+from stowline.operators.joins import touched_by
 from stowline.sources.scratch import materialize, scratch_scope
 from stowline.sources.store import Store, Transaction
 
-# An upserted table is rewritten once it consists of this many writes.
-COMPACT_AFTER_WRITES = 32
+# An upserted table is rewritten when it has doubled since the last time, and has at least this many rows.
+MIN_ROWS_TO_COMPACT = 1_000_000
 
 _REVISION = "_revision"
 
@@ -78,17 +78,18 @@ class KeyedTable:
 
     def upsert(self, rows: DataFrame, change: Transaction) -> None:
         """Make ``rows``, which have distinct keys, the current rows of their keys."""
-        revision_note = f"{self.name}.revision"
-        change.notes[revision_note] = change.notes.get(revision_note, 0) + 1
-        change.append(self.name, _revised(rows, change.notes[revision_note]))
-        if len(change.tables[self.name].folders) >= COMPACT_AFTER_WRITES:
-            change.replace(self.name, latest_per_key(change.read(self.name), self.key, [_REVISION]))
+        revision, compacted_rows = f"{self.name}.revision", f"{self.name}.compacted_rows"
+        change.notes[revision] = change.notes.get(revision, 0) + 1
+        change.append(self.name, _revised(rows, change.notes[revision]))
+        if change.tables[self.name].rows >= max(2 * change.notes.get(compacted_rows, 0), MIN_ROWS_TO_COMPACT):
+            current = latest_per_key(change.read(self.name), self.key, [_REVISION])
+            change.notes[compacted_rows] = change.replace(self.name, current)
 
     def read(self, source: Store | Transaction, only: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``only``, those that match one of its rows in the key columns it has."""
         revisions = source.read(self.name)
         if only is not None:
-            revisions = lookup(revisions, only, only.columns, "semi")
+            revisions = touched_by(revisions, only, only.columns)
         return latest_per_key(revisions, self.key, [_REVISION]).drop(_REVISION)
 
 

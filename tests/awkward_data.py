@@ -12,20 +12,11 @@ from decimal import Decimal
 from pathlib import Path
 from random import Random
 
-import pyarrow as pa
 import pyarrow.parquet as pq
 
 from stowline.model import RENT_ROLL, UNIT_EXPORT
 from stowline.schema import Export
-from tests.support import SCHEMAS
-
-_ARROW_TYPES = {
-    "bigint": pa.int64(),
-    "string": pa.string(),
-    "double": pa.float64(),
-    "decimal(10,2)": pa.decimal128(10, 2),
-    "timestamp_ntz": pa.timestamp("us"),
-}
+from tests.support import SCHEMAS, arrow_table
 
 # For each kind of field: the values that load, and the values that are odd.
 FACILITIES = (
@@ -83,10 +74,8 @@ _POOLS = {
 
 def write_table(path: Path, name: str, rows: list[tuple]) -> None:
     """Write rows as a Parquet file with the schema of the named data set table."""
-    columns = dict(column.split(" ") for column in SCHEMAS[name].split(", "))
-    schema = pa.schema([(column, _ARROW_TYPES[kind]) for column, kind in columns.items()])
     path.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema), path)
+    pq.write_table(arrow_table(rows, SCHEMAS[name]), path)
 
 
 def write_dataset(folder: Path, **tables: list[tuple]) -> str:

@@ -14,7 +14,9 @@ def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
     jvm_options = f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.stream.error.file={work}/derby.log"
     session = (
-        SparkSession.builder.master("local[*]")
+        # A failed task gets a second attempt, as it does on a cluster.
+        SparkSession.builder.master("local[*,2]")
+        .config("spark.default.parallelism", "3")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.checkpoint.dir", str(work / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(work / "warehouse"))

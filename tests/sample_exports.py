@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import EXPORTS, TARGET_TABLES
 from stowline.sources.store import Store
-from tests.support import SCHEMAS, tuples
+from tests.support import SCHEMAS, arrow_table, tuples
 
 UNIT_CSV = """\
 facilityName,unitNumber,unitSize,unitType
@@ -49,18 +49,16 @@ TARGET = {
 
 def export_lines(spark: SparkSession, more_units: str = "", more_rentals: str = "") -> list[DataFrame]:
     """Both exports as lines, with further unquoted CSV lines added at their ends."""
-    return [
-        spark.createDataFrame(
-            [(line_no, *line.split(",")) for line_no, line in enumerate(text.splitlines()) if line_no],
-            SCHEMAS[export.name],
-        ).coalesce(1)
-        for export, text in zip(EXPORTS, (UNIT_CSV + more_units, RENT_ROLL_CSV + more_rentals))
-    ]
+    frames = []
+    for export, text in zip(EXPORTS, (UNIT_CSV + more_units, RENT_ROLL_CSV + more_rentals)):
+        lines = [(line_no, *line.split(",")) for line_no, line in enumerate(text.splitlines()) if line_no]
+        frames.append(spark.createDataFrame(arrow_table(lines, SCHEMAS[export.name])))
+    return frames
 
 
 def target_frames(spark: SparkSession, **more_rows: list[tuple]) -> dict[str, DataFrame]:
     return {
-        table.name: spark.createDataFrame(TARGET[table.name] + more_rows.get(table.name, []), table.ddl).coalesce(1)
+        table.name: spark.createDataFrame(arrow_table(TARGET[table.name] + more_rows.get(table.name, []), table.ddl))
         for table in TARGET_TABLES
     }
 

@@ -10,6 +10,7 @@ from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import EXPORTS, TARGET_TABLES
@@ -22,6 +23,20 @@ SCHEMAS = {
     FILES: FILES_DDL,
 }
 
+_ARROW_TYPES = {
+    "bigint": pa.int64(),
+    "string": pa.string(),
+    "double": pa.float64(),
+    "decimal(10,2)": pa.decimal128(10, 2),
+    "timestamp_ntz": pa.timestamp("us"),
+}
+
+
+def arrow_table(rows: list[tuple], ddl: str) -> pa.Table:
+    columns = dict(column.split(" ") for column in ddl.split(", "))
+    schema = pa.schema([(name, _ARROW_TYPES[kind]) for name, kind in columns.items()])
+    return pa.Table.from_pylist([dict(zip(columns, row)) for row in rows], schema)
+
 
 def data_folder(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)

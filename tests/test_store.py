@@ -58,6 +58,17 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, store):
     assert ids(store) == [1, 2]
 
 
+def test_many_appends_leave_few_folders_and_do_not_copy_the_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr("stowline.sources.store.MAX_FOLDERS", 3)
+    store.write("t", spark.range(100))
+    (large,) = store.manifest().tables["t"].folders
+    for number in range(100, 110):
+        store.write("t", spark.range(number, number + 1), "append")
+    folders = store.manifest().tables["t"].folders
+    assert large in folders and len(folders) <= 3
+    assert (ids(store), Store(spark, store.root).version()) == (list(range(110)), 11)
+
+
 def test_restoring_brings_back_tables_and_notes_and_loses_no_version(spark, store):
     for size in (1, 2):
         with store.transaction() as change:

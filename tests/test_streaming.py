@@ -112,12 +112,12 @@ def test_unknown_units_raise_one_alert_per_line(replay, store, data, lines):
 
 
 def test_late_lines_never_overwrite_newer_ones_even_across_compaction(replay, store, lines, monkeypatch):
-    monkeypatch.setattr(sinks, "COMPACT_AFTER_WRITES", 2)
+    monkeypatch.setattr(sinks, "MIN_ROWS_TO_COMPACT", 1)
     replay(FEED, rentals.upsert_rentals)
     latest = rentals.LATEST_RENTALS.read(store)
     expected = [[history[-1][name] for name in latest.columns] for history in by_rental(lines).values()]
     assert_same_rows(latest.collect(), expected)
-    assert store.manifest().tables[rentals.LATEST_RENTALS.name].rows == len(expected)
+    assert len(store.manifest().tables[rentals.LATEST_RENTALS.name].folders) < 3
 
 
 def test_late_lines_add_and_withdraw_arrears_alerts(replay, store, lines):
