@@ -56,4 +56,4 @@ def overlapping_pairs(periods: DataFrame, by: Sequence[str], key: str, start: st
         *by, F.col("period").alias("earlier"), F.explode(F.sequence("run_start", run_end)).alias("rank")
     )
     later = ranked.select(*by, "rank", F.col("period").alias("later"))
-    return lookup(partners, later, [*by, "rank"], "inner", nulls_match=True).drop("rank")
+    return lookup(partners, later, [*by, "rank"], nulls_match=True).drop("rank")

@@ -62,7 +62,8 @@ def salted_lookup(
     salts = F.when(F.xxhash64(*keys).isin(*hot), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return lookup(dealt, copied, [*keys, "_salt"], nulls_match=nulls_match).drop("_salt")
+    # Spark would judge the copies by the size of the originals, so it must not broadcast them.
+    return lookup(dealt, copied.hint("merge"), [*keys, "_salt"], nulls_match=nulls_match).drop("_salt")
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

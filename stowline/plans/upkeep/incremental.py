@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from stowline.functions.numbers import as_money
@@ -30,7 +30,7 @@ from stowline.plans.migration import building
 from stowline.plans.migration.loading import create_target, screen_staged, table_measures
 from stowline.schema import Table
 from stowline.session import concurrently
-from stowline.sources.scratch import materialize, materialize_measuring
+from stowline.sources.scratch import materialize
 from stowline.sources.store import Store, Transaction, verify_count
 
 _REPORTED_AMOUNTS = {UNIT.name: "monthlyrent", CONTRACT.name: "currentamountowed", INVOICE.name: "invoiceamount"}
@@ -166,8 +166,8 @@ def _append(change: Transaction, table: Table, new: DataFrame) -> Merged:
 
 
 def _rewrite(change: Transaction, table: Table, merged: DataFrame) -> Merged:
-    tallies = {action: F.count_if(F.col("action") == action) for action in ("inserted", "updated")}
-    rows, counts = materialize_measuring(merged, **tallies)
-    outcome = Merged(rows, change.tables[table.name].rows, **counts)
-    verify_count(table.name, outcome.rows_before + outcome.inserted, change.replace(table.name, conform(rows, table)))
-    return outcome
+    rows_before, actions = change.tables[table.name].rows, Observation()
+    tallies = (F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated"))
+    rows_after = change.replace(table.name, conform(merged.observe(actions, *tallies), table))
+    verify_count(table.name, rows_before + actions.get["inserted"], rows_after)
+    return Merged(merged, rows_before, **actions.get)

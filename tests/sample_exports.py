@@ -57,8 +57,9 @@ def export_lines(spark: SparkSession, more_units: str = "", more_rentals: str =
 
 
 def target_frames(spark: SparkSession, **more_rows: list[tuple]) -> dict[str, DataFrame]:
+    rows = {name: usual + more_rows.get(name, []) for name, usual in TARGET.items()}
     return {
-        table.name: spark.createDataFrame(arrow_table(TARGET[table.name] + more_rows.get(table.name, []), table.ddl))
+        table.name: spark.createDataFrame(arrow_table(rows[table.name], table.ddl), table.ddl)
         for table in TARGET_TABLES
     }
 

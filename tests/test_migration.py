@@ -62,6 +62,11 @@ def test_what_multiplies_rows_and_what_does_not(spark, more_units, more_rentals,
     assert [rows.count() for rows in built.values()] == counts
 
 
+def test_repeated_unit_lines_can_be_kept_as_units(spark, staging, store):
+    migrate(*export_lines(spark, "Harbor East,201,10x15x9 (WxLxH),Standard"), staging, store, merge_repeats=False)
+    assert [len(rows) for rows in contents(store).values()] == [2, 6, 2, 3, 3]
+
+
 def test_accepted_and_rejected_lines_are_stored_apart_and_untouched(spark, store):
     unit_lines, roll_lines = export_lines(spark, more_rentals=UNREADABLE + UNKNOWN_UNIT)
     separate_lines(store, unit_lines, roll_lines)
@@ -90,7 +95,8 @@ def test_an_empty_export_never_wipes_the_target(spark, staging, store):
 
 
 def test_tables_that_break_a_constraint_are_not_written(spark, staging, store, monkeypatch):
-    monkeypatch.setattr(building, "build_target", lambda *_: target_frames(spark, facility=[(3, "Harbor East")]))
+    with_repeated_name = target_frames(spark, facility=[(3, "Harbor East")])
+    monkeypatch.setattr(building, "build_target", lambda *_, **__: with_repeated_name)
     with pytest.raises(BrokenConstraints, match="Harbor East"):
         migrate(*export_lines(spark), staging, store)
     assert store.version() == 0
