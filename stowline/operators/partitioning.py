@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,7 +17,7 @@ def use_all_cores(scanned: DataFrame, *key: str) -> DataFrame:
     return scanned.repartition(cores, *key) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
 
 
-def spread_before_growth(rows: DataFrame, *key: str) -> DataFrame:
+def spread_before_growth(rows: DataFrame, *key: str | Column) -> DataFrame:
     """Deal out rows that are about to be exploded. Left to itself, Spark would size tasks by their present bytes."""
     # On the bare key, Spark would fold this shuffle into an earlier one and then shrink it after all.
     return rows.repartition(shuffle_partitions(rows), F.xxhash64(*key))

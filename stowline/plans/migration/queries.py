@@ -127,7 +127,7 @@ def unscreened_records(data: Dataset) -> tuple[DataFrame, DataFrame]:
     units, rentals = concurrently(
         data.spark,
         lambda: materialize(records.unit_records(data.lines(UNIT_EXPORT))),
-        lambda: materialize(records.rental_records(data.lines(RENT_ROLL))),
+        lambda: materialize(records.rental_records(data.lines_on_all_cores(RENT_ROLL))),
     )
     return units, rentals
 

@@ -15,7 +15,7 @@ from stowline.functions.numbers import is_unreadable_number, parse_number
 from stowline.functions.sizes import dimension, split_size
 from stowline.functions.text import empty_to_null, null_to_empty
 from stowline.model import DIMENSIONS, RENT_ROLL, RENTAL_IDENTITY, TENANT_IDENTITY, UNIT_EXPORT, UNIT_IDENTITY
-from stowline.operators.partitioning import split_generated_code, use_all_cores
+from stowline.operators.partitioning import split_generated_code
 from stowline.schema import Export, ExportField
 from stowline.sources.scratch import materialize
 
@@ -42,10 +42,10 @@ def readable(lines: DataFrame, export: Export) -> DataFrame:
     return decode(lines.where(~has_bad_number(lines, export)), export)
 
 
-def decode_for_judging(lines: DataFrame, export: Export, line_id: str) -> DataFrame:
+def decode_for_judging(lines: DataFrame, export: Export) -> DataFrame:
     """Decode every line, adding ``bad_number`` and, as the struct ``received``, the fields as they came."""
     noted = {"received": F.struct(*export.columns), "bad_number": has_bad_number(lines, export)}
-    return split_generated_code(decode(use_all_cores(lines, line_id).withColumns(noted), export))
+    return split_generated_code(decode(lines.withColumns(noted), export))
 
 
 def judged(records: DataFrame, reason: Column, columns: Sequence[str]) -> DataFrame:
@@ -105,7 +105,7 @@ def unit_records(lines: DataFrame) -> DataFrame:
 
 def rental_records(lines: DataFrame) -> DataFrame:
     """The readable lines of a rent roll, ready for the table builders."""
-    rentals = with_contacts(readable(use_all_cores(lines, "line_no"), RENT_ROLL))
+    rentals = with_contacts(readable(lines, RENT_ROLL))
     return with_dates(split_generated_code(rentals)).select("line_no", *RENTAL_COLUMNS)
 
 

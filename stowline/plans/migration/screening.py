@@ -70,7 +70,7 @@ def screen(unit_lines: DataFrame, roll_lines: DataFrame, scope: Sequence[str] =
 
 def screen_units(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Unit records, each with the ``reason`` for which it is rejected, or null."""
-    units = with_dimensions(decode_for_judging(lines, UNIT_EXPORT, "line_no"))
+    units = with_dimensions(decode_for_judging(lines, UNIT_EXPORT))
     too_long = _any_too_long(FACILITY, name=F.col("facility_name")) | _any_too_long(
         UNIT, number=F.col("unit_number").cast("string"), unittype=F.col("unit_type")
     )
@@ -82,7 +82,7 @@ def screen_rentals(lines: DataFrame, accepted_units: DataFrame, scope: Sequence[
     """Rental records, each with the ``reason`` for which it is rejected, or null."""
     unit_key = [*scope, *UNIT_IDENTITY]
     listed = accepted_units.select(*unit_key).distinct().withColumn("unit_listed", F.lit(True))
-    rentals = with_dates(with_contacts(lookup(decode_for_judging(lines, RENT_ROLL, "line_no"), listed, unit_key)))
+    rentals = with_dates(with_contacts(lookup(decode_for_judging(lines, RENT_ROLL), listed, unit_key)))
     dated = F.isnotnull("rent_start_date")
     reason = _first_reason(
         bad_number=F.col("bad_number"),
@@ -96,12 +96,13 @@ def screen_rentals(lines: DataFrame, accepted_units: DataFrame, scope: Sequence[
 
 def separate_lines(audit: Store, unit_lines: DataFrame, roll_lines: DataFrame) -> None:
     """Store the rejected lines with their reasons and, apart from them, each export's accepted lines, all untouched."""
-    rejected = screen(unit_lines, roll_lines).rejected
-    tables = {REJECTED_LINES: rejected}
-    for export, lines in ((UNIT_EXPORT, unit_lines), (RENT_ROLL, roll_lines)):
-        own = rejected.where(F.col("source") == export.name).select("line_no")
-        tables[f"accepted_{export.name}"] = lines.join(own, "line_no", "anti")
-    audit.replace_all(tables)
+    with audit.transaction() as change:
+        change.replace(REJECTED_LINES, screen(unit_lines, roll_lines).rejected)
+        others = {}
+        for export, lines in ((UNIT_EXPORT, unit_lines), (RENT_ROLL, roll_lines)):
+            rejected = change.read(REJECTED_LINES).where(F.col("source") == export.name).select("line_no")
+            others[f"accepted_{export.name}"] = lines.join(rejected, "line_no", "anti")
+        change.replace_all(others)
 
 
 def _any_too_long(table: Table, **values: Column) -> Column:

@@ -13,7 +13,6 @@ from stowline.model import RENT_ROLL, RENTAL_IDENTITY
 from stowline.operators.dedup import latest_per_key
 from stowline.operators.joins import lookup
 from stowline.operators.ordering import OrderedGroups, following, previous, total
-from stowline.operators.partitioning import use_all_cores
 from stowline.plans.migration.records import accepted, decode_for_judging, judged, readable, with_dates
 from stowline.session import concurrently
 from stowline.sources.store import Store
@@ -66,7 +65,7 @@ def roll_back(store: Store, version: int) -> DataFrame:
 
 def change_history(feed: DataFrame) -> DataFrame:
     """Every version of each rental's end, rent and amount owed, valid from its export until the next version's."""
-    timed = feed_rentals(use_all_cores(feed, "feed_id").where("exported_at IS NOT NULL"))
+    timed = feed_rentals(feed.where("exported_at IS NOT NULL"))
     lines = timed.select(*RENTAL_IDENTITY, "exported_at", "feed_id", F.struct(*TERMS).alias("terms"))
     corrected = latest_per_key(lines, [*RENTAL_IDENTITY, "exported_at"], ["feed_id"])
     versions = (
@@ -88,7 +87,7 @@ def change_history(feed: DataFrame) -> DataFrame:
 def _merge(store: Store, lines: DataFrame) -> None:
     nameless = F.isnull("facility_name") | F.isnull("unit_number") | F.isnull("startdate")
     reason = F.when(F.col("bad_number"), "bad_number").when(nameless, "missing_key")
-    decoded = with_dates(decode_for_judging(lines, RENT_ROLL, "line_id"))
+    decoded = with_dates(decode_for_judging(lines, RENT_ROLL))
     statements = judged(decoded, reason, [*RENTAL_IDENTITY, *STATE, *_PRECEDENCE])
     usable = accepted(statements).withColumn("in_export", ~F.col("from_feed"))
     left_out = statements.where("reason IS NOT NULL").select(*_PRECEDENCE, "reason", "received.*")

@@ -67,7 +67,7 @@ def run_incremental_migration(spark: SparkSession, folder: str) -> DataFrame:
 def merge_rent_roll_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each rental's current state once the feed is applied to the rent roll."""
     data, store = Dataset(spark, folder), Store.scratch(spark)
-    feed.merge_rent_roll(store, data.lines(RENT_ROLL))
+    feed.merge_rent_roll(store, data.lines_on_all_cores(RENT_ROLL))
     feed.merge_feed(store, data.feed())
     return feed.current_rentals(store)
 
@@ -76,7 +76,7 @@ def roll_back_feed_load(spark: SparkSession, folder: str, faulty_from: date = FA
     """Load the feed in two parts, undo the second, and list what the rollback changed."""
     data, store = Dataset(spark, folder), Store.scratch(spark)
     faulty = F.col("received_at") >= midnight(faulty_from)
-    feed.merge_rent_roll(store, data.lines(RENT_ROLL))
+    feed.merge_rent_roll(store, data.lines_on_all_cores(RENT_ROLL))
     feed.merge_feed(store, data.feed().where(~faulty))
     last_good = store.version()
     feed.merge_feed(store, data.feed().where(faulty))

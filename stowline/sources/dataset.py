@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import CONTRACT, EXPORTS, FACILITY, INVOICE, RENT_ROLL, TARGET_TABLES, TENANT, UNIT
+from stowline.operators.partitioning import use_all_cores
 from stowline.schema import Export, Table
 from stowline.sources.store import Store
 
@@ -49,9 +50,13 @@ class Dataset:
         """An export's lines: ``line_no`` and its fields, still text."""
         return self._read(export.name, f"line_no bigint, {export.text_ddl}")
 
+    def lines_on_all_cores(self, export: Export) -> DataFrame:
+        """The same ``lines`` for a job that cleans all their fields, which is worth a shuffle of a small file."""
+        return use_all_cores(self.lines(export), "line_no")
+
     def exports(self) -> list[DataFrame]:
-        """The lines of the unit export and of the rent roll."""
-        return [self.lines(export) for export in EXPORTS]
+        """The unit export's and the rent roll's ``lines_on_all_cores``."""
+        return [self.lines_on_all_cores(export) for export in EXPORTS]
 
     def feed(self) -> DataFrame:
         """New and changed rent-roll lines sent after the export."""

@@ -14,6 +14,7 @@ at a time; a writer that finds its version number taken fails.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -29,6 +30,8 @@ from stowline.session import concurrently
 from stowline.sources.folders import Folder
 from stowline.sources.scratch import scratch_path
 
+log = logging.getLogger(__name__)
+
 WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
 # Every append adds a folder, and a stream appends without end.
@@ -151,6 +154,7 @@ class Store:
     def _publish(self, manifest: Manifest) -> None:
         if not self._versions.publish_text(f"{manifest.version}.json", json.dumps(asdict(manifest))):
             raise ConcurrentChange(f"version {manifest.version} of {self.root} was published by another writer")
+        log.info("published version %d of %s", manifest.version, self.root)
 
 
 class Transaction:
@@ -214,6 +218,7 @@ class Transaction:
         rows.observe(sent, F.count("*").alias("rows")).write.parquet(f"{self._store.root}/{folder}")
         written = StoredTable(rows.schema.jsonValue(), {folder: sent.get["rows"]})
         verify_count(table, written.rows, self._store.scan(written).count())
+        log.info("wrote and verified %d rows for %s", written.rows, table)
         return written
 
 
