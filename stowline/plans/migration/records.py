@@ -88,13 +88,10 @@ def with_contacts(rentals: DataFrame) -> DataFrame:
     )
 
 
-def with_dates(rentals: DataFrame, day_first: Column | bool = False) -> DataFrame:
+def with_dates(rentals: DataFrame) -> DataFrame:
     """Add ``startdate`` and ``enddate``, null where the text is missing or unreadable."""
     return rentals.withColumns(
-        {
-            "startdate": parse_date(F.col("rent_start_date"), day_first),
-            "enddate": parse_date(F.col("rent_end_date"), day_first),
-        }
+        {"startdate": parse_date(F.col("rent_start_date")), "enddate": parse_date(F.col("rent_end_date"))}
     )
 
 

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from stowline.functions.dates import midnight
 from stowline.model import CONTRACT, FACILITY, INVOICE, RENT_ROLL, TENANT, UNIT, UNIT_EXPORT
-from stowline.plans.migration.building import build_units_and_contracts
+from stowline.plans.migration.building import build_target, build_units_and_contracts
 from stowline.plans.migration.queries import trial_staging, unscreened_records
 from stowline.plans.migration.records import accepted
 from stowline.plans.migration.screening import Screening, screen, screen_units
-from stowline.plans.upkeep import billing, feed, handover, incremental, repair
+from stowline.plans.upkeep import billing, crosswalk, feed, handover, incremental, repair
 from stowline.schema import Table
 from stowline.session import concurrently
 from stowline.sources.dataset import COPY_DATE, EXPORT_CUTOFF, Dataset, with_copy_names
@@ -64,6 +64,13 @@ def run_incremental_migration(spark: SparkSession, folder: str) -> DataFrame:
     return incremental.merge_report(target, incremental.merge_staged(staging, target))
 
 
+def map_keys_after_reload(spark: SparkSession, folder: str) -> DataFrame:
+    """The key that each stored row would get from a full reload, which shows what a reload would lose or split."""
+    data = Dataset(spark, folder)
+    screening = screen(*data.exports())
+    return crosswalk.key_crosswalk(data.target(), build_target(screening.accepted_units, screening.accepted_rentals))
+
+
 def merge_rent_roll_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Each rental's current state once the feed is applied to the rent roll."""
     data, store = Dataset(spark, folder), Store.scratch(spark)

@@ -96,6 +96,11 @@ def test_columns_bind_by_exact_header_name(read, tmp_path):
     assert fields_in_order(read(path)) == expected
 
 
+def test_blank_headers_and_those_that_differ_only_in_case_are_other_columns(read, tmp_path):
+    (tmp_path / "unit.csv").write_text("UNITTYPE,unitType,unitSize2,\nwrong,right,wrong,wrong\n")
+    assert fields_in_order(read(tmp_path)) == [(None, None, None, "right")]
+
+
 @pytest.mark.parametrize("text", ["", "facilityName,unitNumber\n"])
 def test_a_file_without_records_gives_no_lines(read, tmp_path, text):
     (tmp_path / "unit.csv").write_text(text)
