@@ -19,6 +19,7 @@ from stowline.plans.migration.building import build_target
 from stowline.plans.migration.screening import Screening, screen
 from stowline.schema import Export
 from stowline.sources.csv_files import export_records
+from stowline.sources.scratch import scratch_scope
 from stowline.sources.store import Store
 
 DELIVERY = "delivery_id"
@@ -38,8 +39,9 @@ COUNT_COLUMNS = {
 def combine_files(files: DataFrame, export: Export, store: Store) -> DataFrame:
     """Store the records of all files of one kind as one table of text, with an ``id`` in file order."""
     records = export_records(files, export, keep=["file_id", DELIVERY])
-    numbered = number_rows(records, ["file_id", "record_no"], "id")
-    store.write(export.name, numbered.select("file_id", "record_no", "id", DELIVERY, *export.columns), "overwrite")
+    with scratch_scope(store.spark):
+        numbered = number_rows(records, ["file_id", "record_no"], "id")
+        store.write(export.name, numbered.select("file_id", "record_no", "id", DELIVERY, *export.columns), "overwrite")
     return store.read(export.name)
 
 
@@ -48,8 +50,8 @@ def migrate_deliveries(files: DataFrame, target: Store) -> None:
 
     The target gets the five tables marked by delivery, each delivery's outcome, and the rejected records.
     """
-    screening = screen(*(_delivered_lines(files, export) for export in EXPORTS), scope=[DELIVERY])
-    with target.transaction() as change:
+    with scratch_scope(target.spark), target.transaction() as change:
+        screening = screen(*(_delivered_lines(files, export) for export in EXPORTS), scope=[DELIVERY])
         change.replace_all({OUTCOMES: _outcomes(files, screening), REJECTED_RECORDS: screening.rejected})
         sound = change.read(OUTCOMES).where("outcome = 'loaded'").select(DELIVERY)
         units = lookup(screening.accepted_units, sound, [DELIVERY], "semi")

@@ -25,6 +25,7 @@ from stowline.plans.migration.records import (
     with_dimensions,
 )
 from stowline.schema import Table
+from stowline.sources.scratch import scratch_scope
 from stowline.sources.store import Store
 
 # A line gets the first of these that applies.
@@ -96,7 +97,7 @@ def screen_rentals(lines: DataFrame, accepted_units: DataFrame, scope: Sequence[
 
 def separate_lines(audit: Store, unit_lines: DataFrame, roll_lines: DataFrame) -> None:
     """Store the rejected lines with their reasons and, apart from them, each export's accepted lines, all untouched."""
-    with audit.transaction() as change:
+    with scratch_scope(audit.spark), audit.transaction() as change:
         change.replace(REJECTED_LINES, screen(unit_lines, roll_lines).rejected)
         others = {}
         for export, lines in ((UNIT_EXPORT, unit_lines), (RENT_ROLL, roll_lines)):

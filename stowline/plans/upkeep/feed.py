@@ -15,6 +15,7 @@ from stowline.operators.joins import lookup
 from stowline.operators.ordering import OrderedGroups, following, previous, total
 from stowline.plans.migration.records import accepted, decode_for_judging, judged, readable, with_dates
 from stowline.session import concurrently
+from stowline.sources.scratch import scratch_scope
 from stowline.sources.store import Store
 
 RENTALS = "rentals"
@@ -88,11 +89,11 @@ def _merge(store: Store, lines: DataFrame) -> None:
     nameless = F.isnull("facility_name") | F.isnull("unit_number") | F.isnull("startdate")
     reason = F.when(F.col("bad_number"), "bad_number").when(nameless, "missing_key")
     decoded = with_dates(decode_for_judging(lines, RENT_ROLL))
-    statements = judged(decoded, reason, [*RENTAL_IDENTITY, *STATE, *_PRECEDENCE])
-    usable = accepted(statements).withColumn("in_export", ~F.col("from_feed"))
-    left_out = statements.where("reason IS NOT NULL").select(*_PRECEDENCE, "reason", "received.*")
 
-    with store.transaction() as change:
+    with scratch_scope(store.spark), store.transaction() as change:
+        statements = judged(decoded, reason, [*RENTAL_IDENTITY, *STATE, *_PRECEDENCE])
+        usable = accepted(statements).withColumn("in_export", ~F.col("from_feed"))
+        left_out = statements.where("reason IS NOT NULL").select(*_PRECEDENCE, "reason", "received.*")
         change.create(RENTALS, usable.schema)
         change.create(QUARANTINE, left_out.schema)
         contenders = change.read(RENTALS).unionByName(usable)

@@ -41,14 +41,17 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch data written inside the block when it ends, as a long-running stream must."""
-    folder = PrivateFolder(spark, shared_folder(spark))
+    """Free the scratch data written inside the block as soon as it succeeds, for jobs whose results are in a store.
+
+    After a failure the data stays until the application ends, since the error may refer to it.
+    """
+    folder = PrivateFolder(spark, _application_folder(spark).path)
     token = _scope_folder.set(folder)
     try:
         yield
     finally:
         _scope_folder.reset(token)
-        folder.remove()
+    folder.remove()
 
 
 def materialize(rows: DataFrame, read_with: SparkSession | None = None) -> DataFrame:

@@ -24,6 +24,8 @@ DAILY_QUALITY = KeyedTable("daily_feed_quality", ("facility_name", "export_day")
 
 LATE_AFTER_HOURS = 1
 
+_RESEND_SALTS = 1024
+
 
 def stage_feed(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each line once: decoded to the staging table, or untouched to the quarantine if a number is unreadable."""
@@ -35,10 +37,19 @@ def stage_feed(feed: DataFrame, store: Store, every: str | None = None) -> Strea
 
 
 def drop_resent_lines(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Append each distinct line once. The stream's state holds a SHA-256 digest per line and not its text."""
-    digest = F.unhex(F.sha2(F.to_json(F.array(*RENT_ROLL.columns)), 256))
-    lines = feed.select("exported_at", *RENT_ROLL.columns, digest.alias("digest"))
-    first_sendings = lines.dropDuplicates(["exported_at", "digest"]).drop("digest")
+    """Append each distinct line once. The stream's state holds SHA-256 digests and not the lines' text.
+
+    A stream drops duplicates without combining them before the shuffle. A first, salted step thins out a
+    line that was resent very often, so that its copies never all meet in one task.
+    """
+    digest = F.unhex(F.sha2(F.to_json(F.array(*RENT_ROLL.columns)), 256)).alias("digest")
+    salt = F.pmod(F.hash("feed_id"), F.lit(_RESEND_SALTS)).alias("salt")
+    first_sendings = (
+        feed.select("exported_at", *RENT_ROLL.columns, digest, salt)
+        .dropDuplicates(["exported_at", "digest", "salt"])
+        .dropDuplicates(["exported_at", "digest"])
+        .drop("digest", "salt")
+    )
     return start_appending(first_sendings, store, "drop_resent_lines", lambda rows: {DISTINCT_LINES: rows}, every)
 
 

@@ -97,8 +97,9 @@ def test_an_empty_export_never_wipes_the_target(spark, staging, store):
 def test_tables_that_break_a_constraint_are_not_written(spark, staging, store, monkeypatch):
     with_repeated_name = target_frames(spark, facility=[(3, "Harbor East")])
     monkeypatch.setattr(building, "build_target", lambda *_, **__: with_repeated_name)
-    with pytest.raises(BrokenConstraints, match="Harbor East"):
+    with pytest.raises(BrokenConstraints, match="Harbor East") as failure:
         migrate(*export_lines(spark), staging, store)
+    assert tuples(failure.value.offenders) == [("facility", "name", "unique", 1, "Harbor East")]
     assert store.version() == 0
 
 
@@ -120,6 +121,14 @@ def test_a_stopped_load_resumes_without_rewriting_what_is_complete(spark, stagin
         load_missing_tables(staging, store)
 
 
+def test_a_table_by_table_load_leaves_a_filled_target_alone(spark, staging, store):
+    stage_exports(staging, dict(zip(EXPORTS, export_lines(spark))))
+    store.replace_all(target_frames(spark))
+    with pytest.raises(StowlineError, match="needs an empty target"):
+        load_missing_tables(staging, store)
+    assert store.version() == 1
+
+
 def test_each_delivery_is_judged_and_keyed_alone(spark, store):
     header, first, second = RENT_ROLL_CSV.splitlines(keepends=True)
     deliveries = {
