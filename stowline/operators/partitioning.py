@@ -29,3 +29,8 @@ def split_generated_code(rows: DataFrame) -> DataFrame:
     The JVM only interprets a method above 8000 bytes, and decoding and cleaning a wide line together exceed that.
     """
     return rows.coalesce(2**31 - 1)
+
+
+def filter_once_computed(rows: DataFrame, condition: Column) -> DataFrame:
+    """Filter on columns that were costly to compute. Spark would push a plain filter down and compute them twice."""
+    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

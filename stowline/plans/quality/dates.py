@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from stowline.functions.dates import parse_date
 from stowline.functions.text import PADDING, empty_to_null
 from stowline.operators.joins import lookup
+from stowline.operators.partitioning import filter_once_computed
 from stowline.plans.migration.records import with_dates
 
 DATE_FIELDS = ["rent_start_date", "rent_end_date"]
@@ -45,7 +46,7 @@ def swapped_dates(roll_lines: DataFrame) -> DataFrame:
         ["line_no", "facility_name"], DATE_FIELDS, "column_name", "value"
     )
     readings = {"as_loaded": parse_date(F.col("value")), "corrected": parse_date(F.col("value"), day_first=True)}
-    return cells.where(F.col("value") != "").withColumns(readings).where("as_loaded <> corrected")
+    return filter_once_computed(cells.withColumns(readings), F.col("as_loaded") != F.col("corrected"))
 
 
 def suspect_end_dates(roll_lines: DataFrame) -> DataFrame:
@@ -53,4 +54,4 @@ def suspect_end_dates(roll_lines: DataFrame) -> DataFrame:
     ended = with_dates(roll_lines.where("rent_end_date <> ''"))
     problem = F.when(F.isnull("enddate"), "unreadable").when(F.col("enddate") < F.col("startdate"), "before_start")
     listed = ended.select("line_no", "facility_name", *DATE_FIELDS, problem.alias("problem"))
-    return listed.where("problem IS NOT NULL")
+    return filter_once_computed(listed, F.isnotnull("problem"))

@@ -6,13 +6,14 @@ line, never when it arrived, so loading the feed in any order or twice gives the
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.model import RENT_ROLL, RENTAL_IDENTITY
 from stowline.operators.dedup import latest_per_key
 from stowline.operators.joins import lookup
 from stowline.operators.ordering import OrderedGroups, following, previous, total
+from stowline.operators.partitioning import filter_once_computed, split_generated_code
 from stowline.plans.migration.records import accepted, decode_for_judging, judged, readable, with_dates
 from stowline.session import concurrently
 from stowline.sources.scratch import scratch_scope
@@ -30,7 +31,7 @@ _PRECEDENCE = ("from_feed", "exported_at", "line_id")
 
 def feed_rentals(feed: DataFrame) -> DataFrame:
     """The feed lines, batch or stream, that are readable and name a rental, decoded and with their dates."""
-    return with_dates(readable(feed, RENT_ROLL)).dropna(subset=list(RENTAL_IDENTITY))
+    return filter_once_computed(with_dates(split_generated_code(readable(feed, RENT_ROLL))), _names_a_rental())
 
 
 def merge_rent_roll(store: Store, roll_lines: DataFrame) -> None:
@@ -85,9 +86,12 @@ def change_history(feed: DataFrame) -> DataFrame:
     )
 
 
+def _names_a_rental() -> Column:
+    return F.isnotnull("facility_name") & F.isnotnull("unit_number") & F.isnotnull("startdate")
+
+
 def _merge(store: Store, lines: DataFrame) -> None:
-    nameless = F.isnull("facility_name") | F.isnull("unit_number") | F.isnull("startdate")
-    reason = F.when(F.col("bad_number"), "bad_number").when(nameless, "missing_key")
+    reason = F.when(F.col("bad_number"), "bad_number").when(~_names_a_rental(), "missing_key")
     decoded = with_dates(decode_for_judging(lines, RENT_ROLL))
 
     with scratch_scope(store.spark), store.transaction() as change:

@@ -37,6 +37,10 @@ def test_windows_are_over_slices_and_never_over_whole_groups(spark, name):
     assert windows and set(windows) == {"_slice"}
 
 
+def test_a_filter_on_parsed_dates_does_not_parse_them_again(spark):
+    assert plan_of(spark, "audit_end_dates").count("regexp_replace") == 2
+
+
 def test_only_an_input_with_too_few_splits_is_dealt_out(spark):
     few, many = spark.range(100, numPartitions=1), spark.range(100, numPartitions=50)
     assert use_all_cores(few, "id").rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
