@@ -16,6 +16,11 @@ class Folder:
         self._location = self._hadoop_path(path)
         self._fs = self._location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    @property
+    def address(self) -> str:
+        """The absolute path with its scheme, which means the same wherever it is used."""
+        return self._fs.makeQualified(self._location).toString()
+
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
@@ -27,11 +32,14 @@ class Folder:
             stream.close()
 
     def publish_text(self, name: str, text: str) -> bool:
+        return self.publish(name, text.encode())
+
+    def publish(self, name: str, content: bytes) -> bool:
         """Make a file appear whole under a name that is still free. False if the name was taken."""
         draft = self._child(f"_draft-{uuid4().hex}")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         return not self.has(name) and self._fs.rename(draft, self._child(name))

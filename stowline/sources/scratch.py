@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path, which lasts until the enclosing ``scratch_scope`` or else the application ends."""
-    folder = _scope_folder.get() or _application_folder(spark)
+    folder = _scope_folder.get() or application_folder(spark)
     return f"{folder.path}/{label}-{uuid4().hex}"
 
 
@@ -45,7 +45,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
     After a failure the data stays until the application ends, since the error may refer to it.
     """
-    folder = PrivateFolder(spark, _application_folder(spark).path)
+    folder = PrivateFolder(spark, application_folder(spark).path)
     token = _scope_folder.set(folder)
     try:
         yield
@@ -69,7 +69,8 @@ def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[Dat
     return written, seen.get
 
 
-def _application_folder(spark: SparkSession) -> PrivateFolder:
+def application_folder(spark: SparkSession) -> PrivateFolder:
+    """This application's own part of the shared folder, which goes when the application ends."""
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     if owner not in _application_folders:
