@@ -11,9 +11,11 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stowline.llm import exact_dedup, mixing, packing, sharding, warc
+from stowline.llm import exact_dedup, language, mixing, packing, sharding, substrings, warc
 from stowline.llm.archive import Archive
 from stowline.llm.frames import settle, utf8
+from stowline.llm.jaccard import JaccardJoin
+from stowline.llm.neighbours import Forest
 from stowline.operators.joins import lookup
 from stowline.sources.scratch import scratch_path
 
@@ -26,6 +28,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language and its spans, from a model that never saw the ``held_out`` quarter."""
+    documents = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    tagger = language.fit_tagger(documents.where(~held_out))
+    return language.identify(documents.select("doc_id", held_out.alias("held_out"), "text"), tagger).drop("text")
+
+
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """One epoch of the documents in random order, each source weighted by the square root of its size."""
     return mixing.mix_sources(read_table(spark, folder, "documents"))
@@ -37,6 +47,12 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     return marked.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest of all vectors, for each vector whose id is divisible by 100."""
+    vectors = read_table(spark, folder, "embeddings")
+    return Forest.build(vectors).search(vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, rebuild WARC files from the archive, and describe each record found in those files."""
     archive, files = Archive.scratch(spark), scratch_path(spark, "warc")
@@ -72,3 +88,20 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("key").alias("law"),
     )
     return sharding.assign_shards(described, SHARDS).withColumn("grown_shard", sharding.shard_of("doc_id", SHARDS + 1))
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once all repeated strings of 400 bytes are gone."""
+    cleaned = substrings.remove_repeats(read_table(spark, folder, "documents"), min_length=400)
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, linked at a similarity of 0.9 between their three-word shingles."""
+    return JaccardJoin(read_table(spark, folder, "documents"), width=3, threshold=0.9).components()
