@@ -195,7 +195,7 @@ def _connect_tiles(batches: Batches, tokens: Broadcast, sieve: PrefixFilter) ->
     """Each row with its ``root`` in its tile, whether it is ``joined`` now, and its text if it is needed ``again``."""
     for batch in whole_groups(batches, "tile", "text", TEXT_BYTES_PER_STEP):
         sets = tokens.value.sets(batch["text"])
-        sides, joined = batch["side"].to_numpy(), batch["joined"].to_numpy(zero_copy_only=False)
+        sides, joined, again = (batch[name].to_numpy(zero_copy_only=False) for name in ("side", "joined", "again"))
         roots = np.concatenate(
             [tile.start + sieve.connect(sets[tile], sides[tile], joined[tile]) for tile in _tiles_in(batch)]
         )
@@ -204,7 +204,7 @@ def _connect_tiles(batches: Batches, tokens: Broadcast, sieve: PrefixFilter) ->
                 **{name: batch[name] for name in ("hood", "node", "key", "places", "again")},
                 "root": batch["key"].take(roots),
                 "joined": np.isin(roots, roots[joined]),
-                "text": pc.if_else(batch["again"], batch["text"], None),
+                "text": batch["text"].take(pa.array(np.arange(batch.num_rows), mask=~again)),
             }
         )
 

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from stowline.llm.batches import Batches, by_size, map_batches, offsets_of, ranges, scrambled
+from stowline.llm.batches import Batches, binary_array, by_size, flat_bytes, map_batches, offsets_of, ranges, scrambled
 
 TEXT_BYTES_PER_STEP = 4 << 20
 
@@ -37,8 +37,9 @@ class Shingles:
     @classmethod
     def of(cls, texts: pa.Array, width: int) -> Shingles:
         """Words lie between ASCII white space, with A to Z in lower case. A shorter text is one shingle, or none."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(texts.cast(pa.large_binary()).view(pa.large_string())))
-        pieces = split.flatten().view(pa.large_binary())
+        # Arrow's text functions misread an array whose first value does not begin its buffer, as in a slice.
+        split = pc.ascii_split_whitespace(pc.ascii_lower(binary_array(*flat_bytes(texts)).view(pa.string())))
+        pieces = split.flatten().view(pa.binary())
         encoded = pieces.dictionary_encode()
         distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, encoded.dictionary.to_numpy(False)), np.uint64)
         filled = pc.binary_length(pieces).to_numpy() > 0

@@ -14,7 +14,7 @@ from tests.support import assert_same_rows, data_folder
 
 DOCUMENTS = "doc_id bigint, text string"
 
-ODD_TEXTS = [None, "", " \t\n", "x", "12 345 !", "É é İ ß ẞ", "漢字 😀   ok", "nul\x00inside", "a" * 30_000]
+ODD_TEXTS = [None, "", " \t\n", "x", "12 345 !", "É é İ ß ẞ", "漢字 😀 \xa0 ok", "nul\x00inside", "a" * 30_000]
 
 # Names that the operators use for their own columns, in either case.
 CLASHING = ["row", "key", "digest", "COUNT", "first", "order", "text_hash", "node", "tile", "Shard", "score", "a.b"]

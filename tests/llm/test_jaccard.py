@@ -10,6 +10,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from stowline import session
 from stowline.llm import queries
 from stowline.llm.jaccard import JaccardJoin
 from stowline.llm.prefix_filter import PrefixFilter
@@ -90,6 +91,14 @@ def test_odd_rows_short_texts_and_the_exact_threshold(spark):
     assert sorted(row["doc_id"] for row in kept.collect()) == sorted({row[2] for row in components})
 
 
+def test_texts_far_into_a_large_batch_are_read_as_themselves(spark):
+    # Blank padding makes each task cut its batch into many slices.
+    texts = [prose(number // 2, 40) + " " * 100_000 + f" {number}" for number in range(300)]
+    with session.settings(spark, {"spark.sql.shuffle.partitions": "1"}):
+        found = JaccardJoin(frame(spark, list(enumerate(texts)))).components().collect()
+    assert_same_rows(found, [(number, 37, number - number % 2) for number in range(300)])
+
+
 def test_the_query_matches_brute_force(spark):
     rows = [(row["doc_id"], row["text"]) for row in table_rows("documents", "sf0.001")]
     components, _ = brute_force(rows, 3, Fraction(9, 10))
