@@ -1,9 +1,10 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, which misses no similar pair.
 
-Documents with the same set are reduced to one. Each set then goes to the *neighbourhoods* of its rarest tokens: a
-token's neighbourhood is named after the first set that holds it, so the many tokens that near copies share come down
-to one or two. Inside a neighbourhood, ``prefix_filter`` intersects the filters of several token orders and verifies
-what is left. Candidate pairs are never shuffled, and only documents with a neighbour have their text sent anywhere.
+Documents with the same set are reduced to one. A set that shares too few of its rarest tokens with anyone is done
+with. Each other set goes to the *neighbourhoods* of those tokens: a token's neighbourhood is named after the first set
+that holds it, so the many tokens that near copies share come down to one or two. Inside a neighbourhood,
+``prefix_filter`` intersects the filters of several token orders and verifies what is left. Candidate pairs are never
+shuffled, and only documents with a neighbour have their text sent to one.
 
 A neighbourhood too large for one task is dealt into blocks, and a task takes one *tile* of two blocks. When only
 the groups are wanted, each block first meets the most typical member alone. All who reach that pivot are connected,
@@ -64,10 +65,10 @@ class JaccardJoin:
             "tokens": documents.sparkSession.sparkContext.broadcast(TokenOrders.count(spread, width)),
             "sieve": PrefixFilter(Fraction(threshold).limit_denominator(10**6), orders),
         }
-        schema = f"key {_KEY}, n_bytes int, n_shingles bigint, digest binary, meeting_keys array<bigint>"
+        schema = f"key {_KEY}, n_bytes int, n_shingles bigint, digest binary, needed bigint, tokens array<bigint>"
         profiles = map_batches(spread, _profile, schema, **self._tools)
         self._profiles = settle(profiles.withColumn("node", F.monotonically_increasing_id()))
-        first = F.min(F.struct("key", "node", "n_shingles", "n_bytes")).alias("first")
+        first = F.min(F.struct("key", "node", "n_shingles", "n_bytes", "needed")).alias("first")
         worded = self._profiles.where("digest IS NOT NULL")
         self._sets = settle(worded.groupBy("digest").agg(first).select("digest", "first.*"))
         self._members = settle(self._neighbourhoods())
@@ -96,9 +97,13 @@ class JaccardJoin:
     def _neighbourhoods(self) -> DataFrame:
         """One row for each set in each ``hood``, with how ``typical`` it is there and the ``places`` it takes."""
         firsts = self._profiles.join(self._sets.select("node"), "node", "left_semi")
-        postings = firsts.select("node", F.explode("meeting_keys").alias("token"))
-        holders = postings.groupBy("token").agg(F.min("node").alias("hood"), F.count("*").alias("holders"))
-        meetings = lookup(postings, holders.where("holders > 1"), ["token"], "inner").groupBy("hood", "node").count()
+        postings = firsts.select("node", F.explode("tokens").alias("token"))
+        repeated = postings.groupBy("token").count().where("count > 1").select("token")
+        shared = settle(lookup(postings, repeated, ["token"], "semi"))
+        hopeful = shared.groupBy("node").count().join(self._sets, "node").where("count >= needed").select("node")
+        live = settle(shared.join(hopeful, "node", "left_semi"))
+        holders = live.groupBy("token").agg(F.min("node").alias("hood"), F.count("*").alias("holders"))
+        meetings = lookup(live, holders.where("holders > 1"), ["token"], "inner").groupBy("hood", "node").count()
         return meetings.join(self._sets, "node").select(
             "hood",
             "node",
@@ -181,7 +186,8 @@ def _profile(batches: Batches, tokens: Broadcast, sieve: PrefixFilter) -> Batche
                 "n_bytes": pc.binary_length(batch["text"]).cast(pa.int32()),
                 "n_shingles": [len(each) for each in sets],
                 "digest": pa.array([xxhash.xxh3_128_digest(each) if len(each) else None for each in sets], pa.binary()),
-                "meeting_keys": list_array(np.concatenate(keys).view(np.int64), [len(each) for each in keys]),
+                "needed": [sieve.keys_needed(len(each)) for each in sets],
+                "tokens": list_array(np.concatenate(keys).view(np.int64), [len(each) for each in keys]),
             }
         )
 

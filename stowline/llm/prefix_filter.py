@@ -26,15 +26,24 @@ class PrefixFilter:
     orders: int
 
     def meeting_keys(self, tokens: np.ndarray) -> np.ndarray:
-        """Keys of which any two similar sets share one: prefix tokens, tied to the size class of the larger set."""
+        """Prefix tokens tied to the size class of the larger set. Similar sets share ``keys_needed`` of them.
+
+        Each token added to both prefixes is one more that they must share (Wang, Li and Feng, 2012). A long text
+        shares a few with someone by chance, but not the fifth or so that this asks for.
+        """
         size, (over, under) = len(tokens), self.threshold.as_integer_ratio()
-        own_class = size.bit_length()
-        keys = [tokens[: self._prefix_length(size)] + np.uint64(own_class)]
+        own_class, extra = size.bit_length(), self._extension(size)
+        keys = [tokens[: self._prefix_length(size) + extra] + np.uint64(own_class)]
         # Against a larger set the overlap must be larger too, so a shorter prefix will do.
-        shorter = tokens[: size + 1 + (-2 * over * size) // (over + under)]
+        shorter = tokens[: size + 1 + (-2 * over * size) // (over + under) + extra]
         keys += [shorter + np.uint64(larger + 1) for larger in range(own_class, (size * under // over).bit_length())]
         return np.concatenate(keys)
 
+    def keys_needed(self, size: int) -> int:
+        """How many ``meeting_keys`` a set of this size shares even with the smallest set that can be similar to it."""
+        smallest = size + 1 - self._prefix_length(size)
+        return 1 + self._extension(smallest)
+
     def candidates(self, sets: list[np.ndarray], sides: np.ndarray) -> np.ndarray:
         """The upper triangle of pairs, from different sides, that pass the size filter and every order's filter."""
         sizes = np.array([len(tokens) for tokens in sets])
@@ -71,6 +80,9 @@ class PrefixFilter:
     def _prefix_length(self, size: int) -> int:
         return size + 1 + (-size * self.threshold.numerator) // self.threshold.denominator
 
+    def _extension(self, size: int) -> int:
+        return self._prefix_length(size) // 4
+
     def _verify(self, sets: list[np.ndarray], row: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         own, theirs = sets[row], [sets[other] for other in others.tolist()]
         sizes, tokens = np.array([len(each) for each in theirs]), np.concatenate(theirs)

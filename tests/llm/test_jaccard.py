@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
 import random
 from fractions import Fraction
-from itertools import combinations
+from itertools import combinations, combinations_with_replacement
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -55,7 +57,17 @@ def test_no_filter_loses_a_similar_pair(members, threshold):
     pairs = combinations(enumerate(members), 2)
     similar = {(a, b) for (a, x), (b, y) in pairs if Fraction(len(x & y), len(x | y)) >= threshold}
     assert {(a, b) for a, others, _ in sieve.links(sets, np.arange(len(sets))) for b in others} == similar
-    assert all(set(sieve.meeting_keys(sets[a])) & set(sieve.meeting_keys(sets[b])) for a, b in similar)
+
+
+@pytest.mark.parametrize("threshold", [Fraction(1, 20), Fraction(1, 2), Fraction(4, 5), Fraction(9, 10), Fraction(1)])
+def test_similar_sets_share_enough_keys_even_when_their_common_tokens_come_last(threshold):
+    sieve = PrefixFilter(threshold, 3)
+    for sizes in combinations_with_replacement(range(1, 100), 2):
+        overlap = math.ceil(sum(sizes) * threshold / (1 + threshold))
+        if overlap <= min(sizes):
+            own = ([*range(first, first + size - overlap)] for first, size in zip((0, 100), sizes))
+            a, b = (sieve.meeting_keys(np.array([*each, *range(200, 200 + overlap)], np.uint64) * 64) for each in own)
+            assert len(np.intersect1d(a, b)) >= max(map(sieve.keys_needed, sizes)) >= 1
 
 
 def test_each_further_order_removes_candidates():
