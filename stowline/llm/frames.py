@@ -45,9 +45,14 @@ def utf8(name: str = "text") -> Column:
     return text_or_empty(name).cast("binary")
 
 
+def nullable(value: Column) -> Column:
+    """The same value, declared as Parquet returns it. A struct key that is not gets cast, and shuffled once more."""
+    return F.nullif(value, F.lit(None))
+
+
 def document_key() -> list[Column]:
     """The ``DOCUMENT_KEY`` of a document."""
-    return [F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash")]
+    return [F.col("doc_id").cast("bigint").alias("doc_id"), nullable(F.xxhash64(text_or_empty())).alias("text_hash")]
 
 
 def whole_row() -> Column:

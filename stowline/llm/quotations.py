@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stowline.llm.frames import settle, text_or_empty, thrifty_writes
+from stowline.llm.frames import nullable, settle, text_or_empty, thrifty_writes
 from stowline.operators.graph import follow_to_roots
 from stowline.operators.ordering import OrderedGroups, highest_before, total
 
@@ -115,7 +115,7 @@ def conversations(threaded: DataFrame, messages_per_row: int = MESSAGES_PER_ROW)
 def _identity() -> Column:
     """A message's key, which sorts by board and then by time."""
     content = F.xxhash64("posted", F.isnull("posted"), "role", F.isnull("role"), text_or_empty())
-    return F.struct("board", "posted", content.alias("id")).alias("message")
+    return F.struct("board", "posted", nullable(content).alias("id")).alias("message")
 
 
 def _unattributed() -> Column:
