@@ -35,6 +35,18 @@ class EmptyStaging(StowlineError):
     """A staging table has no rows, so a refresh would wipe the target."""
 
 
+class BrokenCsv(StowlineError):
+    """A file cannot be read without losing or confusing lines."""
+
+
+class ProgressMismatch(StowlineError):
+    """A stream's saved progress is not the one that filled its store, so going on would lose or double lines."""
+
+
+class NotConverged(StowlineError):
+    """A model was still changing when its steps ran out."""
+
+
 class IngestFailed(StowlineError):
     """A CSV ingest stopped; ``step`` is ``read``, ``type``, ``write`` or ``verify``."""
 

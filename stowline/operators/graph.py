@@ -1,7 +1,7 @@
 """Chains and clusters of linked rows, in a number of passes that grows with the logarithm of their length.
 
 Every pass is written to the shared scratch folder, so plans stay short and a lost executor costs one
-pass at most. No pass gathers a node's neighbours in one place.
+pass at most, and is freed when the next is done. No pass gathers a node's neighbours in one place.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import lookup, stack
-from stowline.sources.scratch import materialize, materialize_measuring
+from stowline.sources.scratch import Passes
 
 # Each pass doubles the distance covered, so only a cycle can outlast the bits of a step count.
 _MAX_DOUBLINGS = 62
@@ -24,8 +24,9 @@ def follow_to_roots(links: DataFrame) -> DataFrame:
     has_parent = links.select(F.col("node").alias("root"), F.lit(True).alias("open"))
     pointers = lookup(links.select("node", F.col("parent").alias("root")), has_parent, ["root"])
     pointers = pointers.withColumn("steps", F.lit(1).cast("bigint"))
+    passes = Passes()
     for _ in range(_MAX_DOUBLINGS):
-        pointers, measured = materialize_measuring(pointers, open=F.count("open"))
+        pointers, measured = passes.write(pointers, open=F.count("open"))
         if not measured["open"]:
             return pointers.drop("open")
         targets = pointers.select(F.col("node").alias("root"), F.struct("root", "open", "steps").alias("onward"))
@@ -43,9 +44,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     small-star steps from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014).
     """
     downward = edges.where("a <> b").select(F.greatest("a", "b").alias("high"), F.least("a", "b").alias("low"))
-    links = materialize(downward.distinct())
+    passes = Passes()
+    links, _ = passes.write(downward.distinct())
     while not _form_stars(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links, _ = passes.write(_small_star(_large_star(links)).distinct())
     return links.select(F.col("high").alias("node"), F.col("low").alias("component"))
 
 

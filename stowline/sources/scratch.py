@@ -46,11 +46,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     After a failure the data stays until the application ends, since the error may refer to it.
     """
     folder = PrivateFolder(spark, application_folder(spark).path)
-    token = _scope_folder.set(folder)
-    try:
+    with _writing_to(folder):
         yield
-    finally:
-        _scope_folder.reset(token)
     folder.remove()
 
 
@@ -69,6 +66,24 @@ def materialize_measuring(rows: DataFrame, /, **aggregates: Column) -> tuple[Dat
     return written, seen.get
 
 
+class Passes:
+    """The results of an iteration, each of which is freed once the next one is written."""
+
+    def __init__(self):
+        self._latest: PrivateFolder | None = None
+
+    def write(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+        """Like ``materialize_measuring``. The frame that the call before returned can no longer be read."""
+        spark = rows.sparkSession
+        folder = PrivateFolder(spark, (_scope_folder.get() or application_folder(spark)).path)
+        with _writing_to(folder):
+            written = materialize_measuring(rows, **aggregates) if aggregates else (materialize(rows), {})
+        if self._latest:
+            self._latest.remove()
+        self._latest = folder
+        return written
+
+
 def application_folder(spark: SparkSession) -> PrivateFolder:
     """This application's own part of the shared folder, which goes when the application ends."""
     parent = shared_folder(spark)
@@ -78,3 +93,12 @@ def application_folder(spark: SparkSession) -> PrivateFolder:
         folder.remove_at_exit()
         _application_folders[owner] = folder
     return _application_folders[owner]
+
+
+@contextmanager
+def _writing_to(folder: PrivateFolder) -> Iterator[None]:
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
