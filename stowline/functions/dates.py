@@ -5,12 +5,13 @@ All values are ``timestamp_ntz`` or ``date``, so the session's time zone changes
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stowline.functions.text import PADDING, matches, matches_padded
+from stowline.functions.text import PADDING, matches, matches_padded, strip
 
 MONTH_NAMES = (
     "january",
@@ -40,6 +41,14 @@ _TIME = "(?:[ T][0-9]{1,2}:[0-9]{2}(?::[0-9]{2})?)?"
 # Cuts any accepted form into its three parts as written, and the time of day.
 _PARTS = r"\A\W*+([0-9]{1,4}+|[A-Za-z]++)\W*+([0-9]{1,2}+|[A-Za-z]++)\W*+([0-9]*+)((?:[ T][0-9:]++)?+)\W*+"
 
+# Each form that a caller can add: what marks it, and how to write it as a form that is always accepted.
+ADDED_FORMS = {
+    "zone": (r"(:[0-9]{2}(?:\.[0-9]++)?+) ?(?:Z|[+-](?:[01][0-9]|2[0-3]):?[0-5][0-9])\z", "$1"),
+    "fraction": (r"(?<=:[0-9]{2}:[0-9]{2})\.([0-9]++)", ""),
+    "twelve_hour": (r"([ T](0?[1-9]|1[0-2])(?::[0-9]{2}){1,2}) ?([AaPp])[Mm]\z", "$1"),
+    "dotted": (rf"\A({_NUMBER})\.({_NUMBER})\.", "$1/$2/"),
+}
+
 
 def parse_date(text: Column, day_first: Column | bool = False, century_pivot: int = CENTURY_PIVOT) -> Column:
     """Read a date whose format may change from row to row; null if it is unreadable or impossible.
@@ -74,6 +83,40 @@ def parse_date(text: Column, day_first: Column | bool = False, century_pivot: in
     return iso.try_cast("timestamp_ntz")
 
 
+@dataclass(frozen=True)
+class DateRules:
+    """How a migration reads dates: the settings of ``parse_date``, and forms to accept beside its own.
+
+    ``added_forms`` are names from ``ADDED_FORMS``. ``patterns`` are Spark datetime patterns, such as
+    ``"d-MMM-yyyy"``, tried in order on whatever is still unread.
+    """
+
+    day_first: bool = False
+    century_pivot: int = CENTURY_PIVOT
+    added_forms: tuple[str, ...] = ()
+    patterns: tuple[str, ...] = ()
+
+    def __post_init__(self):
+        if not set(self.added_forms) <= set(ADDED_FORMS) or not 0 <= self.century_pivot <= 99:
+            raise ValueError(f"added forms must be among {list(ADDED_FORMS)}, and the pivot from 0 to 99")
+
+    def parse(self, text: Column) -> Column:
+        """The moment that a text stands for; null if it is unreadable or impossible."""
+        plain = strip(text) if self.added_forms else text
+        corrections = []
+        for name, (pattern, plain_form) in ADDED_FORMS.items():
+            if name in self.added_forms:
+                corrections += _taken_out(name, plain, pattern)
+                plain = F.regexp_replace(plain, pattern, plain_form)
+        moment = parse_date(plain, self.day_first, self.century_pivot)
+        for unit, amount in corrections:
+            moment = F.timestamp_add(unit, amount, moment)
+        return F.coalesce(moment, *(_parse_pattern(text, pattern) for pattern in self.patterns))
+
+
+USUAL_DATES = DateRules()
+
+
 def midnight(day: date) -> Column:
     """The first instant of a day, as a literal without time zone."""
     return F.lit(day.isoformat()).cast("timestamp_ntz")
@@ -110,3 +153,19 @@ def invoices_due(start: Column, end: Column, before: date) -> Column:
     limit = F.least(end, midnight(before))
     months = month_index(limit) - month_index(start)
     return F.greatest(F.lit(1), F.when(due_date(start, months) < limit, months).otherwise(months - 1))
+
+
+def _taken_out(form: str, text: Column, pattern: str) -> list[tuple[str, Column]]:
+    """The time, as unit and amount, that is lost when an added form is written plainly. A zone is dropped for good."""
+    if form == "fraction":
+        return [("MICROSECOND", F.rpad(F.regexp_extract(text, pattern, 1), 6, "0").cast("int"))]
+    if form == "twelve_hour":
+        hour, half = (F.upper(F.regexp_extract(text, pattern, group)) for group in (2, 3))
+        return [("HOUR", 12 * ((half == "P").cast("int") - (hour == "12").cast("int")))]
+    return []
+
+
+def _parse_pattern(text: Column, pattern: str) -> Column:
+    # Of Spark's pattern readers, only those for JSON and CSV both forgive bad text and ignore the session's zone.
+    wrapped = F.to_json(F.struct(strip(text).alias("moment")))
+    return F.from_json(wrapped, "moment timestamp_ntz", {"timestampNTZFormat": pattern})["moment"]

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -37,33 +38,45 @@ def touched_by(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(table, batch.select(*keys).distinct(), keys, "semi", nulls_match=True)
 
 
-def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[list[int]]:
-    """For each set of key columns, the hashes of the keys that hold more rows than one shuffle partition should.
+def hot_keys(rows: DataFrame, *key_sets: Sequence[str]) -> list[dict[int, int]]:
+    """For each set of key columns, the keys that hold more rows than one shuffle partition should.
 
-    One pass with fixed-size sketches finds them for all sets; there are at most ``MAX_HOT_KEYS`` in each.
+    Each is given as its hash, with the number of salts that its share of the rows calls for. One pass with
+    fixed-size sketches finds them for all sets; there are at most ``MAX_HOT_KEYS`` in each.
     """
     partitions = shuffle_partitions(rows)
     most = F.lit(min(partitions, MAX_HOT_KEYS))
     leaders = (F.call_function("approx_top_k", F.xxhash64(*keys), most) for keys in key_sets)
     row_count, *found = rows.agg(F.count("*"), *leaders).first()
-    return [[key for key, count in counts if count > max(row_count / partitions, partitions)] for counts in found]
+    fair_share = max(row_count / partitions, partitions)
+    return [
+        {key: math.ceil(SALTS_PER_PARTITION * count / fair_share) for key, count in counts if count > fair_share}
+        for counts in found
+    ]
 
 
 def salted_lookup(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int], row_id: str, nulls_match: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    hot: Mapping[int, int],
+    row_id: str,
+    nulls_match: bool = False,
 ) -> DataFrame:
-    """A left ``lookup`` that deals the rows of the ``hot_keys`` over all partitions and copies their matches there.
+    """A left ``lookup`` that deals the rows of each of the ``hot_keys`` over its salts and copies its matches there.
 
     Spark splits a partition by the bytes that enter a join. This is for joins that multiply rows, where a
-    partition that looks harmless on the way in can hold most of the work.
+    partition that looks harmless on the way in can hold most of the work. Other rows are joined as usual.
     """
     if not hot:
         return lookup(rows, table, keys, nulls_match=nulls_match)
-    salts = F.when(F.xxhash64(*keys).isin(*hot), SALTS_PER_PARTITION * shuffle_partitions(rows)).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    # Spark would judge the copies by the size of the originals, so it must not broadcast them.
-    return lookup(dealt, copied.hint("merge"), [*keys, "_salt"], nulls_match=nulls_match).drop("_salt")
+    key = F.xxhash64(*keys)
+    is_hot, salts = key.isin(*hot), F.create_map(*(F.lit(number) for pair in hot.items() for number in pair))[key]
+    dealt = rows.where(is_hot).withColumn("_salt", F.pmod(F.hash(row_id), salts))
+    copied = table.where(is_hot).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    # A broadcast join would leave the hot rows where they are.
+    salted = lookup(dealt, copied.hint("merge"), [*keys, "_salt"], nulls_match=nulls_match).drop("_salt")
+    return salted.unionByName(lookup(rows.where(~is_hot), table.where(~is_hot), keys, nulls_match=nulls_match))
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

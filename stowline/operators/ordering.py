@@ -9,14 +9,17 @@ once; every later read and every retried task then sees the same ones.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from itertools import accumulate
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from stowline.operators.joins import lookup
+from stowline.operators.partitioning import shuffle_partitions
 from stowline.sources.scratch import materialize, materialize_measuring
 
 # monotonically_increasing_id keeps the partition in its upper bits and a counter from 0 in the lower 33.
@@ -26,24 +29,38 @@ _SLICE = "_slice"
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[str], name: str, within: Sequence[str] = (), after: int = 0
+    rows: DataFrame,
+    order: Sequence[str],
+    name: str,
+    within: Sequence[str] = (),
+    after: int = 0,
+    bounds: Sequence[float] | None = None,
 ) -> DataFrame:
     """Add a first column that numbers the rows ``after + 1``, ``after + 2``, ... without gaps.
 
     ``order`` must tell any two different rows apart; the numbers are then the same however the input
     is split. With ``within``, the numbering starts again in each group.
+
+    Spark computes the rows one more time to sample its range bounds. Where that is costly and there are no
+    groups, pass the ``slice_bounds`` of the first column of ``order``, taken from any cheaper frame.
     """
     if within:
         counted = OrderedGroups.of(rows, within, order).with_running(**{name: total(F.lit(1))}).rows()
         return materialize(counted.select((F.col(name) + after).alias(name), *rows.columns))
 
-    sliced, last_slice = _sort_into_slices(rows, order, F.max(_slice()))
+    sliced, last_slice = _sort_into_slices(rows, order, F.max(_slice()), bounds)
     sizes = dict(sliced.groupBy(_slice()).count().collect()) if last_slice else {}
     first_numbers = accumulate((sizes.get(index, 0) for index in range(last_slice or 0)), initial=after + 1)
     first_number = F.get(F.expr(f"array({_long_literals(first_numbers)})"), _slice())
     return sliced.select((first_number + _place_in_slice()).alias(name), *rows.columns)
 
 
+def slice_bounds(rows: DataFrame, column: str) -> list[float]:
+    """Values that cut a numeric column without nulls into about equal parts, one for each shuffle partition."""
+    parts = shuffle_partitions(rows)
+    return sorted(set(rows.approxQuantile(column, [part / parts for part in range(1, parts)], 0.1 / parts)))
+
+
 @dataclass(frozen=True)
 class Running:
     """A value accumulated along each group: how to aggregate it, and how to join two partial results."""
@@ -147,10 +164,16 @@ def _nearest(value: Column, nearness: Column, backwards: bool) -> Running:
     return Running(placed, F.max, lambda own, carried: F.coalesce(own, carried)["value"], False, backwards)
 
 
-def _sort_into_slices(rows: DataFrame, order: Sequence[str | Column], summary: Column) -> tuple[DataFrame, object]:
+def _sort_into_slices(
+    rows: DataFrame, order: Sequence[str | Column], summary: Column, bounds: Sequence[float] | None = None
+) -> tuple[DataFrame, object]:
     """Write the rows out sorted, each with its position, and take an aggregate of them on the way."""
-    ranged = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    placed = ranged.withColumn(_POSITION, F.monotonically_increasing_id())
+    if bounds is None:
+        ranged = rows.repartitionByRange(*order)
+    else:
+        cutter = Bucketizer(splits=[-math.inf, *(bounds or [0.0]), math.inf], inputCol=order[0], outputCol=_SLICE)
+        ranged = cutter.transform(rows).repartitionById(len(bounds) + 1, F.col(_SLICE).cast("int")).drop(_SLICE)
+    placed = ranged.sortWithinPartitions(*order).withColumn(_POSITION, F.monotonically_increasing_id())
     sliced, measured = materialize_measuring(placed, summary=summary)
     return sliced, measured["summary"]
 

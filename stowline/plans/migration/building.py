@@ -25,9 +25,9 @@ from stowline.model import (
     UNIT_IDENTITY,
 )
 from stowline.operators.constraints import conform
-from stowline.operators.dedup import first_appearances
+from stowline.operators.dedup import first_appearances, latest_per_key
 from stowline.operators.joins import hot_keys, lookup, salted_lookup
-from stowline.operators.ordering import number_rows
+from stowline.operators.ordering import number_rows, slice_bounds
 from stowline.session import concurrently
 
 
@@ -77,7 +77,8 @@ def priced_units(
     if merge_repeats:
         listed = first_appearances(listed, description, "line_no")
     rents = first_appearances(rentals, [*unit_key, "monthly_rent"], "line_no")
-    return lookup(listed, rents.withColumnRenamed("line_no", "rent_line"), unit_key)
+    (hot_units,) = hot_keys(units, unit_key)
+    return salted_lookup(listed, rents.withColumnRenamed("line_no", "rent_line"), unit_key, hot_units, "line_no")
 
 
 def build_units(
@@ -109,6 +110,17 @@ def with_facility_names(units: DataFrame, facilities: DataFrame) -> DataFrame:
     return lookup(units, facilities.withColumnRenamed("name", "facility_name"), [FACILITY.key])
 
 
+def identified_units(units: DataFrame, facilities: DataFrame) -> DataFrame:
+    """Stored units with the ``facility_name`` and ``unit_number`` by which the exports know them."""
+    return with_facility_names(units, facilities).withColumn("unit_number", F.col("number").try_cast("int"))
+
+
+def first_units(identified: DataFrame) -> DataFrame:
+    """For each facility name and number, the lowest ``unitid`` and that unit's ``monthlyrent``."""
+    ranked = identified.select(*UNIT_IDENTITY, UNIT.key, "monthlyrent", F.bitwise_not(UNIT.key).alias("seniority"))
+    return latest_per_key(ranked, UNIT_IDENTITY, ["seniority"]).drop("seniority")
+
+
 def distinct_tenants(rentals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The tenants to be: each distinct cleaned name, email and phone, with the line on which it first appears."""
     return first_appearances(rentals, [*scope, *TENANT_IDENTITY], "line_no")
@@ -127,7 +139,11 @@ def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, sc
     """
     person_key, unit_key = [*scope, *PERSON_IDENTITY], [*scope, *UNIT_IDENTITY]
     dated = rentals.where("rent_start_date IS NOT NULL")
-    hot_people, hot_units = hot_keys(dated, person_key, unit_key)
+    (hot_people, hot_units), bounds = concurrently(
+        rentals.sparkSession,
+        lambda: hot_keys(dated, person_key, unit_key),
+        lambda: None if scope else slice_bounds(dated, "line_no"),
+    )
     tenant_keys, unit_keys = tenants.select(*person_key, TENANT.key), units.select(*unit_key, UNIT.key, "monthlyrent")
     with_tenant = salted_lookup(dated, tenant_keys, person_key, hot_people, "line_no", nulls_match=True)
     matched = salted_lookup(with_tenant, unit_keys, unit_key, hot_units, "line_no").select(
@@ -140,7 +156,7 @@ def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, sc
         as_money(F.col("current_rent_owed")).alias("currentamountowed"),
         "monthlyrent",
     )
-    return number_rows(matched, ["line_no", TENANT.key, UNIT.key], CONTRACT.key, within=scope)
+    return number_rows(matched, ["line_no", TENANT.key, UNIT.key], CONTRACT.key, within=scope, bounds=bounds)
 
 
 def build_units_and_contracts(units: DataFrame, rentals: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -13,7 +13,7 @@ from stowline.errors import IngestFailed
 from stowline.functions.text import marker_to_null
 from stowline.operators.casting import cast_leniently, column_named
 from stowline.sources.csv_files import read_csv
-from stowline.sources.scratch import materialize, scratch_scope
+from stowline.sources.scratch import scratch_scope
 from stowline.sources.store import Store
 
 
@@ -33,7 +33,7 @@ def ingest_csv(
     table: str,
     types: Mapping[str, str],
     rename: Mapping[str, str] | None = None,
-    **reader_options,
+    separator: str = ",",
 ) -> Ingested:
     """Read a headed CSV, type it leniently, replace ``table`` with it and verify the count.
 
@@ -42,8 +42,8 @@ def ingest_csv(
     """
     with scratch_scope(store.spark):
         with _step(table, "read"):
-            raw = read_csv(store.spark, path, **reader_options).withColumnsRenamed(dict(rename or {}))
-            text = materialize(raw.select(*(marker_to_null(column_named(name)).alias(name) for name in raw.columns)))
+            raw = read_csv(store.spark, path, separator).withColumnsRenamed(dict(rename or {}))
+            text = raw.select(*(marker_to_null(column_named(name)).alias(name) for name in raw.columns))
             lines = text.count()
         with _step(table, "type"):
             typed, unfit = cast_leniently(text, types)

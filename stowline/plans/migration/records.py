@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.functions.contacts import clean_name, clean_phone
-from stowline.functions.dates import parse_date
+from stowline.functions.dates import USUAL_DATES, DateRules
 from stowline.functions.numbers import is_unreadable_number, parse_number
 from stowline.functions.sizes import dimension, split_size
 from stowline.functions.text import empty_to_null, null_to_empty
@@ -88,10 +88,10 @@ def with_contacts(rentals: DataFrame) -> DataFrame:
     )
 
 
-def with_dates(rentals: DataFrame) -> DataFrame:
+def with_dates(rentals: DataFrame, dates: DateRules = USUAL_DATES) -> DataFrame:
     """Add ``startdate`` and ``enddate``, null where the text is missing or unreadable."""
     return rentals.withColumns(
-        {"startdate": parse_date(F.col("rent_start_date")), "enddate": parse_date(F.col("rent_end_date"))}
+        {"startdate": dates.parse(F.col("rent_start_date")), "enddate": dates.parse(F.col("rent_end_date"))}
     )
 
 

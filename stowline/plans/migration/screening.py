@@ -10,6 +10,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.functions.dates import USUAL_DATES, DateRules
 from stowline.functions.numbers import overflows_money
 from stowline.model import FACILITY, RENT_ROLL, TENANT, TENANT_IDENTITY, UNIT, UNIT_EXPORT, UNIT_IDENTITY
 from stowline.operators.constraints import is_too_long
@@ -60,13 +61,15 @@ class Screening:
         )
 
 
-def screen(unit_lines: DataFrame, roll_lines: DataFrame, scope: Sequence[str] = ()) -> Screening:
+def screen(
+    unit_lines: DataFrame, roll_lines: DataFrame, scope: Sequence[str] = (), dates: DateRules = USUAL_DATES
+) -> Screening:
     """Judge a pair of exports, as text or as staged. With ``scope``, each of its groups is a pair of its own.
 
     The result is materialized, so every later step reads cleaned values instead of parsing text again.
     """
     units = screen_units(unit_lines, scope)
-    return Screening(units, screen_rentals(roll_lines, accepted(units), scope))
+    return Screening(units, screen_rentals(roll_lines, accepted(units), scope, dates))
 
 
 def screen_units(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -79,11 +82,17 @@ def screen_units(lines: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return judged(units, reason, [*scope, "line_no", *UNIT_COLUMNS])
 
 
-def screen_rentals(lines: DataFrame, accepted_units: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """Rental records, each with the ``reason`` for which it is rejected, or null."""
+def screen_rentals(
+    lines: DataFrame,
+    accepted_units: DataFrame,
+    scope: Sequence[str] = (),
+    dates: DateRules = USUAL_DATES,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """Rental records with the lines' ``keep`` columns, each with the ``reason`` for which it is rejected, or null."""
     unit_key = [*scope, *UNIT_IDENTITY]
     listed = accepted_units.select(*unit_key).distinct().withColumn("unit_listed", F.lit(True))
-    rentals = with_dates(with_contacts(lookup(decode_for_judging(lines, RENT_ROLL), listed, unit_key)))
+    rentals = with_dates(with_contacts(lookup(decode_for_judging(lines, RENT_ROLL), listed, unit_key)), dates)
     dated = F.isnotnull("rent_start_date")
     reason = _first_reason(
         bad_number=F.col("bad_number"),
@@ -92,7 +101,7 @@ def screen_rentals(lines: DataFrame, accepted_units: DataFrame, scope: Sequence[
         bad_start=dated & F.isnull("startdate"),
         unknown_unit=dated & F.isnull("unit_listed"),
     )
-    return judged(rentals, reason, [*scope, "line_no", *RENTAL_COLUMNS])
+    return judged(rentals, reason, [*scope, *keep, "line_no", *RENTAL_COLUMNS])
 
 
 def separate_lines(audit: Store, unit_lines: DataFrame, roll_lines: DataFrame) -> None:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stowline.functions.dates import parse_date
+from stowline.functions.dates import DateRules, parse_date
 from stowline.functions.text import PADDING, empty_to_null
 from stowline.operators.joins import lookup
 from stowline.operators.partitioning import filter_once_computed
@@ -49,6 +49,11 @@ def swapped_dates(roll_lines: DataFrame) -> DataFrame:
     return filter_once_computed(cells.withColumns(readings), F.col("as_loaded") != F.col("corrected"))
 
 
+def compare_readings(rows: DataFrame, column: str, **rules: DateRules) -> DataFrame:
+    """Add, under each given name, a text column as those rules read it: for choosing the rules of a migration."""
+    return rows.withColumns({name: each.parse(F.col(column)) for name, each in rules.items()})
+
+
 def suspect_end_dates(roll_lines: DataFrame) -> DataFrame:
     """Each line whose end is ``unreadable``, so that the rental would load as still running, or ``before_start``."""
     ended = with_dates(roll_lines.where("rent_end_date <> ''"))

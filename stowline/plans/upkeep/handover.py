@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.model import CONTRACT, RENT_ROLL
 from stowline.plans.migration.views import contract_details
-from stowline.sources.csv_files import LINE_NO, read_csv, write_export
+from stowline.sources.csv_files import read_export, write_export
 from stowline.sources.scratch import materialize
 from stowline.sources.store import verify_count
 
@@ -17,7 +17,7 @@ from stowline.sources.store import verify_count
 def export_rent_roll(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
     """Write one rent-roll line per contract as CSV to a new folder, verify their count, and return the lines.
 
-    The contract's key is written as ``line_no``, so that migrating the files again keeps their order.
+    The contract's key is written as ``line_no``, so that a migration ``numbered_by`` it keeps their order.
     """
     lines = contract_details(tables).select(
         CONTRACT.key,
@@ -33,6 +33,6 @@ def export_rent_roll(tables: Mapping[str, DataFrame], path: str) -> DataFrame:
         F.col("currentamountowed").alias("current_rent_owed"),
     )
     joined_once = materialize(lines)
-    write_export(joined_once.withColumnRenamed(CONTRACT.key, LINE_NO), path, RENT_ROLL)
-    verify_count(path, joined_once.count(), read_csv(lines.sparkSession, path).count())
+    write_export(joined_once.withColumnRenamed(CONTRACT.key, "line_no"), path, RENT_ROLL)
+    verify_count(path, joined_once.count(), read_export(lines.sparkSession, path, RENT_ROLL).count())
     return joined_once

@@ -48,6 +48,16 @@ class Folder:
         return self._hadoop_path(self._location, name)
 
 
+def first_bytes(spark: SparkSession, address: str, count: int) -> bytes:
+    """The beginning of the file at a URI, as it is stored."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(address))
+    stream = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).open(location)
+    try:
+        return bytes(stream.readNBytes(count))
+    finally:
+        stream.close()
+
+
 class PrivateFolder(Folder):
     """A folder made here and now under a random name; the only kind that the library ever removes."""
 

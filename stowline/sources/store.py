@@ -17,7 +17,7 @@ import json
 import logging
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
 
@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from stowline.errors import ConcurrentChange, SchemaMismatch, TableExists, TableMissing, VerificationFailed
+from stowline.operators.joins import stack
 from stowline.session import concurrently
 from stowline.sources.folders import Folder
 from stowline.sources.scratch import scratch_path
@@ -36,14 +37,20 @@ WRITE_MODES = ("overwrite", "append", "ignore", "errorifexists")
 
 # Every append adds a folder, and a stream appends without end.
 MAX_FOLDERS = 64
+# A filter on a clustered table skips whole row groups, so they are kept small.
+CLUSTERED_ROW_GROUP_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's schema, and its folders, relative to the store, with the rows written to each."""
+    """A table's schema, and its folders, relative to the store, with the rows written to each.
+
+    Within each folder, rows that are equal in the column ``clustered_by`` lie together.
+    """
 
     schema: dict
     folders: dict[str, int]
+    clustered_by: str | None = None
 
     @property
     def rows(self) -> int:
@@ -148,6 +155,7 @@ class Store:
         base = self.manifest()
         change = Transaction(self, base)
         yield change
+        change.finish()
         if (change.tables, change.notes) != (base.tables, base.notes):
             self._publish(Manifest(base.version + 1, change.tables, change.notes))
 
@@ -164,18 +172,25 @@ class Transaction:
         self._store = store
         self.tables = dict(base.tables)
         self.notes = dict(base.notes)
+        self._unverified: list[tuple[str, StoredTable]] = []
 
     def has(self, table: str) -> bool:
         return table in self.tables
 
-    def read(self, table: str) -> DataFrame:
-        """A table with this transaction's writes applied."""
-        return self._store.scan(self.tables[table])
+    def read(self, table: str, since: StoredTable | None = None) -> DataFrame:
+        """A table with this transaction's writes applied, or only what it has gained ``since`` an earlier entry."""
+        stored = self.tables[table]
+        folders = {name: rows for name, rows in stored.folders.items() if not since or name not in since.folders}
+        return self._store.scan(replace(stored, folders=folders))
 
-    def create(self, table: str, schema: str | StructType) -> None:
+    def create(self, table: str, schema: str | StructType, clustered_by: str | None = None) -> None:
         """Create an empty table unless it exists."""
         columns = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self.tables.setdefault(table, StoredTable(columns.jsonValue(), {}))
+        self.tables.setdefault(table, StoredTable(columns.jsonValue(), {}, clustered_by))
+
+    def drop_column(self, table: str, column: str) -> None:
+        """Take a column out of a table without rewriting its files."""
+        self.tables[table] = replace(self.tables[table], schema=self.read(table).drop(column).schema.jsonValue())
 
     def replace(self, table: str, rows: DataFrame) -> int:
         """Make ``rows`` the whole of the table, and return their number."""
@@ -195,30 +210,44 @@ class Transaction:
             raise SchemaMismatch(f"cannot append {dict(rows.dtypes)} to {table}, which holds {types}")
         added = self._write(table, rows)
         if added.rows:
-            grown = StoredTable(stored.schema, stored.folders | added.folders)
-            self.tables[table] = self._with_few_folders(table, grown)
+            self.tables[table] = replace(stored, folders=stored.folders | added.folders)
         return added.rows
 
     def append_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Append to several tables, writing them side by side."""
         concurrently(self._store.spark, *(partial(self.append, name, rows) for name, rows in tables.items()))
 
-    def _with_few_folders(self, table: str, stored: StoredTable) -> StoredTable:
+    def limit_folders(self, table: str) -> None:
         """Beyond ``MAX_FOLDERS``, merge the smaller half into one, so that large folders are seldom copied."""
-        if len(stored.folders) <= MAX_FOLDERS:
-            return stored
-        by_size = sorted(stored.folders.items(), key=lambda folder: folder[1], reverse=True)
-        large, small = dict(by_size[: MAX_FOLDERS // 2]), dict(by_size[MAX_FOLDERS // 2 :])
-        merged = self._write(table, self._store.scan(StoredTable(stored.schema, small)))
-        return StoredTable(stored.schema, large | merged.folders)
+        stored = self.tables[table]
+        if len(stored.folders) > MAX_FOLDERS:
+            by_size = sorted(stored.folders.items(), key=lambda folder: folder[1], reverse=True)
+            large, small = dict(by_size[: MAX_FOLDERS // 2]), dict(by_size[MAX_FOLDERS // 2 :])
+            merged = self._write(table, self._store.scan(replace(stored, folders=small)))
+            self.tables[table] = replace(stored, folders=large | merged.folders)
+
+    def finish(self) -> None:
+        """Tidy the tables, and count all that was written again in one job. The store does this before publishing."""
+        for table in self.tables:
+            self.limit_folders(table)
+        if self._unverified:
+            scans = (self._store.scan(written) for _, written in self._unverified)
+            marked = stack(rows.select(F.lit(number).alias("write")) for number, rows in enumerate(scans))
+            found = dict(marked.groupBy("write").count().collect())
+            for number, (table, written) in enumerate(self._unverified):
+                verify_count(table, written.rows, found.get(number, 0))
+                log.info("wrote and verified %d rows for %s", written.rows, table)
 
     def _write(self, table: str, rows: DataFrame) -> StoredTable:
-        folder = f"tables/{table}/{uuid4().hex}"
-        sent = Observation()
-        rows.observe(sent, F.count("*").alias("rows")).write.parquet(f"{self._store.root}/{folder}")
-        written = StoredTable(rows.schema.jsonValue(), {folder: sent.get["rows"]})
-        verify_count(table, written.rows, self._store.scan(written).count())
-        log.info("wrote and verified %d rows for %s", written.rows, table)
+        folder, sent, options = f"tables/{table}/{uuid4().hex}", Observation(), {}
+        cluster = self.tables[table].clustered_by if self.has(table) else None
+        if cluster:
+            rows = rows.hint("rebalance", cluster).sortWithinPartitions(cluster)
+            options = {"parquet.block.size": CLUSTERED_ROW_GROUP_BYTES, f"parquet.bloom.filter.enabled#{cluster}": True}
+            options[f"parquet.bloom.filter.expected.ndv#{cluster}"] = CLUSTERED_ROW_GROUP_BYTES // 64
+        rows.observe(sent, F.count("*").alias("rows")).write.options(**options).parquet(f"{self._store.root}/{folder}")
+        written = StoredTable(rows.schema.jsonValue(), {folder: sent.get["rows"]}, cluster)
+        self._unverified.append((table, written))
         return written
 
 

@@ -5,13 +5,13 @@ from __future__ import annotations
 import io
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from stowline.model import EXPORTS, TARGET_TABLES
 from stowline.sources.dataset import COPY_NAMES, FEED, FEED_DDL, FILES, FILES_DDL
@@ -74,19 +74,6 @@ def assert_matches_sql(frame: DataFrame, folder: str, statement: str) -> None:
     assert_same_rows(frame.collect(), rows)
 
 
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    """Session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running."""
     frame.collect()
@@ -95,6 +82,22 @@ def final_plan(frame: DataFrame) -> str:
     return text.getvalue().split("== Initial Plan ==")[0]
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the file scans of a frame gave, once it has been collected."""
+
+    def beneath(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return beneath(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return beneath(node.plan())
+        return sum(beneath(node.children().apply(index)) for index in range(node.children().size()))
+
+    return beneath(frame._jdf.queryExecution().executedPlan())
+
+
 def edit_distance(a: str, b: str, limit: int) -> int:
     """The edit distance by trying every edit; some number above ``limit`` if it is greater."""
     shared = len(os.path.commonprefix([a, b]))

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import csv
 import io
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.errors import AnalysisException
 
-from stowline.errors import IngestFailed
+from stowline.errors import BrokenCsv, IngestFailed
 from stowline.model import UNIT_EXPORT
 from stowline.plans.migration.ingest import holds_rows, ingest_csv, ingest_report
-from stowline.sources.csv_files import SPLIT_ABOVE_BYTES, file_records, read_csv, read_export, write_export
-from tests.support import SCHEMAS, assert_same_rows, settings, tuples
+from stowline.session import settings
+from stowline.sources import csv_splits
+from stowline.sources.csv_files import file_records, read_csv, read_export, write_export
+from tests.support import SCHEMAS, assert_same_rows, tuples
 
 PIECES = [*"ab \t,\"\n\\#'\xe9\U0001f4e6\N{LINE SEPARATOR}\N{BYTE ORDER MARK}", '""', "\r\n", "null"]
 
@@ -37,15 +40,20 @@ def split_in_spark(spark, texts: list[str]) -> list[list[list[str]]]:
 
 def fields_in_order(lines) -> list[tuple]:
     rows = tuples(lines, "line_no")
-    assert len({row[0] for row in rows}) == len(rows)
+    assert [row[0] for row in rows] == list(range(1, len(rows) + 1))
     return [row[1:] for row in rows]
 
 
-@pytest.fixture(params=[SPLIT_ABOVE_BYTES, -1], ids=["file by file", "in splits"])
+@pytest.fixture(params=[1, 12], ids=["whole", "in splits"])
 def read(request, spark, many_slices):
-    """Reads a unit export in one of the two ways, with splits so small that many begin inside a quoted field."""
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2048", "spark.sql.files.openCostInBytes": "0"}):
-        yield lambda path: read_export(spark, str(path), UNIT_EXPORT, split_above=request.param)
+    """Reads a unit export whole, or in splits so small that many begin inside a quoted field."""
+
+    def read_unit_export(path: Path, numbered_by: str | None = None):
+        size = sum(file.stat().st_size for file in [path, *path.glob("*.csv")] if file.is_file())
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(size // request.param + 1)}):
+            return read_export(spark, str(path), UNIT_EXPORT, numbered_by)
+
+    return read_unit_export
 
 
 def test_text_in_a_column_splits_as_the_csv_module_splits_it(spark):
@@ -80,7 +88,7 @@ def test_an_export_survives_writing_and_reading(spark, read, tmp_path):
     lines = [(3 * n, *(field or None for field in record)) for n, record in enumerate(odd_records(1, 400, 4))]
     lines += [(-1, None, None, None, None), (-2, "\r", "a\rb", "\x00", "x" * 100_000)]
     write_export(spark.createDataFrame(lines, SCHEMAS[UNIT_EXPORT.name]), str(tmp_path / "out"), UNIT_EXPORT)
-    assert_same_rows(read(tmp_path / "out").collect(), lines)
+    assert_same_rows(read(tmp_path / "out", "line_no").collect(), lines)
 
 
 def test_writing_never_replaces_a_folder(spark, tmp_path):
@@ -114,7 +122,7 @@ def test_lines_are_numbered_in_file_order_across_files_and_splits(read, tmp_path
     assert fields_in_order(read(tmp_path)) == [tuple(field or None for field in record) for record in records]
 
 
-def test_splits_follow_each_files_own_header_and_outlast_stray_quotes(spark, tmp_path, many_slices):
+def test_splits_follow_each_files_own_header_and_outlast_stray_quotes(read, tmp_path):
     texts = [
         '\n"unitType",facilityName\r\n5" pipe,"a\r\n\r\nb"\r\n6" pipe,c\r\n"\n","\n""\n"\r\n"d,\n","e"',
         'facilityName\n"\n,""\n"\nf"\n"g"\n',
@@ -123,19 +131,80 @@ def test_splits_follow_each_files_own_header_and_outlast_stray_quotes(spark, tmp
         (tmp_path / f"{number}.csv").write_bytes(text.encode("utf-8-sig"))
     records = (record for text in texts for record in csv.DictReader(io.StringIO(text.lstrip(), newline="")))
     expected = [tuple(map(record.get, UNIT_EXPORT.headers)) for record in records]
-    assert fields_in_order(read_export(spark, str(tmp_path), UNIT_EXPORT, split_above=0)) == expected
+    assert fields_in_order(read(tmp_path)) == expected
+
+
+@pytest.mark.parametrize(
+    ("contents", "expected"),
+    [
+        pytest.param(
+            [b'facilityName,unitNumber\r\n"A\r\nB",1\r\n"C\nD\r",2\r\n', b"unitNumber,facilityName\r3,E\r"],
+            [("A\r\nB", "1"), ("C\nD\r", "2"), ("E", "3")],
+            id="quoted line ends, then another column order",
+        ),
+        pytest.param(
+            [b'facilityName,unitNumber\rA,1\r\r"B\rC",2\r', b'"x\ny",,X,x,facilityName\r\n,,,,"D\r\n"'],
+            [("A", "1"), ("B\rC", "2"), ("D\r\n", None)],
+            id="lines ending in CR, then an odd header",
+        ),
+        pytest.param(
+            [b'line_no,facilityName,unitNumber\nL1,"A\n",5" pipe\n1,B,2\n', b"", b"line_no,unitNumber\n1,3\n"],
+            [("A\n", '5" pipe'), ("B", "2"), (None, "3")],
+            id="a column called line_no",
+        ),
+    ],
+)
+def test_the_same_bytes_give_the_same_lines_however_they_are_split(read, tmp_path, contents, expected):
+    for number, content in enumerate(contents):
+        (tmp_path / f"part {number}.csv").write_bytes(content)
+    assert [line[:2] for line in fields_in_order(read(tmp_path))] == expected
+
+
+@pytest.mark.parametrize(
+    ("records", "complaint"),
+    [
+        (b'"A,1\nB,2\nC,3\nD,4\n', "ends inside a quoted field"),
+        (b'"A,1\nB,2\n"C, Inc.",3\nD,4\n', "record 2 of .* do not pair up"),
+        (b'A,1\n"B,2\n' + b"C,3\n" * 300 + b'D,4"\n', "record 3 of .* has 1210 bytes"),
+    ],
+    ids=["never closed", "closed by the next quoted field", "closed far away"],
+)
+def test_a_stray_opening_quote_fails_the_read_instead_of_swallowing_lines(
+    read, tmp_path, monkeypatch, records, complaint
+):
+    monkeypatch.setattr(csv_splits, "MAX_RECORD_BYTES", 1000)
+    (tmp_path / "unit.csv").write_bytes(b"facilityName,unitNumber\n" + records)
+    with pytest.raises(BrokenCsv, match=complaint):
+        read(tmp_path)
+
+
+@pytest.mark.parametrize("second", ["1", "", "L2"])
+def test_a_files_own_numbers_must_be_filled_and_unique(spark, tmp_path, second):
+    (tmp_path / "unit.csv").write_text(f"No,unitNumber\n1,7\n{second},8\n")
+    with pytest.raises(BrokenCsv, match="number of its own"):
+        read_export(spark, str(tmp_path), UNIT_EXPORT, numbered_by="No")
+
+
+def test_any_file_is_bound_by_its_own_header_and_never_by_position(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
+    (tmp_path / "b.csv").write_text("b,a,,c,C,c\n4,3,5,6,7,8\n")
+    rows = read_csv(spark, str(tmp_path))
+    assert rows.columns == ["a", "b", "_c2", "c3", "C4", "c5"]
+    assert tuples(rows, "a") == [("1", "2", None, None, None, None), ("3", "4", "5", "6", "7", "8")]
 
 
-def test_a_file_with_another_header_is_never_bound_by_position(spark, tmp_path):
-    (tmp_path / "a.csv").write_text("a,b\n1,2\n")
-    (tmp_path / "b.csv").write_text("b,a\n2,1\n")
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        read_csv(spark, str(tmp_path)).collect()
+def test_one_file_with_quoted_line_breaks_is_ingested_by_many_tasks(spark, store, tmp_path, many_slices):
+    records = [[str(number), f"first\r\nsecond {number}"] for number in range(2000)]
+    (tmp_path / "any.csv").write_bytes(as_csv([["id", "note"], *records]).encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        ingest_csv(str(tmp_path / "any.csv"), store, "any", {"id": "string"})
+    assert len(store.read("any").inputFiles()) > 3
+    assert_same_rows(store.read("any").collect(), records)
 
 
 def test_types_can_be_inferred_and_options_passed_on(spark, tmp_path):
     (tmp_path / "any.csv").write_text("a;b;c\n1;1.5;x\n")
-    assert tuples(read_csv(spark, str(tmp_path), sep=";", inferSchema=True)) == [(1, 1.5, "x")]
+    assert tuples(read_csv(spark, str(tmp_path), separator=";", infer_types=True)) == [(1, 1.5, "x")]
 
 
 def test_ingest_types_leniently_and_replaces_the_table(store, tmp_path):

@@ -87,6 +87,18 @@ def test_one_bad_line_stops_a_strict_run_and_leaves_the_target(spark, staging, s
     assert staging.has(RENT_ROLL.staging_table) == (failure is RejectedLines)
 
 
+def test_strict_attempts_count_their_offenders_until_the_exports_are_sound(spark, staging, store):
+    store.replace_all(target_frames(spark, facility=[(9, "Closed")]))
+    bad_size = "Harbor East,7,5x5 (WxL),Standard\n"
+    with pytest.raises(UnreadableLines) as unreadable:
+        migrate(*export_lines(spark, bad_size + "Dock,B7,,", 2 * UNREADABLE + UNKNOWN_UNIT), staging, store, True)
+    with pytest.raises(RejectedLines) as rejected:
+        migrate(*export_lines(spark, bad_size, UNKNOWN_UNIT), staging, store, True)
+    assert (unreadable.value.count, rejected.value.count, len(contents(store)["facility"])) == (3, 2, 3)
+    migrate(*export_lines(spark), staging, store, True)
+    assert contents(store) == TARGET
+
+
 def test_an_empty_export_never_wipes_the_target(spark, staging, store):
     unit_lines, roll_lines = export_lines(spark)
     with pytest.raises(EmptyStaging):

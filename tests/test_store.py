@@ -8,7 +8,14 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from stowline.errors import ConcurrentChange, SchemaMismatch, StowlineError, TableExists, TableMissing
+from stowline.errors import (
+    ConcurrentChange,
+    SchemaMismatch,
+    StowlineError,
+    TableExists,
+    TableMissing,
+    VerificationFailed,
+)
 from stowline.session import concurrently
 from stowline.sources.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from stowline.sources.store import Store
@@ -52,6 +59,15 @@ def test_nobody_sees_a_transaction_that_is_open_or_has_failed(spark, store):
     assert (store.version(), ids(store), ids(store, "u")) == (1, [0], [0])
 
 
+def test_a_count_that_differs_on_reading_back_keeps_the_version_from_being_published(spark, store, tmp_path):
+    spark.range(1).coalesce(1).write.parquet(str(tmp_path / "other"))
+    with pytest.raises(VerificationFailed, match="should hold 5 rows but holds 6"), store.transaction() as change:
+        change.replace_all({"t": spark.range(5), "u": spark.range(2)})
+        (folder,), (stray,) = change.tables["t"].folders, (tmp_path / "other").glob("*.parquet")
+        (Path(store.root) / folder / "part-stray.parquet").write_bytes(stray.read_bytes())
+    assert store.version() == 0
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, store):
     store.write("t", spark.range(3))
     store.write("t", store.read("t").where("id > 0"), "overwrite")
