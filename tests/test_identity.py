@@ -62,6 +62,18 @@ def test_linking_sees_through_typos_and_changed_contacts_but_not_placeholders(sp
     assert tuples(found, TENANT.key) == [(1, 1, "typo"), (2, 2, "same")]
 
 
+def test_a_name_two_edits_away_is_scored_and_a_contact_weighs_less_the_more_names_hold_it(spark):
+    crowds = {"a@example.com": 15, "b@example.com": 150}
+    stored = [(f"First{n * 7919}", f"Last{n * 104729}", email) for email, size in crowds.items() for n in range(size)]
+    stored += [("Ada", "Quill", "ada@example.com"), ("Ben", "Rook", "a@example.com"), ("Cy", "Vane", "b@example.com")]
+    export = [("Ada", "Qiull", "new@example.com"), *stored[-2:]]
+    sides = ([(key, *row, None) for key, row in enumerate(rows)] for rows in (export, stored))
+    links = link_tenants(*(spark.createDataFrame(rows, TENANT.ddl) for rows in sides), min_probability=0)
+    ada, ben, cy = sorted(links.collect())
+    assert [link.stored_tenantid for link in (ada, ben, cy)] == [165, 166, 167] and ada.name_match == "typo"
+    assert ben.match_probability > cy.match_probability
+
+
 def test_the_right_one_of_very_many_namesakes_is_found(spark):
     namesakes = spark.range(3000).selectExpr("id", "'Ada'", "'Quill'", "'desk@example.com'", "string(5550000 + id)")
     tenants = namesakes.toDF(*TENANT.columns)

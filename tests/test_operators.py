@@ -20,8 +20,9 @@ from stowline.operators.joins import hot_keys, lookup, salted_lookup
 from stowline.operators.merge import upsert
 from stowline.operators.ordering import OrderedGroups, number_rows
 from stowline.operators.quantiles import exact_median
-from stowline.operators.similarity import LONG_TEXT, near_matches, near_pairs
-from tests.support import assert_same_rows, edit_distance, final_plan, settings, tuples
+from stowline.operators.similarity import LONG_TEXT, candidates, near_matches, near_pairs
+from stowline.session import settings
+from tests.support import assert_same_rows, edit_distance, final_plan, tuples
 
 pytestmark = pytest.mark.usefixtures("many_slices")
 
@@ -115,7 +116,7 @@ def test_salting_evens_out_a_hot_key_and_changes_no_match(spark):
     rows = spark.range(6000).withColumn("key", F.expr("CASE id % 3 WHEN 0 THEN 0 WHEN 1 THEN id END"))
     table = spark.createDataFrame([(0, "a"), (0, "b"), (None, "c"), (1, "d")], "key bigint, found string")
     hot, none = hot_keys(rows, ["key"], ["id"])
-    assert (len(hot), none) == (2, [])
+    assert (list(hot.values()), none) == ([11, 11], {})
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for nulls_match in (False, True):
             salted = salted_lookup(rows, table, ["key"], hot, "id", nulls_match)
@@ -281,3 +282,20 @@ def test_near_matches_include_equal_texts(spark):
     distances = ((a, b, edit_distance(a, b, 1)) for a in sought for b in known)
     frames = (spark.createDataFrame([(text,) for text in side], "text string") for side in (sought, known))
     assert_same_rows(near_matches(*frames, 1).collect(), (row for row in distances if row[2] <= 1))
+
+
+def test_a_long_common_ending_gives_candidates_in_proportion_to_the_texts(spark):
+    def candidate_count(count: int) -> int:
+        texts = spark.range(count).selectExpr("left(md5(string(id)), 9) || ' ' || sha2('ending', 256) || 'ab' AS text")
+        return candidates(texts, texts, 2).count()
+
+    assert candidate_count(2000) < 2.2 * candidate_count(1000)
+
+
+def test_near_pairs_miss_nothing_among_texts_that_crowd_a_signature(spark):
+    random = Random(11)
+    start, end = ("".join(random.choices("abcdefgh", k=length)) for length in (120, 150))
+    texts = sorted({start + "".join(random.choices("xyz", k=random.randint(3, 6))) + end for _ in range(150)})
+    distances = ((a, b, edit_distance(a, b, 2)) for a, b in combinations(texts, 2))
+    pairs = near_pairs(spark.createDataFrame([(text,) for text in texts], "text string"), 2)
+    assert_same_rows(pairs.collect(), (row for row in distances if row[2] <= 2))
