@@ -10,6 +10,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stowline.errors import NotConverged
 from stowline.functions.numbers import if_positive
 from stowline.model import DIMENSIONS, UNIT
 from stowline.session import concurrently
@@ -18,6 +19,7 @@ from stowline.sources.scratch import materialize
 # k-means can stall in a poor optimum, so the best of several starts is taken.
 STARTS = 4
 MAX_STEPS = 100
+MAX_SETTLING_STEPS = 1000
 
 Centre = tuple[float, ...]
 
@@ -54,7 +56,7 @@ def _settle(sizes: DataFrame, centres: list[Centre], classes: int) -> list[Centr
     """
     means = F.array(*(F.sum(F.col(name) * F.col("units")) / F.sum("units") for name in DIMENSIONS))
     outlier = F.max(F.struct("nearest.distance", F.array(*DIMENSIONS).alias("size")))
-    for _ in range(MAX_STEPS):
+    for _ in range(MAX_SETTLING_STEPS):
         assigned = sizes.withColumn("nearest", _nearest(centres))
         found = sorted(assigned.groupBy("nearest.index").agg(means.alias("mean"), outlier.alias("outlier")).collect())
         moved = [tuple(row.mean) for row in found]
@@ -63,7 +65,7 @@ def _settle(sizes: DataFrame, centres: list[Centre], classes: int) -> list[Centr
         elif all(map(isclose, sum(moved, ()), sum(centres, ()))):
             return moved
         centres = moved
-    return centres
+    raise NotConverged(f"the size classes were still moving after {MAX_SETTLING_STEPS} steps")
 
 
 def _nearest(centres: list[Centre]) -> Column:

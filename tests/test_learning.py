@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stowline.errors import NotConverged
 from stowline.model import CONTRACT, DIMENSIONS, TENANT, UNIT
 from stowline.plans.learning import queries
 from stowline.plans.learning.arrears import predict_arrears
@@ -132,5 +133,12 @@ def test_no_class_is_empty_with_few_sizes_or_wild_ones(spark, widths, classes):
     check_classes(units, classified, classes)
 
 
+def test_classes_that_have_not_settled_are_not_returned(data, monkeypatch):
+    monkeypatch.setattr("stowline.plans.learning.size_classes.MAX_STEPS", 0)
+    monkeypatch.setattr("stowline.plans.learning.size_classes.MAX_SETTLING_STEPS", 1)
+    with pytest.raises(NotConverged):
+        size_classes(data.stored(UNIT), 6)
+
+
 def test_no_units_give_no_classes(spark, empty):
     assert queries.cluster_unit_sizes(spark, empty).isEmpty()
