@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import CONTRACT, EXPORTS, FACILITY, INVOICE, RENT_ROLL, TARGET_TABLES, TENANT, UNIT, UNIT_EXPORT
@@ -60,7 +62,9 @@ def check_unique(spark: SparkSession, folder: str) -> DataFrame:
 
 def check_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Stored rows whose parent is absent, on all four relationships."""
-    return with_copy_names(constraints.orphans(Dataset(spark, folder).target(), TARGET_TABLES))
+    data = Dataset(spark, folder)
+    copies = {table.name: data.stored_with_copies(table) for table in TARGET_TABLES}
+    return with_copy_names(constraints.orphans(copies, TARGET_TABLES).distinct())
 
 
 def profile_export_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -164,10 +168,10 @@ def reconcile_contract_balances(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.contract_balances(data.stored(CONTRACT), data.stored(INVOICE))
 
 
-def audit_invoice_months(spark: SparkSession, folder: str) -> DataFrame:
+def audit_invoice_months(spark: SparkSession, folder: str, billed_before: date = COPY_DATE) -> DataFrame:
     """The months in which a stored contract was not billed, billed twice or billed without cause."""
     data = Dataset(spark, folder)
-    return reconciliation.misbilled_months(data.stored(CONTRACT), data.stored(INVOICE), billed_before=COPY_DATE)
+    return reconciliation.misbilled_months(data.stored(CONTRACT), data.stored(INVOICE), billed_before)
 
 
 def overlapping_contracts(spark: SparkSession, folder: str) -> DataFrame:

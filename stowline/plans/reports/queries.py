@@ -40,7 +40,8 @@ def rental_retention_cohorts(spark: SparkSession, folder: str, through_month: da
 
 def receivables_aging(spark: SparkSession, folder: str, month: date = LAST_CLOSED_DAY) -> DataFrame:
     """Each facility's unpaid balances by age."""
-    return receivables.aging(*_stored(spark, folder, UNIT, CONTRACT, INVOICE), month)
+    invoices = Dataset(spark, folder).stored_for_filtering(INVOICE)
+    return receivables.aging(*_stored(spark, folder, UNIT, CONTRACT), invoices, month)
 
 
 def top_debtors(spark: SparkSession, folder: str, count: int = DEBTORS_PER_FACILITY) -> DataFrame:

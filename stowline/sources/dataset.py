@@ -11,7 +11,7 @@ from stowline.operators.partitioning import use_all_cores
 from stowline.schema import Export, Table
 from stowline.sources.store import Store
 
-# The copy of the target shows the state as this day begins.
+# Defaults for the jobs that take a date. The copy of the target shows the state as this day begins.
 COPY_DATE = date(2026, 1, 1)
 # The exports were written on the day before this one.
 EXPORT_CUTOFF = date(2026, 7, 1)
@@ -74,6 +74,10 @@ class Dataset:
         """A target table with each row once. Rows with the same key are copies of each other."""
         return self.stored_with_copies(table).dropDuplicates([table.key])
 
+    def stored_for_filtering(self, table: Table) -> DataFrame:
+        """The same ``stored`` rows, in a form that lets a filter on any column reach the scan but reads all columns."""
+        return self.stored_with_copies(table).distinct()
+
     def target(self) -> dict[str, DataFrame]:
         """All five ``stored`` tables by name."""
         return {table.name: self.stored(table) for table in TARGET_TABLES}

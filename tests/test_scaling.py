@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from stowline.catalog import dataset_queries
+from stowline.operators.graph import follow_to_roots
 from stowline.operators.joins import touched_by
-from stowline.operators.ordering import number_rows
+from stowline.operators.ordering import number_rows, slice_bounds
 from stowline.operators.partitioning import spread_before_growth, use_all_cores
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.support import data_folder, final_plan, tuples
 
 
@@ -31,6 +33,36 @@ def test_filters_and_column_choices_reach_the_scan(spark):
     assert "ReadSchema: struct<line_no:bigint,phone:string>" in plan and "PushedFilters: [IsNotNull(phone)" in plan
 
 
+def test_paid_invoices_are_left_out_before_copies_are_dropped(spark):
+    assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(invoicebalance", plan_of(spark, "receivables_aging"))
+
+
+def test_the_orphan_check_drops_copies_only_among_the_orphans(spark):
+    plan = plan_of(spark, "check_foreign_keys")
+    assert plan.rindex("Aggregate") < plan.index("Union")
+
+
+def test_rows_numbered_under_given_bounds_are_computed_once(spark):
+    evaluations = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint", useArrow=False)
+    def counted(value: int) -> int:
+        evaluations.add(1)
+        return value
+
+    cheap = spark.range(2**62, 2**62 + 500_000, 1000)
+    numbered = number_rows(cheap.select(counted("id").alias("id")), ["id"], "n", bounds=slice_bounds(cheap, "id"))
+    assert tuples(numbered, "n") == [(step + 1, 2**62 + 1000 * step) for step in range(500)]
+    assert evaluations.value == 500
+
+
+def test_each_pass_over_a_graph_frees_the_one_before(spark):
+    with scratch_scope(spark):
+        roots = follow_to_roots(spark.range(1, 9).selectExpr("id AS node", "id - 1 AS parent"))
+        assert roots.where("root = 0").count() == 8
+        assert len(list(Path(scratch_path(spark, "any")).parent.iterdir())) == 1
+
+
 @pytest.mark.parametrize("name", ["tenant_statements", "unit_vacancy_gaps", "rental_change_history", "rent_per_area"])
 def test_windows_are_over_slices_and_never_over_whole_groups(spark, name):
     windows = re.findall(r"windowspecdefinition\((\w+)", plan_of(spark, name))
