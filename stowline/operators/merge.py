@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from stowline.operators.joins import lookup, stack
 from stowline.operators.ordering import number_rows
+from stowline.sources.scratch import materialize_measuring
 
 
 def highest_key(rows: DataFrame, key: str) -> int:
@@ -42,13 +43,19 @@ def upsert(
     included, and its non-null ``overwrite_if_given`` columns; it is then ``updated`` or ``unchanged``.
     Other stored rows are ``kept``. Other incoming rows are ``inserted`` as by ``unseen_rows``.
     """
-    offers = incoming.select(*match, F.struct(*overwrite, *overwrite_if_given).alias("_offer"))
+    # One aggregation, which a hot match cannot overload, finds what is new and the highest key.
+    sides = stack([incoming.select(*match, F.struct("*").alias("_offer")), stored.select(*match, key)])
+    tally = sides.groupBy(*match).agg(F.any_value("_offer", True).alias("_offer"), F.max(key).alias("_stored"))
+    tally, found = materialize_measuring(tally, highest=F.max("_stored"))
+
     offer = F.col("_offer")
     values = {name: F.when(offer.isNull(), F.col(name)).otherwise(offer[name]) for name in overwrite}
     values |= {name: F.coalesce(offer[name], F.col(name)) for name in overwrite_if_given}
     nothing_changes = F.struct(*values) == F.struct(*(value.alias(name) for name, value in values.items()))
     action = F.when(offer.isNull(), "kept").when(nothing_changes, "unchanged").otherwise("updated")
 
+    offers = tally.dropna(subset=["_offer", "_stored"]).drop("_stored")
     existing = lookup(stored, offers, match, nulls_match=True).withColumns({**values, "action": action})
-    inserted = unseen_rows(stored, incoming, key, match, order).withColumn("action", F.lit("inserted"))
+    unseen = tally.where("_stored IS NULL").select("_offer.*")
+    inserted = number_rows(unseen, order, key, after=found["highest"] or 0).withColumn("action", F.lit("inserted"))
     return stack(rows.select(*stored.columns, "action") for rows in (existing, inserted))

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from stowline.functions.dates import USUAL_DATES, DateRules
 from stowline.functions.numbers import as_money
 from stowline.model import (
     CONTRACT,
@@ -30,7 +31,7 @@ from stowline.plans.migration import building
 from stowline.plans.migration.loading import create_target, screen_staged, table_measures
 from stowline.schema import Table
 from stowline.session import concurrently
-from stowline.sources.scratch import materialize
+from stowline.sources.scratch import scratch_scope
 from stowline.sources.store import Store, Transaction, verify_count
 
 _REPORTED_AMOUNTS = {UNIT.name: "monthlyrent", CONTRACT.name: "currentamountowed", INVOICE.name: "invoiceamount"}
@@ -46,12 +47,12 @@ class Merged:
     updated: int = 0
 
 
-def merge_staged(staging: Store, target: Store) -> dict[str, Merged]:
+def merge_staged(staging: Store, target: Store, dates: DateRules = USUAL_DATES) -> dict[str, Merged]:
     """Merge the staged exports into all five tables, parents first, and publish them as one version."""
-    screening = screen_staged(staging)
-    units, rentals = screening.accepted_units, screening.accepted_rentals
     create_target(target)
-    with target.transaction() as change:
+    with scratch_scope(target.spark), target.transaction() as change:
+        screening = screen_staged(staging, dates=dates)
+        units, rentals = screening.accepted_units, screening.accepted_rentals
         merged = merge_contract_parents(change, units, rentals)
         merged[CONTRACT.name] = upsert_contracts(change, rentals)
         merged[INVOICE.name] = append_first_invoices(change, merged[CONTRACT.name].rows.where("action = 'inserted'"))
@@ -93,7 +94,7 @@ def upsert_units(change: Transaction, units: DataFrame, rentals: DataFrame) -> M
     incoming = building.with_facility_keys(building.with_unit_columns(priced), _facility_keys(change))
     merged = upsert(
         change.read(UNIT.name),
-        materialize(incoming),
+        incoming.select(*UNIT.columns[1:], *UNIT_IDENTITY),
         UNIT.key,
         match=[FACILITY.key, "number"],
         order=UNIT_IDENTITY,
@@ -117,7 +118,7 @@ def upsert_contracts(change: Transaction, rentals: DataFrame) -> Merged:
     incoming = lookup(with_unit, tenant_keys, TENANT_IDENTITY, nulls_match=True)
     merged = upsert(
         change.read(CONTRACT.name),
-        materialize(incoming.select("line_no", *CONTRACT.columns[1:])),
+        incoming.select("line_no", *CONTRACT.columns[1:]),
         CONTRACT.key,
         match=[UNIT.key, "startdate"],
         order=["line_no"],
@@ -158,16 +159,20 @@ def _facility_keys(change: Transaction) -> DataFrame:
 
 def _append(change: Transaction, table: Table, new: DataFrame) -> Merged:
     """Only the new rows are written; the stored files stay as they are."""
-    stored, rows_before, added = change.read(table.name), change.tables[table.name].rows, conform(new, table)
-    inserted = change.append(table.name, added)
-    verify_count(table.name, rows_before + inserted, change.read(table.name).count())
+    stored, before = change.read(table.name), change.tables[table.name]
+    inserted = change.append(table.name, conform(new, table))
+    verify_count(table.name, before.rows + inserted, change.read(table.name).count())
+    added = change.read(table.name, since=before)
     rows = stack([stored.withColumn("action", F.lit("kept")), added.withColumn("action", F.lit("inserted"))])
-    return Merged(rows, rows_before, inserted)
+    return Merged(rows, before.rows, inserted)
 
 
 def _rewrite(change: Transaction, table: Table, merged: DataFrame) -> Merged:
+    """The rows are written once, with their actions, and read back from there."""
     rows_before, actions = change.tables[table.name].rows, Observation()
     tallies = (F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated"))
-    rows_after = change.replace(table.name, conform(merged.observe(actions, *tallies), table))
+    rows_after = change.replace(table.name, conform(merged.observe(actions, *tallies), table, keep=["action"]))
     verify_count(table.name, rows_before + actions.get["inserted"], rows_after)
-    return Merged(merged, rows_before, **actions.get)
+    written = change.read(table.name).select(*table.columns, "action")
+    change.drop_column(table.name, "action")
+    return Merged(written, rows_before, **actions.get)
