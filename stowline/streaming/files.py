@@ -8,37 +8,39 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stowline.model import EXPORTS, RENT_ROLL, UNIT_EXPORT
 from stowline.operators.dedup import first_appearances
-from stowline.operators.joins import lookup, stack, touched_by
+from stowline.operators.joins import lookup, stack
 from stowline.plans.migration.deliveries import DELIVERY
 from stowline.plans.quality.files import FILE_IDENTITY, with_digest
 from stowline.sources.csv_files import export_records
 from stowline.sources.scratch import materialize
 from stowline.sources.store import Store, Transaction
-from stowline.streaming.sinks import KeyedTable, start_writing
+from stowline.streaming.sinks import start_writing
+from stowline.streaming.tables import History, KeyedTable
 
-FILE_LEDGER = "file_ledger"
+FILE_LEDGER = History("file_ledger", tuple(FILE_IDENTITY))
 DELIVERY_STATES = KeyedTable("delivery_states", (DELIVERY,))
 
-_ARRIVALS = "file_arrivals"
+_ARRIVALS = History("file_arrivals", (DELIVERY,))
 
 
 def ingest_files(files: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Append each file's records to the table of its kind, skipping resent copies. A ledger notes every file."""
 
-    def tables(arrived: DataFrame, to_load: DataFrame) -> dict[str, DataFrame]:
-        marked = arrived.join(to_load.withColumn("loaded", F.lit(True)), "file_id", "left").fillna({"loaded": False})
-        new = marked.where("loaded")
-        records = {export.name: export_records(new, export, keep=["file_id", DELIVERY]) for export in EXPORTS}
-        return records | {FILE_LEDGER: marked.select("file_id", *FILE_IDENTITY, "loaded")}
+    def records(new: DataFrame) -> dict[str, DataFrame]:
+        return {export.name: export_records(new, export, keep=["file_id", DELIVERY]) for export in EXPORTS}
 
     def ingest(arrived: DataFrame, change: Transaction) -> None:
-        loaded = touched_by(change.read(FILE_LEDGER).where("loaded").select(*FILE_IDENTITY), arrived, FILE_IDENTITY)
+        loaded = FILE_LEDGER.read(change, only=arrived).where("loaded").select(*FILE_IDENTITY)
         unseen = lookup(first_appearances(arrived, FILE_IDENTITY, "file_id"), loaded, FILE_IDENTITY, "anti")
-        change.append_all(tables(arrived, materialize(unseen.select("file_id"))))
+        to_load = materialize(unseen.select("file_id", F.lit(True).alias("loaded")))
+        marked = arrived.join(to_load, "file_id", "left").fillna({"loaded": False})
+        change.append_all(records(marked.where("loaded")))
+        FILE_LEDGER.append(marked.select("file_id", *FILE_IDENTITY, "loaded"), change)
 
     wanted = with_digest(files.where(F.col("kind").isin([export.file_kind for export in EXPORTS])))
     no_files = store.spark.createDataFrame([], wanted.schema)
-    store.create({name: rows.schema for name, rows in tables(no_files, no_files.select("file_id")).items()})
+    store.create({name: rows.schema for name, rows in records(no_files).items()})
+    FILE_LEDGER.create(store, like=no_files.select("file_id", *FILE_IDENTITY, F.lit(False).alias("loaded")))
     return start_writing(wanted, store, "ingest_files", ingest, every)
 
 
@@ -46,7 +48,7 @@ def ingest_report(store: Store) -> DataFrame:
     """Per delivery and kind: the files loaded and skipped, and the records and unit numbers stored."""
     tables = store.read_all()
     records = (tables[export.name].withColumn("kind", F.lit(export.file_kind)) for export in EXPORTS)
-    facts = stack([tables[FILE_LEDGER], *records])
+    facts = stack([tables[FILE_LEDGER.name], *records])
     return facts.groupBy(DELIVERY, "kind").agg(
         F.count_if("loaded").alias("files_loaded"),
         F.count_if(~F.col("loaded")).alias("files_skipped"),
@@ -63,10 +65,11 @@ def track_deliveries(files: DataFrame, store: Store, every: str | None = None) -
     """
 
     def track(arrived: DataFrame, change: Transaction) -> None:
-        change.append(_ARRIVALS, arrived)
-        DELIVERY_STATES.upsert(delivery_states(touched_by(change.read(_ARRIVALS), arrived, [DELIVERY])), change)
+        _ARRIVALS.append(arrived, change)
+        DELIVERY_STATES.upsert(delivery_states(_ARRIVALS.read(change, only=arrived)), change)
 
     arrivals = files.select(DELIVERY, "kind", "received_at")
+    _ARRIVALS.create(store, like=arrivals)
     DELIVERY_STATES.create(store, like=delivery_states(store.spark.createDataFrame([], arrivals.schema)))
     return start_writing(arrivals, store, "track_deliveries", track, every)
 

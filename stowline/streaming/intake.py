@@ -14,7 +14,8 @@ from stowline.plans.migration.records import facility_group, has_bad_number, rea
 from stowline.plans.quality.consistency import without_unit
 from stowline.sources.scratch import materialize
 from stowline.sources.store import Store
-from stowline.streaming.sinks import KeyedTable, start_appending, start_writing
+from stowline.streaming.sinks import start_appending, start_writing
+from stowline.streaming.tables import KeyedTable
 
 STAGED_FEED = "raw_feed"
 FEED_QUARANTINE = "raw_feed_quarantine"

@@ -7,41 +7,64 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stowline.model import RENTAL_IDENTITY, TENANT, TENANT_IDENTITY
-from stowline.operators.dedup import latest_per_key
-from stowline.operators.joins import stack, touched_by
+from stowline.operators.dedup import first_appearances, latest_per_key
+from stowline.operators.joins import lookup, stack
 from stowline.operators.merge import highest_key
 from stowline.operators.ordering import OrderedGroups, number_rows, previous
 from stowline.plans.migration.records import with_contacts
 from stowline.plans.upkeep.feed import STATE, feed_rentals
+from stowline.sources.scratch import materialize
 from stowline.sources.store import Store, Transaction
-from stowline.streaming.sinks import KeyedTable, start_writing
+from stowline.streaming.sinks import start_writing
+from stowline.streaming.tables import History, KeyedTable
 
-LATEST_RENTALS = KeyedTable("latest_rentals", RENTAL_IDENTITY)
+# Of a rental's lines, the one that comes last in this order holds.
+FEED_ORDER = ("exported_at", "feed_id")
 
-_BALANCES = "rental_balances"
-_ALERTS = KeyedTable("arrears_alerts", ("feed_id", *RENTAL_IDENTITY))
+LATEST_RENTALS = KeyedTable("latest_rentals", RENTAL_IDENTITY, order=FEED_ORDER)
+
+_BALANCES = History("rental_balances", RENTAL_IDENTITY)
+_ALERTS = KeyedTable("arrears_alerts", ("feed_id", *RENTAL_IDENTITY), sought_by=RENTAL_IDENTITY)
+_TENANT_INDEX = History("tenant_index", TENANT_IDENTITY)
 
 
 def upsert_rentals(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
-    """Keep each rental's latest state. The stream's state holds the winning line, so a late one cannot displace it."""
+    """Keep each rental's latest state. The table ranks lines by their export, so the stream needs no state."""
     lines = feed_rentals(feed).select(*RENTAL_IDENTITY, "feed_id", "exported_at", *STATE)
-    winners = latest_per_key(lines, RENTAL_IDENTITY, ["exported_at", "feed_id"])
-    LATEST_RENTALS.create(store, like=winners)
-    return start_writing(winners, store, "upsert_rentals", LATEST_RENTALS.upsert, every, output_mode="update")
 
+    def keep_winners(arrived: DataFrame, change: Transaction) -> None:
+        LATEST_RENTALS.upsert(latest_per_key(arrived, RENTAL_IDENTITY, FEED_ORDER), change)
 
-def register_tenants(feed: DataFrame, target: Store, every: str | None = None) -> StreamingQuery:
-    """Append to the target's tenants those first seen in the feed, under keys that continue and never change."""
+    LATEST_RENTALS.create(store, like=lines)
+    return start_writing(lines, store, "upsert_rentals", keep_winners, every)
 
-    def register(people: DataFrame, change: Transaction) -> None:
-        stored = change.read(TENANT.name)
-        new = people.distinct().exceptAll(touched_by(stored, people, TENANT_IDENTITY).select(*TENANT_IDENTITY))
-        change.append(TENANT.name, number_rows(new, TENANT_IDENTITY, TENANT.key, after=highest_key(stored, TENANT.key)))
 
+def register_tenants(feed: DataFrame, target: Store, every: str | None = None) -> StreamingQuery:
+    """Append to the target's tenants those first seen in the feed, under keys that continue and never change."""
     target.create({TENANT.name: TENANT.ddl})
     return start_writing(with_contacts(feed).select(*TENANT_IDENTITY), target, "register_tenants", register, every)
 
 
+def register(people: DataFrame, change: Transaction) -> DataFrame:
+    """The lowest ``tenantid`` of each distinct person among some rows; those not stored yet are appended.
+
+    People are sought in an index of the tenants, and the highest key is noted beside it. Only when another job has
+    changed the tenants are they read again, to rebuild both.
+    """
+    noted = change.notes.get(_TENANT_INDEX.name, {})
+    if noted.get("folders") != sorted(change.tables[TENANT.name].folders):
+        _TENANT_INDEX.replace(change.read(TENANT.name), change)
+        noted = {"highest": highest_key(change.read(TENANT.name), TENANT.key)}
+    known = materialize(first_appearances(_TENANT_INDEX.read(change, only=people), TENANT_IDENTITY, TENANT.key))
+    unknown = lookup(people.select(*TENANT_IDENTITY).distinct(), known, TENANT_IDENTITY, "anti", nulls_match=True)
+    new = number_rows(unknown, TENANT_IDENTITY, TENANT.key, after=noted["highest"])
+    highest = noted["highest"] + change.append(TENANT.name, new)
+    _TENANT_INDEX.append(new, change)
+    change.limit_folders(TENANT.name)
+    change.notes[_TENANT_INDEX.name] = {"folders": sorted(change.tables[TENANT.name].folders), "highest": highest}
+    return known.unionByName(new)
+
+
 def alert_arrears(feed: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep an alert for each line at which a rental ``entered`` arrears or was ``cleared``.
 
@@ -53,9 +76,9 @@ def alert_arrears(feed: DataFrame, store: Store, every: str | None = None) -> St
     balances = known.select("feed_id", *RENTAL_IDENTITY, "exported_at", "current_rent_owed")
 
     def revise(arrived: DataFrame, change: Transaction) -> None:
-        change.append(_BALANCES, arrived)
-        due = arrears_changes(touched_by(change.read(_BALANCES), arrived, RENTAL_IDENTITY))
-        raised = _ALERTS.read(change, only=arrived.select(*RENTAL_IDENTITY)).withColumnRenamed("change", "raised")
+        _BALANCES.append(arrived, change)
+        due = arrears_changes(_BALANCES.read(change, only=arrived))
+        raised = _ALERTS.read(change, only=arrived).withColumnRenamed("change", "raised")
         compared = (
             stack([due, raised])
             .groupBy(*balances.columns)
@@ -64,6 +87,7 @@ def alert_arrears(feed: DataFrame, store: Store, every: str | None = None) -> St
         # An alert that is no longer due gets a null change, which withdraws it.
         _ALERTS.upsert(compared.where("NOT change <=> raised").drop("raised"), change)
 
+    _BALANCES.create(store, like=balances)
     _ALERTS.create(store, like=balances.withColumn("change", F.lit("")))
     return start_writing(balances, store, "alert_arrears", revise, every)
 

@@ -1,24 +1,18 @@
-"""Writing micro-batches to a store exactly once, as appends or as upserts."""
+"""Writing micro-batches to a store exactly once."""
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stowline.operators.dedup import latest_per_key
-from stowline.operators.joins import touched_by
+from stowline.errors import ProgressMismatch
+from stowline.sources.folders import Folder
 from stowline.sources.scratch import materialize, scratch_scope
 from stowline.sources.store import Store, Transaction
 
-# An upserted table is rewritten when it has doubled since the last time, and has at least this many rows.
-MIN_ROWS_TO_COMPACT = 1_000_000
-
-_REVISION = "_revision"
-
 
 def start_writing(
     stream: DataFrame,
@@ -33,19 +27,33 @@ def start_writing(
     The batch number is published together with the data, so a batch that Spark replays after a crash
     is recognised and skipped. With ``every``, such as ``"1 minute"``, the query keeps running; without,
     it takes in all that has arrived and stops.
+
+    Batch numbers mean something only under the progress that gave them. If that progress is lost or replaced, or
+    the store was put back to an earlier version, the job raises ``ProgressMismatch`` rather than guess.
     """
-    progress_note = f"{job}.last_batch"
+    progress = Folder(store.spark, f"{store.root}/progress/{job}")
+    batch_note, stream_note = f"{job}.last_batch", f"{job}.stream"
+
+    def checked_stream_id(notes: Mapping[str, object]) -> str | None:
+        found = json.loads(progress.read_text("metadata"))["id"] if progress.has("metadata") else None
+        if notes.get(stream_note, found) != found:
+            raise ProgressMismatch(f"{progress.path} is not the progress under which {job} filled this store")
+        return found
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(store.spark), store.transaction() as change:
+            stream_id, due = checked_stream_id(change.notes), change.notes.get(batch_note, -1) + 1
+            if batch_id > due:
+                raise ProgressMismatch(f"{job} is at batch {batch_id}, but {store.root} lacks batch {due}")
             # Even a replayed batch is computed, because that is what commits the stream's own state.
             rows = materialize(batch, read_with=store.spark)
-            if batch_id > change.notes.get(progress_note, -1):
+            if batch_id == due:
                 apply(rows, change)
-                change.notes[progress_note] = batch_id
+                change.notes |= {batch_note: batch_id, stream_note: stream_id}
 
+    checked_stream_id(store.manifest().notes)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{store.root}/progress/{job}")
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", progress.path)
     return writer.foreachBatch(write_batch).trigger(**trigger).start()
 
 
@@ -60,38 +68,3 @@ def start_appending(
     no_rows = store.spark.createDataFrame([], stream.schema)
     store.create({name: rows.schema for name, rows in tables(no_rows).items()})
     return start_writing(stream, store, job, lambda rows, change: change.append_all(tables(rows)), every)
-
-
-@dataclass(frozen=True)
-class KeyedTable:
-    """A table with one current row per key.
-
-    An upsert only appends the changed rows, so its cost follows the batch and not the table. Readers
-    take each key's latest revision, and now and then the superseded ones are compacted away.
-    """
-
-    name: str
-    key: tuple[str, ...]
-
-    def create(self, store: Store, like: DataFrame) -> None:
-        store.create({self.name: _revised(like, 0).schema})
-
-    def upsert(self, rows: DataFrame, change: Transaction) -> None:
-        """Make ``rows``, which have distinct keys, the current rows of their keys."""
-        revision, compacted_rows = f"{self.name}.revision", f"{self.name}.compacted_rows"
-        change.notes[revision] = change.notes.get(revision, 0) + 1
-        change.append(self.name, _revised(rows, change.notes[revision]))
-        if change.tables[self.name].rows >= max(2 * change.notes.get(compacted_rows, 0), MIN_ROWS_TO_COMPACT):
-            current = latest_per_key(change.read(self.name), self.key, [_REVISION])
-            change.notes[compacted_rows] = change.replace(self.name, current)
-
-    def read(self, source: Store | Transaction, only: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``only``, those that match one of its rows in the key columns it has."""
-        revisions = source.read(self.name)
-        if only is not None:
-            revisions = touched_by(revisions, only, only.columns)
-        return latest_per_key(revisions, self.key, [_REVISION]).drop(_REVISION)
-
-
-def _revised(rows: DataFrame, revision: int) -> DataFrame:
-    return rows.withColumn(_REVISION, F.lit(revision).cast("bigint"))

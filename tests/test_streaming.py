@@ -4,20 +4,24 @@ from __future__ import annotations
 
 import csv
 import io
+import shutil
 from collections import Counter, defaultdict
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from stowline.errors import ProgressMismatch
 from stowline.model import RENT_ROLL, TENANT, TENANT_IDENTITY, UNIT_EXPORT
 from stowline.plans.migration.records import decode, has_bad_number, readable, with_contacts, with_dates
+from stowline.session import settings
 from stowline.sources.dataset import FEED, FILES, Dataset
+from stowline.sources.scratch import materialize
 from stowline.sources.store import Store
-from stowline.streaming import files, intake, rentals, sinks
+from stowline.streaming import files, intake, rentals, tables
 from stowline.streaming.sources import read_feed, read_files
 from tests.awkward_data import awkward_tables, write_table
-from tests.support import assert_same_rows, settings, tuples
+from tests.support import assert_same_rows, rows_scanned, tuples
 
 
 @pytest.fixture
@@ -112,7 +116,7 @@ def test_unknown_units_raise_one_alert_per_line(replay, store, data, lines):
 
 
 def test_late_lines_never_overwrite_newer_ones_even_across_compaction(replay, store, lines, monkeypatch):
-    monkeypatch.setattr(sinks, "MIN_ROWS_TO_COMPACT", 1)
+    monkeypatch.setattr(tables, "MIN_ROWS_TO_COMPACT", 1)
     replay(FEED, rentals.upsert_rentals)
     latest = rentals.LATEST_RENTALS.read(store)
     expected = [[history[-1][name] for name in latest.columns] for history in by_rental(lines).values()]
@@ -181,3 +185,45 @@ def test_tables_can_be_read_before_anything_has_arrived(spark, store, tmp_path):
     files.ingest_files(read_files(spark, str(tmp_path / "landing")), store).awaitTermination()
     rentals.alert_arrears(read_feed(spark, str(tmp_path / "landing")), store).awaitTermination()
     assert files.ingest_report(store).isEmpty() and rentals.arrears_alerts(store).isEmpty()
+
+
+def test_progress_that_does_not_belong_to_the_store_is_refused(spark, store, tmp_path):
+    lines, landing = awkward_tables()[FEED], tmp_path / "landing"
+
+    def take_in(number: int, into: Store) -> None:
+        write_table(landing / f"{number}.parquet", FEED, lines[number::3])
+        rentals.upsert_rentals(read_feed(spark, str(landing)), into).awaitTermination()
+
+    take_in(0, store)
+    assert not list(tmp_path.glob("store/progress/*/state"))
+    shutil.copytree(store.root, tmp_path / "copy", ignore=shutil.ignore_patterns("progress"))
+    with pytest.raises(ProgressMismatch):
+        take_in(1, Store(spark, str(tmp_path / "copy")))
+    store.restore(1)
+    with pytest.raises(StreamingQueryException, match="lacks batch 0"):
+        take_in(2, store)
+
+
+@pytest.mark.parametrize("sought", [3, 12])
+def test_a_small_batch_reads_a_small_part_of_a_large_history(spark, store, monkeypatch, sought):
+    monkeypatch.setattr("stowline.sources.store.CLUSTERED_ROW_GROUP_BYTES", 16_384)
+    monkeypatch.setattr("stowline.sources.store.MAX_FOLDERS", 1)
+    history = tables.History("history", ("key",))
+    with store.transaction() as change:
+        for first in (0, 100_000):
+            history.append(spark.range(first, first + 100_000).selectExpr("id % 100000 AS key", "id"), change)
+    found = history.read(store, only=materialize(spark.range(sought).toDF("key")))
+    assert tuples(found, "id") == [(key, first + key) for first in (0, 100_000) for key in range(sought)]
+    assert rows_scanned(found) < 20_000
+
+
+def test_tenants_that_another_job_added_are_known_and_their_keys_are_not_reused(spark, store):
+    def register(name: str) -> list[tuple]:
+        with store.transaction() as change:
+            people = spark.createDataFrame([(0, name, None, None, None)], TENANT.ddl)
+            return tuples(rentals.register(people, change).select(TENANT.key))
+
+    store.create({TENANT.name: TENANT.ddl})
+    assert register("Ada") == [(1,)]
+    store.write(TENANT.name, spark.createDataFrame([(7, "Ben", None, None, None)], TENANT.ddl), "append")
+    assert (register("Ben"), register("Cy")) == ([(7,)], [(8,)])
