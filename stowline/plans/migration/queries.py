@@ -93,8 +93,7 @@ def reject_source_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_target(spark: SparkSession, folder: str) -> DataFrame:
     """Load a target from stored staging tables, and show each invoice with everything it leads to."""
-    target = Store.scratch(spark)
-    loading.load_target(trial_staging(Dataset(spark, folder)), target)
+    _, target = trial_migration(Dataset(spark, folder))
     return views.invoice_details(target.read_all())
 
 
@@ -122,6 +121,13 @@ def trial_staging(data: Dataset) -> Store:
     return store
 
 
+def trial_migration(data: Dataset) -> tuple[Store, Store]:
+    """Scratch stores with the data set's exports staged, and with the target loaded from them."""
+    staged, target = trial_staging(data), Store.scratch(data.spark)
+    loading.load_target(staged, target)
+    return staged, target
+
+
 def unscreened_records(data: Dataset) -> tuple[DataFrame, DataFrame]:
     """The unit and rental records of all readable lines, even those that screening would reject, cleaned once."""
     units, rentals = concurrently(

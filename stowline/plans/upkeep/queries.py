@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from stowline.functions.dates import midnight
 from stowline.model import CONTRACT, FACILITY, INVOICE, RENT_ROLL, TENANT, UNIT, UNIT_EXPORT
 from stowline.plans.migration.building import build_target, build_units_and_contracts
-from stowline.plans.migration.queries import trial_staging, unscreened_records
+from stowline.plans.migration.queries import trial_migration, trial_staging, unscreened_records
 from stowline.plans.migration.records import accepted
 from stowline.plans.migration.screening import Screening, screen, screen_units
-from stowline.plans.upkeep import billing, crosswalk, feed, handover, incremental, repair
+from stowline.plans.upkeep import billing, crosswalk, feed, handover, incremental, renumbering, repair, replay
 from stowline.schema import Table
 from stowline.session import concurrently
 from stowline.sources.dataset import COPY_DATE, EXPORT_CUTOFF, Dataset, with_copy_names
@@ -98,7 +98,7 @@ def rental_change_history(spark: SparkSession, folder: str) -> DataFrame:
 def append_monthly_invoices(spark: SparkSession, folder: str, month: date = COPY_DATE) -> DataFrame:
     """The invoices that one month's billing run adds to the stored ones."""
     data = Dataset(spark, folder)
-    return billing.bill_month(data.trial_target(INVOICE), data.stored(CONTRACT), data.stored(UNIT), month)
+    return billing.bill_month(data.trial_target(INVOICE), data.stored_for_filtering(CONTRACT), data.stored(UNIT), month)
 
 
 def monthly_invoice_schedule(spark: SparkSession, folder: str, before: date = EXPORT_CUTOFF) -> DataFrame:
@@ -112,6 +112,16 @@ def prune_orphans(spark: SparkSession, folder: str) -> DataFrame:
     return with_copy_names(repair.prune_orphans(Dataset(spark, folder).target(), Store.scratch(spark)))
 
 
+def fit_keys_to_target(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32-bit key that each stored row and its references get when the five tables are renumbered."""
+    return with_copy_names(renumbering.fit_keys(Dataset(spark, folder).target(), Store.scratch(spark)))
+
+
+def replay_rejected_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """What becomes of the migration's rejected rent-roll lines once they are corrected and judged again."""
+    return replay.replay_rejected(*trial_migration(Dataset(spark, folder)))
+
+
 def rebuild_rent_roll(spark: SparkSession, folder: str) -> DataFrame:
     """The stored target as a flat rent roll again."""
     return handover.export_rent_roll(Dataset(spark, folder).target(), scratch_path(spark, "rent-roll"))

@@ -22,9 +22,7 @@ def prune_orphans(frames: Mapping[str, DataFrame], store: Store, tables: Sequenc
     ``frames`` has one row per key, and ``tables`` puts parents first. Removed rows are kept whole in
     ``<table>_quarantine``, with the ``cause``: ``missing_parent`` or ``removed_parent``.
     """
-    judged: dict[str, DataFrame] = {}
-    for table in tables:
-        judged[table.name] = _with_cause(frames[table.name], table, judged)
+    judged = with_causes(frames, tables)
     children = [table for table in tables if table.foreign_keys]
     kept = {name: rows.where("cause IS NULL").drop("cause") for name, rows in judged.items()}
     removed = {_quarantine(table): judged[table.name].where("cause IS NOT NULL") for table in children}
@@ -41,6 +39,14 @@ def prune_orphans(frames: Mapping[str, DataFrame], store: Store, tables: Sequenc
     )
 
 
+def with_causes(frames: Mapping[str, DataFrame], tables: Sequence[Table] = TARGET_TABLES) -> dict[str, DataFrame]:
+    """Each table with the ``cause`` for which a row must go, or null if it can stay."""
+    judged: dict[str, DataFrame] = {}
+    for table in tables:
+        judged[table.name] = _with_cause(frames[table.name], table, judged)
+    return judged
+
+
 def _with_cause(rows: DataFrame, table: Table, parents: Mapping[str, DataFrame]) -> DataFrame:
     if not table.foreign_keys:
         return rows.withColumn("cause", F.lit(None).cast("string"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 MONEY = "decimal(10,2)"
 MONEY_TOTAL = "decimal(20,2)"
@@ -49,10 +49,24 @@ class Table:
     def foreign_keys(self) -> list[Field]:
         return [field for field in self.fields if field.parent]
 
+    @property
+    def key_columns(self) -> list[str]:
+        """The primary key, and then the foreign keys."""
+        return [self.key, *(field.name for field in self.foreign_keys)]
+
     @property
     def ddl(self) -> str:
         return ", ".join(f"{field.name} {field.type}" for field in self.fields)
 
+    def with_types(self, **types: str) -> Table:
+        """The same table with other types for some columns."""
+        fields = tuple(replace(field, type=types.get(field.name, field.type)) for field in self.fields)
+        return replace(self, fields=fields)
+
+    def with_narrow_keys(self) -> Table:
+        """The same table with 32-bit keys and references."""
+        return self.with_types(**dict.fromkeys(self.key_columns, "int"))
+
 
 @dataclass(frozen=True)
 class ExportField:
@@ -84,6 +98,12 @@ class Export:
     def numeric_fields(self) -> list[ExportField]:
         return [field for field in self.fields if field.type != "string"]
 
+    @property
+    def staged(self) -> Table:
+        """The staging table: a generated ``id``, the ``line_no`` and the typed fields."""
+        fields = (Field(field.name, field.type) for field in self.fields)
+        return Table(self.staging_table, (primary_key("id"), Field("line_no", "bigint", required=True), *fields))
+
     @property
     def text_ddl(self) -> str:
         return ", ".join(f"{name} string" for name in self.columns)
