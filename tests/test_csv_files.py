@@ -16,6 +16,7 @@ from stowline.plans.migration.ingest import holds_rows, ingest_csv, ingest_repor
 from stowline.session import settings
 from stowline.sources import csv_splits
 from stowline.sources.csv_files import file_records, read_csv, read_export, write_export
+from stowline.sources.scratch import materialize
 from tests.support import SCHEMAS, assert_same_rows, tuples
 
 PIECES = [*"ab \t,\"\n\\#'\xe9\U0001f4e6\N{LINE SEPARATOR}\N{BYTE ORDER MARK}", '""', "\r\n", "null"]
@@ -44,14 +45,24 @@ def fields_in_order(lines) -> list[tuple]:
     return [row[1:] for row in rows]
 
 
+def split_text_into(monkeypatch, size: int) -> None:
+    """Give the scan of the CSV text, and no other, splits of this many bytes."""
+
+    def scan(lines):
+        with settings(lines.sparkSession, {"spark.sql.files.maxPartitionBytes": str(size)}):
+            return materialize(lines)
+
+    monkeypatch.setattr(csv_splits, "materialize", scan)
+
+
 @pytest.fixture(params=[1, 12], ids=["whole", "in splits"])
-def read(request, spark, many_slices):
+def read(request, spark, many_slices, monkeypatch):
     """Reads a unit export whole, or in splits so small that many begin inside a quoted field."""
 
     def read_unit_export(path: Path, numbered_by: str | None = None):
         size = sum(file.stat().st_size for file in [path, *path.glob("*.csv")] if file.is_file())
-        with settings(spark, {"spark.sql.files.maxPartitionBytes": str(size // request.param + 1)}):
-            return read_export(spark, str(path), UNIT_EXPORT, numbered_by)
+        split_text_into(monkeypatch, size // request.param + 1)
+        return read_export(spark, str(path), UNIT_EXPORT, numbered_by)
 
     return read_unit_export
 
@@ -193,11 +204,11 @@ def test_any_file_is_bound_by_its_own_header_and_never_by_position(spark, tmp_pa
     assert tuples(rows, "a") == [("1", "2", None, None, None, None), ("3", "4", "5", "6", "7", "8")]
 
 
-def test_one_file_with_quoted_line_breaks_is_ingested_by_many_tasks(spark, store, tmp_path, many_slices):
+def test_one_file_with_quoted_line_breaks_is_ingested_by_many_tasks(store, tmp_path, many_slices, monkeypatch):
     records = [[str(number), f"first\r\nsecond {number}"] for number in range(2000)]
     (tmp_path / "any.csv").write_bytes(as_csv([["id", "note"], *records]).encode())
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        ingest_csv(str(tmp_path / "any.csv"), store, "any", {"id": "string"})
+    split_text_into(monkeypatch, 4096)
+    ingest_csv(str(tmp_path / "any.csv"), store, "any", {"id": "string"})
     assert len(store.read("any").inputFiles()) > 3
     assert_same_rows(store.read("any").collect(), records)
 
