@@ -171,8 +171,8 @@ def _rewrite(change: Transaction, table: Table, merged: DataFrame) -> Merged:
     """The rows are written once, with their actions, and read back from there."""
     rows_before, actions = change.tables[table.name].rows, Observation()
     tallies = (F.count_if(F.col("action") == action).alias(action) for action in ("inserted", "updated"))
-    rows_after = change.replace(table.name, conform(merged.observe(actions, *tallies), table, keep=["action"]))
+    rows_after = change.replace(table.name, merged.observe(actions, *tallies))
     verify_count(table.name, rows_before + actions.get["inserted"], rows_after)
-    written = change.read(table.name).select(*table.columns, "action")
+    written = change.read(table.name)
     change.drop_column(table.name, "action")
     return Merged(written, rows_before, **actions.get)
