@@ -48,9 +48,11 @@ def number_rows(
         counted = OrderedGroups.of(rows, within, order).with_running(**{name: total(F.lit(1))}).rows()
         return materialize(counted.select((F.col(name) + after).alias(name), *rows.columns))
 
-    sliced, last_slice = _sort_into_slices(rows, order, F.max(_slice()), bounds)
-    sizes = dict(sliced.groupBy(_slice()).count().collect()) if last_slice else {}
-    first_numbers = accumulate((sizes.get(index, 0) for index in range(last_slice or 0)), initial=after + 1)
+    # A sketch with room for every slice counts exactly, and does so during the write.
+    room = F.lit(max(shuffle_partitions(rows), len(bounds or ()) + 1))
+    sliced, counted = _sort_into_slices(rows, order, F.call_function("approx_top_k", _slice(), room, room * 4), bounds)
+    sizes = dict(counted or ())
+    first_numbers = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
     first_number = F.get(F.expr(f"array({_long_literals(first_numbers)})"), _slice())
     return sliced.select((first_number + _place_in_slice()).alias(name), *rows.columns)
 

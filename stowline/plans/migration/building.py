@@ -7,6 +7,7 @@ tables. With a ``scope``, each of its groups is built as if it were alone, with
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -31,17 +32,32 @@ from stowline.operators.ordering import number_rows, slice_bounds
 from stowline.session import concurrently
 
 
+class RentalSpread(NamedTuple):
+    """How the dated rentals are spread over people, units and line numbers. It shapes tasks and changes no result."""
+
+    hot_people: dict[int, int]
+    hot_units: dict[int, int]
+    line_bounds: list[float] | None
+
+    @classmethod
+    def of(cls, rentals: DataFrame, scope: Sequence[str] = ()) -> RentalSpread:
+        dated = rentals.where("rent_start_date IS NOT NULL")
+        hot = hot_keys(dated, [*scope, *PERSON_IDENTITY], [*scope, *UNIT_IDENTITY])
+        return cls(*hot, None if scope else slice_bounds(dated, "line_no"))
+
+
 def build_target(
     units: DataFrame, rentals: DataFrame, scope: Sequence[str] = (), merge_repeats: bool = True
 ) -> dict[str, DataFrame]:
     """All five tables by name, parents first, each with the ``scope`` columns and then exactly its own."""
-    facilities, keyed_units, tenants = concurrently(
+    facilities, keyed_units, tenants, spread = concurrently(
         units.sparkSession,
         lambda: build_facilities(units, scope),
         lambda: build_units(units, rentals, scope, merge_repeats),
         lambda: build_tenants(rentals, scope),
+        lambda: RentalSpread.of(rentals, scope),
     )
-    contracts = build_contracts(rentals, keyed_units, tenants, scope)
+    contracts = build_contracts(rentals, keyed_units, tenants, scope, spread)
     built = {
         FACILITY: facilities,
         UNIT: with_facility_keys(keyed_units, facilities, scope),
@@ -131,7 +147,13 @@ def build_tenants(rentals: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return number_rows(distinct_tenants(rentals, scope), ["line_no"], TENANT.key, within=scope).drop("line_no")
 
 
-def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def build_contracts(
+    rentals: DataFrame,
+    units: DataFrame,
+    tenants: DataFrame,
+    scope: Sequence[str] = (),
+    spread: RentalSpread | None = None,
+) -> DataFrame:
     """One contract per dated rental, matching tenant and matching unit, with that unit's ``monthlyrent``.
 
     Tenants match on name and email, so a person's second phone multiplies their contracts, as a unit's
@@ -139,11 +161,7 @@ def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, sc
     """
     person_key, unit_key = [*scope, *PERSON_IDENTITY], [*scope, *UNIT_IDENTITY]
     dated = rentals.where("rent_start_date IS NOT NULL")
-    (hot_people, hot_units), bounds = concurrently(
-        rentals.sparkSession,
-        lambda: hot_keys(dated, person_key, unit_key),
-        lambda: None if scope else slice_bounds(dated, "line_no"),
-    )
+    hot_people, hot_units, bounds = spread or RentalSpread.of(rentals, scope)
     tenant_keys, unit_keys = tenants.select(*person_key, TENANT.key), units.select(*unit_key, UNIT.key, "monthlyrent")
     with_tenant = salted_lookup(dated, tenant_keys, person_key, hot_people, "line_no", nulls_match=True)
     matched = salted_lookup(with_tenant, unit_keys, unit_key, hot_units, "line_no").select(
@@ -161,10 +179,13 @@ def build_contracts(rentals: DataFrame, units: DataFrame, tenants: DataFrame, sc
 
 def build_units_and_contracts(units: DataFrame, rentals: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The keyed units and their contracts, for jobs that need no facility table."""
-    keyed_units, tenants = concurrently(
-        units.sparkSession, lambda: build_units(units, rentals), lambda: build_tenants(rentals)
+    keyed_units, tenants, spread = concurrently(
+        units.sparkSession,
+        lambda: build_units(units, rentals),
+        lambda: build_tenants(rentals),
+        lambda: RentalSpread.of(rentals),
     )
-    return keyed_units, build_contracts(rentals, keyed_units, tenants)
+    return keyed_units, build_contracts(rentals, keyed_units, tenants, spread=spread)
 
 
 def with_unit_rents(contracts: DataFrame, units: DataFrame) -> DataFrame:
