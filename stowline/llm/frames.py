@@ -13,6 +13,8 @@ from stowline.sources.scratch import materialize, materialize_measuring
 # What tells two documents apart when findings are joined back to them, even if they share an id.
 DOCUMENT_KEY = ("doc_id", "text_hash")
 
+MAX_BITMAP_WORDS = 1 << 21
+
 _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
@@ -67,6 +69,20 @@ def unfolded(rows: DataFrame, *added: str) -> DataFrame:
     return rows.select(*(row[name].alias(name) for name in names), *added)
 
 
+def possibly_among(rows: DataFrame, keys: DataFrame, column: str, count: int) -> DataFrame:
+    """All the ``rows`` whose ``column`` is among ``count`` keys, and about one in 16 of the others, without a shuffle.
+
+    The keys are broadcast as a bitmap of their hashes, of at most ``MAX_BITMAP_WORDS`` words however many they
+    are. Beyond four keys a word it merely lets more of the others through.
+    """
+    hashed = F.xxhash64(column)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(min(count // 4 + 1, MAX_BITMAP_WORDS))).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), hashed.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word).agg(F.bit_or(bit).alias("bits"))
+    is_set = (word == bitmap["word"]) & (bit.bitwiseAND(bitmap["bits"]) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def documents_among(documents: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``documents`` for each ``DOCUMENT_KEY`` in ``keys``. Their texts are shuffled once at most."""
     # As one struct, a key with a null id still equals itself, and the join's shuffle also serves the next step.

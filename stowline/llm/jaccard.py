@@ -24,7 +24,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.batches import Batches, by_size, list_array, map_batches, run_starts, whole_groups
-from stowline.llm.frames import ceiling_of, document_key, documents_among, settle, settle_measuring, utf8
+from stowline.llm.frames import (
+    ceiling_of,
+    document_key,
+    documents_among,
+    possibly_among,
+    settle,
+    settle_measuring,
+    utf8,
+)
 from stowline.llm.prefix_filter import PrefixFilter
 from stowline.llm.shingles import TEXT_BYTES_PER_STEP, TokenOrders
 from stowline.operators.graph import connected_components
@@ -69,9 +77,10 @@ class JaccardJoin:
         profiles = map_batches(spread, _profile, schema, **self._tools)
         self._profiles = settle(profiles.withColumn("node", F.monotonically_increasing_id()))
         first = F.min(F.struct("key", "node", "n_shingles", "n_bytes", "needed")).alias("first")
-        worded = self._profiles.where("digest IS NOT NULL")
-        self._sets = settle(worded.groupBy("digest").agg(first).select("digest", "first.*"))
-        self._members = settle(self._neighbourhoods())
+        sets = self._profiles.dropna(subset="digest").groupBy("digest").agg(first, F.first("tokens").alias("tokens"))
+        self._sets = settle(sets.select("digest", "first.*", "tokens"))
+        self._members, measured = settle_measuring(self._neighbourhoods(), count=F.count("*"))
+        self._member_count = measured["count"]
 
     def members(self) -> DataFrame:
         """For each row, ``doc_id``, ``n_shingles`` and ``set_id``: the smallest id among documents with its set."""
@@ -96,8 +105,7 @@ class JaccardJoin:
 
     def _neighbourhoods(self) -> DataFrame:
         """One row for each set in each ``hood``, with how ``typical`` it is there and the ``places`` it takes."""
-        firsts = self._profiles.join(self._sets.select("node"), "node", "left_semi")
-        postings = firsts.select("node", F.explode("tokens").alias("token"))
+        postings = self._sets.select("node", F.explode("tokens").alias("token"))
         repeated = postings.groupBy("token").count().where("count > 1").select("token")
         shared = settle(lookup(postings, repeated, ["token"], "semi"))
         hopeful = shared.groupBy("node").count().join(self._sets, "node").where("count >= needed").select("node")
@@ -158,7 +166,7 @@ class JaccardJoin:
         return _by_tile(placed.withColumn("side", side), "hood", *both)
 
     def _with_texts(self, members: DataFrame) -> DataFrame:
-        wanted = self._texts.join(self._members.select("key"), "key", "left_semi")
+        wanted = possibly_among(self._texts, self._members, "key", self._member_count)
         return members.join(wanted.dropDuplicates(["key"]), "key")
 
     def _connect(self, tiles: DataFrame) -> DataFrame:
