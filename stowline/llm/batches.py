@@ -9,13 +9,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from stowline.shipping import ship_package
 
 Batches = Iterator[pa.RecordBatch]
 
 
-def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str, **parameters) -> DataFrame:
+def map_batches(rows: DataFrame, task: Callable[..., Batches], schema: str | StructType, **parameters) -> DataFrame:
     """Apply ``task(batches, **parameters)`` to each partition."""
     ship_package(rows.sparkSession)
     return rows.mapInArrow(partial(task, **parameters), schema)

@@ -2,13 +2,14 @@
 
 Only a document longer than a sequence is cut. Pieces that fill a sequence need no packing. The others are dealt
 at random into pools of bounded size, so each pool has the corpus's mix of lengths whatever its sources are, and
-the pools are packed side by side. Only lengths go to the pools, never tokens.
+the pools are packed side by side. A pool streams through its task longest first, so only its open bins are held.
 """
 
 from __future__ import annotations
 
 import math
 import os
+from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stowline.llm.batches import Batches, binary_array, by_size, map_batches, offsets_of, ranges
-from stowline.llm.frames import settle, settle_measuring, text_or_empty, unfolded, whole_row
+from stowline.llm.frames import settle_measuring, text_or_empty, unfolded, whole_row
 from stowline.llm.tokens import worker_encoder
 from stowline.operators.partitioning import use_all_cores
-from stowline.shipping import ship_package
 
 PIECES_PER_POOL = 200_000
 _TEXT_BYTES_PER_STEP = 4 << 20
@@ -100,19 +100,13 @@ def pack(pieces: DataFrame, capacity: int, pieces_per_pool: int = PIECES_PER_POO
         raise ValueError(f"{counts['unfit']} pieces have no length from 1 to {capacity}")
 
     pools = max(math.ceil(counts["short"] / pieces_per_pool), 1)
-    short = rows.where(F.col("length") < capacity).select(
-        "piece_id", "length", F.pmod(F.xxhash64("piece_id"), F.lit(pools)).alias("pool")
-    )
-    ship_package(pieces.sparkSession)
-    places = (
-        short.repartition(max(pools, 2), "pool")
-        .groupBy("pool")
-        .applyInArrow(lambda pool: _pack_pool(pool, capacity), "piece_id bigint, sequence_id bigint, offset bigint")
-    )
-    placed = rows.join(settle(places), "piece_id", "left").withColumns(
-        {"sequence_id": F.coalesce("sequence_id", "piece_id"), "offset": F.coalesce("offset", F.lit(0))}
-    )
-    return unfolded(placed, "sequence_id", "offset")
+    pool = F.pmod(F.xxhash64("piece_id"), F.lit(pools)).cast("int")
+    short = rows.where(F.col("length") < capacity).withColumn("pool", pool).repartitionById(pools, "pool")
+    alone = {"sequence_id": F.col("piece_id"), "offset": F.lit(0).cast("bigint")}
+    full = rows.where(F.col("length") == capacity).withColumns(alone).select("row", *alone)
+    longest_first = short.sortWithinPartitions("pool", F.desc("length"), "piece_id")
+    placed = map_batches(longest_first, _pack_pools, full.schema, capacity=capacity)
+    return unfolded(placed.unionByName(full), *alone)
 
 
 def sequences(packed: DataFrame) -> DataFrame:
@@ -152,14 +146,14 @@ def _cut_batches(batches: Batches, definition: Broadcast, capacity: int, end_id:
         )
 
 
-def _pack_pool(pool: pa.Table, capacity: int) -> pa.Table:
-    """Put each piece, longest first, into the tightest bin that holds it. A bin takes its first piece's id."""
-    pool = pool.sort_by([("length", "descending"), ("piece_id", "ascending")])
-    bins = OpenBins(capacity)
-    sequence_ids, offsets = [], []
-    for piece_id, length in zip(pool["piece_id"].to_pylist(), pool["length"].to_pylist()):
-        bin_id, room = bins.take_tightest(length) or (piece_id, capacity)
-        bins.add(bin_id, room - length)
-        sequence_ids.append(bin_id)
-        offsets.append(capacity - room)
-    return pa.table({"piece_id": pool["piece_id"], "sequence_id": sequence_ids, "offset": offsets})
+def _pack_pools(batches: Batches, capacity: int) -> Batches:
+    """Put each piece into the tightest bin of its pool that holds it. A bin takes its first piece's id."""
+    pools: dict[int, OpenBins] = defaultdict(lambda: OpenBins(capacity))
+    for batch in batches:
+        sequence_ids, offsets = np.empty((2, batch.num_rows), np.int64)
+        pieces = zip(*(batch[name].to_pylist() for name in ("pool", "piece_id", "length")))
+        for row, (pool, piece_id, length) in enumerate(pieces):
+            bin_id, room = pools[pool].take_tightest(length) or (piece_id, capacity)
+            pools[pool].add(bin_id, room - length)
+            sequence_ids[row], offsets[row] = bin_id, capacity - room
+        yield pa.record_batch({"row": batch["row"], "sequence_id": sequence_ids, "offset": offsets})
