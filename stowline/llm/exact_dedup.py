@@ -63,14 +63,14 @@ class DigestIndex:
 
     def unseen(self, digests: DataFrame) -> DataFrame:
         """From ``(doc_id, digest)`` rows, an entry under the largest id for each digest that the index lacks."""
-        offered = digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"))
+        # Settled first, or Spark would move the join below the aggregation and send all copies to one task.
+        offered = settle(digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id")))
         return offered.join(self.entries().select("digest").hint("merge"), "digest", "left_anti")
 
     def admit(self, digests: DataFrame) -> None:
         """Append the ``unseen`` entries, one sorted file per bucket. Doing it again after a failure is harmless."""
-        entries = settle(self.unseen(digests))
         with thrifty_writes(self.spark):
-            entries.repartition(self.buckets, "digest").write.insertInto(self._table)
+            self.unseen(digests).repartition(self.buckets, "digest").write.insertInto(self._table)
 
 
 def mark_copies(documents: DataFrame, index: DigestIndex, waves: int = 2) -> DataFrame:
