@@ -18,11 +18,12 @@ MAX_BITMAP_WORDS = 1 << 21
 _WRITE_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     "spark.sql.parquet.compression.codec": "zstd",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
 }
 
 
 def thrifty_writes(spark: SparkSession) -> AbstractContextManager:
-    """Compress what is written inside the block well, and free each write's shuffle files as soon as it ends."""
+    """For the writes inside the block: compress well, hand Python small batches, and free shuffle files at once."""
     return settings(spark, _WRITE_SETTINGS)
 
 

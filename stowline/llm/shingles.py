@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 
 from stowline.llm.batches import Batches, binary_array, by_size, flat_bytes, map_batches, offsets_of, ranges, scrambled
 
-TEXT_BYTES_PER_STEP = 4 << 20
+TEXT_BYTES_PER_STEP = 2 << 20
 
 _CELLS = 1 << 19
 _TABLE_SLICES = 32
