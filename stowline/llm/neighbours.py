@@ -25,9 +25,11 @@ from stowline.llm.frames import settle, settle_measuring
 from stowline.shipping import ship_package
 
 SHARD_SIZE = 16_384
-QUERY_BLOCK_SIZE = 512
+# Every shard is copied once for each block, so a block should not be much smaller than a shard.
+QUERY_BLOCK_SIZE = 16_384
 
 _STRING_BITS = 32
+_QUERIES_PER_DESCENT = 512
 _VECTORS_PER_PRODUCT = 1024
 _SHARD_SCHEMA = "dimensions int, shard bigint, ids binary, vectors binary, strings binary, members binary"
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
@@ -84,7 +86,7 @@ class _Shard:
         self.ids = np.frombuffer(stored["ids"], np.int64)
         self.vectors = np.frombuffer(stored["vectors"]).reshape(len(self.ids), -1)
         self.strings = np.frombuffer(stored["strings"], np.uint32).reshape(trees, -1)
-        self.members = np.frombuffer(stored["members"], np.int32)
+        self.members = np.frombuffer(stored["members"], np.min_scalar_type(len(self.ids)))
         self.centre = self.vectors.mean(axis=0)
         radii = np.linalg.norm(self.vectors - self.centre, axis=1)
         self.inner, self.outer = float(radii.min()), float(radii.max())
@@ -168,7 +170,7 @@ def _grow_shard(rows: pa.Table, trees: int, seed: int) -> pa.Table:
         "ids": rows["vec_id"].to_numpy(),
         "vectors": vectors,
         "strings": np.take_along_axis(strings, members, axis=1),
-        "members": members.astype(np.int32),
+        "members": members.astype(np.min_scalar_type(len(vectors))),
     }
     name = {column: rows[column][:1] for column in ("dimensions", "shard")}
     return pa.table(name | {column: [values.tobytes()] for column, values in arrays.items()})
@@ -179,7 +181,11 @@ def _search_shard(stored: pa.Table, queries: pa.Table, trees: int, seed: int, k:
         return _FOUND.empty_table()
     shard = _Shard(stored.to_pylist()[0], trees)
     query_ids, vectors = queries["vec_id"].to_numpy(), _matrix(queries)
-    starts, ends = shard.descend(_hash_strings(vectors - shard.centre, trees, seed))
-    ids, distances = zip(*(shard.ascend(*query, k, recall) for query in zip(query_ids, vectors, starts, ends)))
+    answers = []
+    for first in range(0, len(query_ids), _QUERIES_PER_DESCENT):
+        step = slice(first, first + _QUERIES_PER_DESCENT)
+        starts, ends = shard.descend(_hash_strings(vectors[step] - shard.centre, trees, seed))
+        answers += [shard.ascend(*query, k, recall) for query in zip(query_ids[step], vectors[step], starts, ends)]
+    ids, distances = zip(*answers)
     asking = np.repeat(query_ids, [len(each) for each in ids])
     return pa.table([asking, np.concatenate(ids), np.concatenate(distances)], schema=_FOUND)

@@ -52,3 +52,11 @@ def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     found = Forest.build(vectors).search(vectors.where("vec_id NOT IN (2, 3)"))
     assert tuples(found, "query_id", "rank") == [(0, 1, 2, 1.0), (0, 2, 3, 1.0)]
     assert Forest.build(frame(spark, [], VECTORS)).search(vectors).isEmpty()
+
+
+def test_the_size_of_the_query_blocks_changes_no_answer(spark):
+    points = np.random.default_rng(5).standard_normal((700, 6)).tolist()
+    vectors = spark.createDataFrame(list(enumerate(points)), "vec_id bigint, embedding array<double>")
+    forest = Forest.build(vectors, trees=8, shard_size=400)
+    at_once, in_blocks = (sorted(forest.search(vectors, k=3, block_size=size).collect()) for size in (1000, 100))
+    assert at_once == in_blocks and len(at_once) == 3 * len(points)
