@@ -9,6 +9,7 @@ from __future__ import annotations
 import gzip
 import io
 import re
+import zlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
 from typing import BinaryIO
@@ -24,6 +25,8 @@ from stowline.operators.joins import lookup
 
 # Below this size, a revisit record saves little over the payload itself.
 MIN_REVISIT_BYTES = 1000
+# A file is read by one task. With pages of 100 KB, this many make 1 GB before compression.
+RECORDS_PER_FILE = 10_000
 
 # Fixed strings of the WARC 1.1 standard.
 _RECORD_END = "\r\n\r\n"
@@ -92,12 +95,13 @@ def page_id_in(record_id: Column) -> Column:
     return F.regexp_extract(record_id, r"^<urn:page:(-?\d+)>$", 1).try_cast("bigint")
 
 
-def write_warc(records: DataFrame, path: str) -> None:
-    """Write the records as gzipped WARC files, one per partition, into a new folder."""
+def write_warc(records: DataFrame, path: str, records_per_file: int = RECORDS_PER_FILE) -> None:
+    """Write the records into a new folder, as gzipped WARC files that do not grow with the partitions."""
     # Spark's text writer passes any bytes through, and commits a task's file only once the task has succeeded.
     lines = records.select(F.concat("header", "payload").cast("string"))
+    options = {"zlib.compress.level": "BEST_SPEED", "maxRecordsPerFile": records_per_file}
     with thrifty_writes(records.sparkSession):
-        lines.write.option("zlib.compress.level", "BEST_SPEED").text(path, compression="gzip", lineSep=_RECORD_END)
+        lines.write.options(**options).text(path, compression="gzip", lineSep=_RECORD_END)
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -127,7 +131,7 @@ def _parse_files(batches: Batches) -> Batches:
     headers, payloads, size = [], [], 0
     for batch in batches:
         for path, content in zip(batch["path"], batch["content"]):
-            for header, payload in _records_in(_unpacked(content.as_py()), path.as_py()):
+            for header, payload in _records_of_file(content.as_py(), path.as_py()):
                 headers.append(header)
                 payloads.append(payload)
                 size += len(header) + len(payload)
@@ -138,8 +142,12 @@ def _parse_files(batches: Batches) -> Batches:
         yield pa.record_batch({"header": headers, "payload": payloads})
 
 
-def _unpacked(stored: bytes) -> BinaryIO:
-    return gzip.GzipFile(fileobj=io.BytesIO(stored)) if stored.startswith(_GZIP_MAGIC) else io.BytesIO(stored)
+def _records_of_file(stored: bytes, path: str) -> Iterator[tuple[bytes, bytes]]:
+    stream = io.BytesIO(stored)
+    try:
+        yield from _records_in(gzip.GzipFile(fileobj=stream) if stored.startswith(_GZIP_MAGIC) else stream, path)
+    except (EOFError, gzip.BadGzipFile, zlib.error) as damage:
+        raise MalformedArchive(f"{path}: cannot be unpacked: {damage}") from damage
 
 
 def _records_in(stream: BinaryIO, path: str) -> Iterator[tuple[bytes, bytes]]:

@@ -83,3 +83,17 @@ def test_an_altered_payload_or_a_broken_file_fails_the_job(spark, tmp_path):
 def test_no_pages_give_no_records(spark, tmp_path):
     frame(spark, [], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     assert queries.archive_pages(spark, str(tmp_path)).isEmpty()
+
+
+def test_a_large_partition_becomes_several_files_and_a_cut_one_is_named(spark, tmp_path):
+    pages = spark.range(25).selectExpr("id AS page_id", "'' AS url", "string(id) AS html")
+    records = warc.page_records(pages, datetime(2026, 1, 1)).repartition(1)
+    warc.write_warc(records, str(tmp_path / "out"), records_per_file=10)
+    files = list((tmp_path / "out").glob("part-*"))
+    assert len(files) == 3
+    assert sorted(warc.read_warc(spark, str(tmp_path / "out")).collect()) == sorted(records.collect())
+
+    # The damage is made up for the test.
+    (tmp_path / "cut.warc.gz").write_bytes(files[0].read_bytes()[:-20])
+    with pytest.raises(Exception, match=r"cut\.warc\.gz: cannot be unpacked"):
+        warc.read_warc(spark, str(tmp_path / "cut.warc.gz")).collect()
