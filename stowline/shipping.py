@@ -5,6 +5,7 @@ from __future__ import annotations
 import io
 import zipfile
 from pathlib import Path
+from threading import Lock
 
 from pyspark.sql import SparkSession
 
@@ -12,20 +13,27 @@ from stowline.sources.scratch import application_folder
 
 _ARCHIVE = "stowline.zip"
 _supplied_applications: set[str] = set()
+# Jobs run side by side, and Spark refuses a second file of the same name.
+_one_at_a_time = Lock()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make the package importable in Python workers, so that it need not be installed on every machine."""
     context = spark.sparkContext
     package = Path(__file__).parent
-    # A package that is itself inside an archive came with spark-submit's --py-files.
-    if context.applicationId in _supplied_applications or not package.is_dir():
-        return
+    with _one_at_a_time:
+        # A package that is itself inside an archive came with spark-submit's --py-files.
+        if context.applicationId in _supplied_applications or not package.is_dir():
+            return
+        folder = application_folder(spark)
+        folder.publish(_ARCHIVE, _zipped(package))
+        context.addPyFile(f"{folder.path}/{_ARCHIVE}")
+        _supplied_applications.add(context.applicationId)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for source in package.rglob("*.py"):
             archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    folder = application_folder(spark)
-    folder.publish(_ARCHIVE, content.getvalue())
-    context.addPyFile(f"{folder.path}/{_ARCHIVE}")
-    _supplied_applications.add(context.applicationId)
+    return content.getvalue()
