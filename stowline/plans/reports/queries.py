@@ -61,7 +61,7 @@ def tenant_statements(spark: SparkSession, folder: str) -> DataFrame:
 
 def rent_per_area(spark: SparkSession, folder: str) -> DataFrame:
     """Rent per square foot across facilities and unit types."""
-    return pricing.rent_per_area(*_stored(spark, folder, UNIT))
+    return pricing.rent_per_area(Dataset(spark, folder).stored_for_filtering(UNIT))
 
 
 def _stored(spark: SparkSession, folder: str, *tables: Table) -> list[DataFrame]:

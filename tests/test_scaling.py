@@ -14,6 +14,7 @@ from stowline.operators.graph import follow_to_roots
 from stowline.operators.joins import touched_by
 from stowline.operators.ordering import number_rows, slice_bounds
 from stowline.operators.partitioning import spread_before_growth, use_all_cores
+from stowline.session import settings
 from stowline.sources.scratch import materialize, scratch_path, scratch_scope
 from tests.support import data_folder, final_plan, tuples
 
@@ -37,6 +38,11 @@ def test_paid_invoices_are_left_out_before_copies_are_dropped(spark):
     assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(invoicebalance", plan_of(spark, "receivables_aging"))
 
 
+def test_units_without_rent_are_left_out_before_copies_are_dropped(spark):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert re.search(r"PushedFilters: \[[^\]]*GreaterThan\(monthlyrent", plan_of(spark, "rent_per_area"))
+
+
 def test_the_orphan_check_drops_copies_only_among_the_orphans(spark):
     plan = plan_of(spark, "check_foreign_keys")
     assert plan.rindex("Aggregate") < plan.index("Union")
