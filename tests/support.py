@@ -5,15 +5,17 @@ from __future__ import annotations
 import io
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from stowline.model import EXPORTS, TARGET_TABLES
+from stowline.session import settings
 from stowline.sources.dataset import COPY_NAMES, FEED, FEED_DDL, FILES, FILES_DDL
 
 SCHEMAS = {
@@ -98,6 +100,67 @@ def rows_scanned(frame: DataFrame) -> int:
     return beneath(frame._jdf.queryExecution().executedPlan())
 
 
+class Work(NamedTuple):
+    """What an action returned, and what its tasks moved."""
+
+    result: object
+    shuffled_bytes: int
+    shuffled_rows: int
+    written_bytes: int
+
+
+def work_of(spark: SparkSession, action: Callable[[], object]) -> Work:
+    """Run an action as if no table were small enough for Spark to broadcast, and add up its stages."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+
+    def stages():
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = spark.sparkContext._gateway.new_array(jvm.double, 0)
+        newest_first = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while newest_first.hasNext():
+            yield newest_first.next()
+
+    last_before = next((stage.stageId() for stage in stages()), -1)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        result = action()
+    totals = [0, 0, 0]
+    for stage in stages():
+        if stage.stageId() <= last_before:
+            break
+        moved = stage.shuffleWriteBytes(), stage.shuffleWriteRecords(), stage.outputBytes()
+        totals = [total + more for total, more in zip(totals, moved)]
+    return Work(result, *totals)
+
+
+# The least that the emails of ``bulky_exports`` weigh in a shuffle, which shows whether whole lines were moved.
+EMAIL_BYTES = 4000 * 80
+
+
+def bulky_exports(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Ten units and 4000 rentals. The people are made up for the tests, with long random emails."""
+    units = spark.range(10, numPartitions=1).selectExpr(
+        "id + 2 AS line_no",
+        "'North' AS facility_name",
+        "string(id) AS unit_number",
+        "'5x5x8 (WxLxH)' AS unit_size",
+        "'Standard' AS unit_type",
+    )
+    rentals = spark.range(4000, numPartitions=2).selectExpr(
+        "id + 2 AS line_no",
+        "'North' AS facility_name",
+        "string(id % 10) AS unit_number",
+        "'Ann' AS first_name",
+        "'Lee' AS last_name",
+        "'555' AS phone",
+        "left(sha2(string(id), 512), 88) || '@a.example' AS email",
+        "string(date_add('2024-01-01', int(id / 10))) AS rent_start_date",
+        "'' AS rent_end_date",
+        "'50' AS monthly_rent",
+        "'0' AS current_rent_owed",
+    )
+    return units, rentals
+
+
 def edit_distance(a: str, b: str, limit: int) -> int:
     """The edit distance by trying every edit; some number above ``limit`` if it is greater."""
     shared = len(os.path.commonprefix([a, b]))
