@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from stowline.operators.dedup import latest_per_key
 from stowline.operators.joins import touched_by
+from stowline.operators.sieve import Sieve
 from stowline.sources.store import Store, Transaction
 
 # An upserted table is rewritten when it has doubled since the last time, and has at least this many rows.
 MIN_ROWS_TO_COMPACT = 1_000_000
 
 _BUCKETS = 1 << 20
-# A batch that touches more buckets than this would read most row groups anyway, so it names none.
+# A batch that touches more buckets than this would read most row groups anyway, so it sifts the rows instead.
 _MOST_BUCKETS_NAMED = 1 << 15
 _BUCKET = "_bucket"
 _REVISION = "_revision"
@@ -45,6 +46,8 @@ class History:
             buckets = only.select(self._bucket()).distinct().take(_MOST_BUCKETS_NAMED + 1)
             if len(buckets) <= _MOST_BUCKETS_NAMED:
                 rows = rows.where(f"{_BUCKET} IN ({', '.join(str(bucket) for (bucket,) in buckets) or 'NULL'})")
+            else:
+                rows = Sieve.of(only, self.key).possible(rows)
             rows = touched_by(rows, only, self.key)
         return rows.drop(_BUCKET)
 
@@ -87,6 +90,11 @@ class KeyedTable:
         """The current rows, or ``only`` those equal to a row of that frame in ``sought_by``."""
         return self._current(source, only).drop(_REVISION)
 
+    def read_where(self, source: Store | Transaction, lasting: Column) -> DataFrame:
+        """The current rows that meet a condition which, once true of a key, is true of all its later rows."""
+        revisions = self._revisions.read(source).where(lasting)
+        return latest_per_key(revisions, self.key, [*self.order, _REVISION]).drop(_REVISION)
+
     @property
     def _revisions(self) -> History:
         return History(self.name, self.sought_by)

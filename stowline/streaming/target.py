@@ -30,10 +30,12 @@ from stowline.operators.dedup import first_appearances, latest_per_key
 from stowline.operators.joins import lookup, stack
 from stowline.operators.merge import highest_key
 from stowline.operators.ordering import number_rows
+from stowline.operators.ranks import words_with_strays
+from stowline.operators.sieve import Sieve, without_keys
 from stowline.plans.migration.building import build_invoices, first_units, identified_units
 from stowline.plans.migration.screening import screen_rentals
-from stowline.sources.scratch import materialize
-from stowline.sources.store import Store, Transaction
+from stowline.sources.scratch import materialize, scratch_scope
+from stowline.sources.store import Store, Transaction, verify_count
 from stowline.streaming.rentals import FEED_ORDER, register
 from stowline.streaming.sinks import start_writing
 from stowline.streaming.tables import History, KeyedTable
@@ -41,6 +43,7 @@ from stowline.streaming.tables import History, KeyedTable
 FEED_REJECTS = "feed_rejects"
 
 _UNITS = History("unit_index", UNIT_IDENTITY)
+_MIGRATED = History("contract_index", (UNIT.key, "startdate"))
 _LEDGER = KeyedTable("contract_ledger", (*RENTAL_IDENTITY, CONTRACT.key), sought_by=RENTAL_IDENTITY)
 _FIXED = (CONTRACT.key, INVOICE.key, UNIT.key, "monthlyrent", "migrated")
 _TERMS = ("enddate", "currentamountowed", *FEED_ORDER)
@@ -62,10 +65,11 @@ def feed_into_target(
         units = materialize(_UNITS.read(change, only=named))
         screened = screen_rentals(lines.withColumn("line_no", F.col("feed_id")), units, dates=dates, keep=FEED_ORDER)
         judged = screened.withColumn("reason", F.coalesce("reason", F.when(F.isnull("startdate"), "no_start")))
-        change.append(FEED_REJECTS, lines.join(judged.select("feed_id", "reason").dropna(), "feed_id"))
+        reasons = judged.select("feed_id", "reason").dropna()
+        change.append(FEED_REJECTS, Sieve.of(reasons, ["feed_id"]).possible(lines).join(reasons, "feed_id"))
         owing = judged.where("reason IS NULL").withColumn("currentamountowed", as_money(F.col("current_rent_owed")))
         statements = owing.select(*RENTAL_IDENTITY, *TENANT_IDENTITY, *_TERMS)
-        _apply(latest_per_key(statements, RENTAL_IDENTITY, FEED_ORDER), units, change)
+        _apply(materialize(latest_per_key(statements, RENTAL_IDENTITY, FEED_ORDER)), units, change)
 
     with target.transaction() as change:
         if not change.has(_LEDGER.name):
@@ -81,8 +85,8 @@ def current_target(source: Store | Transaction) -> dict[str, DataFrame]:
     tables = {table.name: version.read(table.name) for table in TARGET_TABLES}
     # Once another job has replaced the tables, the ledger no longer speaks of their rows.
     if version.has(_LEDGER.name) and set(version.notes[_LEDGER.name]["folders"]) <= set(_folders(version)):
-        changed = build_invoices(_LEDGER.read(version).where("feed_id IS NOT NULL"))
-        for table in _CHANGING:
+        changed = build_invoices(_fed_contracts(version))
+        for table in () if version.notes[_LEDGER.name].get("folded") else _CHANGING:
             untouched = tables[table.name].join(changed.select(table.key), table.key, "anti")
             tables[table.name] = untouched.unionByName(conform(changed, table))
     return tables
@@ -90,19 +94,21 @@ def current_target(source: Store | Transaction) -> dict[str, DataFrame]:
 
 def fold_changes(target: Store) -> None:
     """Rewrite the contracts and invoices as they now are, for readers that do not go through ``current_target``."""
-    with target.transaction() as change:
+    with scratch_scope(target.spark), target.transaction() as change:
         _require_unchanged(change)
-        tables = current_target(change)
-        change.replace_all({table.name: tables[table.name] for table in _CHANGING})
-        _note_tables(change, change.notes[_LEDGER.name]["highest"])
+        changed, tables = build_invoices(materialize(_fed_contracts(change))), {}
+        for table in _CHANGING:
+            untouched = without_keys(change.read(table.name), changed, [table.key])
+            tables[table.name] = untouched.unionByName(conform(changed, table))
+        change.replace_all(tables)
+        _note_tables(change, change.notes[_LEDGER.name]["highest"], folded=True)
 
 
 def feed_outcomes(target: Store) -> DataFrame:
     """Per rental in the feed: whether it was ``updated`` or ``inserted``, and its first contract as stored."""
     tables = current_target(target)
-    rentals = (
-        _LEDGER.read(target)
-        .where("feed_id IS NOT NULL")
+    rentals = materialize(
+        _fed_contracts(target)
         .groupBy(*RENTAL_IDENTITY)
         .agg(
             F.when(F.bool_or("migrated"), "updated").otherwise("inserted").alias("action"),
@@ -111,29 +117,60 @@ def feed_outcomes(target: Store) -> DataFrame:
             F.min_by(INVOICE.key, CONTRACT.key).alias(INVOICE.key),
         )
     )
-    contracts = rentals.join(tables[CONTRACT.name].drop("startdate"), CONTRACT.key)
-    billed = contracts.join(tables[INVOICE.name].drop(CONTRACT.key), INVOICE.key)
-    return lookup(billed, tables[TENANT.name], [TENANT.key]).select(
+    contracts, invoices = (Sieve.of(rentals, [table.key]).possible(tables[table.name]) for table in _CHANGING)
+    tenants = Sieve.of(contracts, [TENANT.key]).possible(tables[TENANT.name])
+    billed = rentals.join(contracts.drop("startdate"), CONTRACT.key).join(invoices.drop(CONTRACT.key), INVOICE.key)
+    return lookup(billed, tenants, [TENANT.key]).select(
         *(*RENTAL_IDENTITY, "action", "contracts", CONTRACT.key, UNIT.key, *TENANT_IDENTITY),
         *("enddate", "currentamountowed", *INVOICE.columns[2:]),
     )
 
 
+def _fed_contracts(source: Store | Transaction) -> DataFrame:
+    """The ledger's current row for each contract of which the feed has spoken."""
+    return _LEDGER.read_where(source, F.isnotnull("feed_id"))
+
+
 def _open_ledger(change: Transaction) -> None:
     """Index the migrated units and contracts. It is the only step that reads the whole target."""
     units = identified_units(change.read(UNIT.name), change.read(FACILITY.name))
-    _UNITS.replace(first_units(units), change)
-    first_invoices = first_appearances(change.read(INVOICE.name), [CONTRACT.key], INVOICE.key)
-    contracts = lookup(change.read(CONTRACT.name).join(first_invoices, CONTRACT.key), units, [UNIT.key])
-    unheard_of = "TRUE AS migrated", "CAST(NULL AS timestamp_ntz) AS exported_at", "CAST(NULL AS bigint) AS feed_id"
-    _LEDGER.upsert(_ledger_rows(contracts.selectExpr("*", *unheard_of)), change)
-    if change.tables[_LEDGER.name].rows != change.tables[CONTRACT.name].rows:
-        raise VerificationFailed("the feed needs a migrated target, in which every contract has an invoice")
+    _UNITS.replace(units.select(*UNIT_IDENTITY, UNIT.key, "monthlyrent"), change)
+    billed = _with_first_invoices(change.read(CONTRACT.name), change.read(INVOICE.name))
+    keys = billed.select(*_MIGRATED.key, CONTRACT.key, INVOICE.key, TENANT.key)
+    verify_count(_MIGRATED.name, change.tables[CONTRACT.name].rows, _MIGRATED.replace(keys, change))
+    _LEDGER.upsert(_ledger_rows(_unheard_of(lookup(billed, units, [UNIT.key]))).limit(0), change)
     _note_tables(change, {table.key: highest_key(change.read(table.name), table.key) for table in _CHANGING})
 
 
+def _with_first_invoices(contracts: DataFrame, invoices: DataFrame) -> DataFrame:
+    """Add each contract's lowest ``invoiceid``. A load gives it the contract's key, so only exceptions are joined."""
+    if words_with_strays(contracts, invoices, CONTRACT.key).count():
+        raise VerificationFailed("the feed needs a migrated target, in which every contract has an invoice")
+    exceptions = Sieve.of(invoices.where(F.col(INVOICE.key) != F.col(CONTRACT.key)), [CONTRACT.key])
+    firsts = first_appearances(exceptions.possible(invoices), [CONTRACT.key], INVOICE.key)
+    others, alike = exceptions.split(contracts)
+    return stack([alike.withColumn(INVOICE.key, F.col(CONTRACT.key)), others.join(firsts, CONTRACT.key)])
+
+
+def _contracts_of(rentals: DataFrame, units: DataFrame, change: Transaction) -> DataFrame:
+    """The rentals' contracts: from the ledger, or from the index if the feed speaks of them for the first time."""
+    fed = materialize(_LEDGER.read(change, only=rentals))
+    # A ledger that was opened without an index holds the migrated contracts itself.
+    if not change.has(_MIGRATED.name):
+        return fed
+    others = lookup(rentals.select(*RENTAL_IDENTITY), fed.select(*RENTAL_IDENTITY), RENTAL_IDENTITY, "anti")
+    sought = materialize(lookup(others, units, UNIT_IDENTITY, "inner"))
+    migrated = lookup(_MIGRATED.read(change, only=sought), sought, _MIGRATED.key, "inner")
+    return stack([fed, materialize(_unheard_of(migrated))])
+
+
+def _unheard_of(migrated: DataFrame) -> DataFrame:
+    no_line = "CAST(NULL AS timestamp_ntz) AS exported_at", "CAST(NULL AS bigint) AS feed_id"
+    return migrated.selectExpr("*", "TRUE AS migrated", *no_line)
+
+
 def _apply(winners: DataFrame, units: DataFrame, change: Transaction) -> None:
-    known = materialize(_LEDGER.read(change, only=winners))
+    known = _contracts_of(winners, units, change)
     standing = known.groupBy(*RENTAL_IDENTITY).agg(
         F.max(F.struct(*FEED_ORDER)).alias("held"), F.bool_or("migrated").alias("keeps_tenant")
     )
@@ -146,7 +183,8 @@ def _apply(winners: DataFrame, units: DataFrame, change: Transaction) -> None:
     revised = lookup(fixed, offers, RENTAL_IDENTITY, "inner")
     revised = revised.withColumn(TENANT.key, F.coalesce("kept_tenant", TENANT.key))
     highest = change.notes[_LEDGER.name]["highest"]
-    counted = number_rows(lookup(offers.where("held IS NULL"), units, UNIT_IDENTITY), RENTAL_IDENTITY, "count")
+    placed = lookup(offers.where("held IS NULL"), first_units(units), UNIT_IDENTITY)
+    counted = number_rows(placed.drop(*TENANT_IDENTITY), RENTAL_IDENTITY, "count")
     continuing = {key: F.col("count") + last for key, last in highest.items()}
     new = counted.withColumns(continuing).withColumn("migrated", F.lit(False))
 
@@ -160,10 +198,11 @@ def _ledger_rows(contracts: DataFrame) -> DataFrame:
     return contracts.select(*RENTAL_IDENTITY, *_FIXED, TENANT.key, *_TERMS)
 
 
-def _note_tables(change: Transaction, highest: dict[str, int]) -> None:
+def _note_tables(change: Transaction, highest: dict[str, int], folded: bool = False) -> None:
+    """``folded`` says that the tables hold all of the ledger's changes, until the next batch."""
     for table in _CHANGING:
         change.limit_folders(table.name)
-    change.notes[_LEDGER.name] = {"highest": highest, "folders": _folders(change)}
+    change.notes[_LEDGER.name] = {"highest": highest, "folders": _folders(change), "folded": folded}
 
 
 def _require_unchanged(change: Transaction) -> None:
