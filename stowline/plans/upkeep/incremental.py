@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -39,12 +39,16 @@ _REPORTED_AMOUNTS = {UNIT.name: "monthlyrent", CONTRACT.name: "currentamountowed
 
 @dataclass(frozen=True)
 class Merged:
-    """A table after a merge: all its ``rows``, each with its ``action``, and the counts."""
+    """A table after a merge: all its ``rows``, each with its ``action``, and the counts.
+
+    For the tenants, ``people`` tells how the rentals were parted to key them.
+    """
 
     rows: DataFrame
     rows_before: int
     inserted: int
     updated: int = 0
+    people: building.People | None = None
 
 
 def merge_staged(staging: Store, target: Store, dates: DateRules = USUAL_DATES) -> dict[str, Merged]:
@@ -77,9 +81,13 @@ def append_facilities(change: Transaction, units: DataFrame) -> Merged:
 
 def append_tenants(change: Transaction, rentals: DataFrame) -> Merged:
     """Add the tenants whose cleaned name, email and phone no stored tenant has, keyed by first appearance."""
-    people = building.distinct_tenants(rentals)
-    new = unseen_rows(change.read(TENANT.name), people, TENANT.key, TENANT_IDENTITY, ["line_no"])
-    return _append(change, TENANT, new)
+    stored = change.read(TENANT.name)
+    people = building.People.of(rentals, stored)
+    if people:
+        new = people.new_tenants()
+    else:
+        new = unseen_rows(stored, building.distinct_tenants(rentals), TENANT.key, TENANT_IDENTITY, ["line_no"])
+    return replace(_append(change, TENANT, new), people=people)
 
 
 def upsert_units(change: Transaction, units: DataFrame, rentals: DataFrame) -> Merged:
