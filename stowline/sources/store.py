@@ -29,7 +29,7 @@ from stowline.errors import ConcurrentChange, SchemaMismatch, TableExists, Table
 from stowline.operators.joins import stack
 from stowline.session import concurrently
 from stowline.sources.folders import Folder
-from stowline.sources.scratch import scratch_path
+from stowline.sources.scratch import parquet_options, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -239,11 +239,12 @@ class Transaction:
                 log.info("wrote and verified %d rows for %s", written.rows, table)
 
     def _write(self, table: str, rows: DataFrame) -> StoredTable:
-        folder, sent, options = f"tables/{table}/{uuid4().hex}", Observation(), {}
+        folder, sent, options = f"tables/{table}/{uuid4().hex}", Observation(), parquet_options(rows.sparkSession)
         cluster = self.tables[table].clustered_by if self.has(table) else None
         if cluster:
             rows = rows.hint("rebalance", cluster).sortWithinPartitions(cluster)
-            options = {"parquet.block.size": CLUSTERED_ROW_GROUP_BYTES, f"parquet.bloom.filter.enabled#{cluster}": True}
+            options["parquet.block.size"] = CLUSTERED_ROW_GROUP_BYTES
+            options[f"parquet.bloom.filter.enabled#{cluster}"] = True
             options[f"parquet.bloom.filter.expected.ndv#{cluster}"] = CLUSTERED_ROW_GROUP_BYTES // 64
         rows.observe(sent, F.count("*").alias("rows")).write.options(**options).parquet(f"{self._store.root}/{folder}")
         written = StoredTable(rows.schema.jsonValue(), {folder: sent.get["rows"]}, cluster)
