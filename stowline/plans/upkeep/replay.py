@@ -24,6 +24,7 @@ from stowline.operators.dedup import first_appearances
 from stowline.operators.joins import lookup, stack, touched_by
 from stowline.operators.merge import highest_key
 from stowline.operators.ordering import number_rows
+from stowline.operators.sieve import Sieve
 from stowline.plans.identity.names import facility_name_suggestions
 from stowline.plans.migration.building import build_invoices, first_units, identified_units
 from stowline.plans.migration.loading import last_load, was_loaded_from
@@ -90,7 +91,8 @@ def _corrected(lines: DataFrame, staging: Store) -> DataFrame:
 def _append(rentals: DataFrame, units: DataFrame, change: Transaction) -> tuple[DataFrame, DataFrame]:
     """Store what the rentals give; return each line's tenant key, and each dated line's contract and invoice."""
     append_tenants(change, rentals)
-    people = touched_by(change.read(TENANT.name), rentals, TENANT_IDENTITY)
+    possible = Sieve.of(rentals, TENANT_IDENTITY).possible(change.read(TENANT.name))
+    people = touched_by(possible, rentals, TENANT_IDENTITY)
     keys = first_appearances(people, TENANT_IDENTITY, TENANT.key)
     keyed = materialize(lookup(rentals, keys, TENANT_IDENTITY, nulls_match=True))
 
