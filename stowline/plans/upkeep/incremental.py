@@ -58,7 +58,7 @@ def merge_staged(staging: Store, target: Store, dates: DateRules = USUAL_DATES)
         screening = screen_staged(staging, dates=dates)
         units, rentals = screening.accepted_units, screening.accepted_rentals
         merged = merge_contract_parents(change, units, rentals)
-        merged[CONTRACT.name] = upsert_contracts(change, rentals)
+        merged[CONTRACT.name] = upsert_contracts(change, rentals, merged[TENANT.name])
         merged[INVOICE.name] = append_first_invoices(change, merged[CONTRACT.name].rows.where("action = 'inserted'"))
     return merged
 
@@ -112,18 +112,19 @@ def upsert_units(change: Transaction, units: DataFrame, rentals: DataFrame) -> M
     return _rewrite(change, UNIT, merged)
 
 
-def upsert_contracts(change: Transaction, rentals: DataFrame) -> Merged:
-    """Give each contract, found by unit and start, its last end date and amount owed. It keeps its tenant."""
+def upsert_contracts(change: Transaction, rentals: DataFrame, tenants: Merged | None = None) -> Merged:
+    """Give each contract, found by unit and start, its last end date and amount owed. It keeps its tenant.
+
+    Given what ``append_tenants`` made of the same rentals, it does not seek the keys that are known from there.
+    """
     unit_keys = first_appearances(change.read(UNIT.name), [FACILITY.key, "number"], UNIT.key)
-    tenant_keys = first_appearances(change.read(TENANT.name), TENANT_IDENTITY, TENANT.key)
+    named_units = building.with_facility_names(unit_keys, _facility_keys(change))
     owed = as_money(F.col("current_rent_owed")).alias("currentamountowed")
-    number = F.col("unit_number").cast("string").alias("number")
-    dated = rentals.where("startdate IS NOT NULL").select(
-        "line_no", *RENTAL_IDENTITY, *TENANT_IDENTITY, number, "enddate", owed
-    )
-    latest = latest_per_key(dated, RENTAL_IDENTITY, ["line_no"])
-    with_unit = lookup(building.with_facility_keys(latest, _facility_keys(change)), unit_keys, [FACILITY.key, "number"])
-    incoming = lookup(with_unit, tenant_keys, TENANT_IDENTITY, nulls_match=True)
+    dated = _with_tenant_keys(change, rentals, tenants).where("startdate IS NOT NULL")
+    terms = dated.select("line_no", *RENTAL_IDENTITY, TENANT.key, "enddate", owed)
+    latest = latest_per_key(terms, RENTAL_IDENTITY, ["line_no"])
+    numbered = latest.withColumn("number", F.col("unit_number").cast("string"))
+    incoming = lookup(numbered, named_units, ["facility_name", "number"])
     merged = upsert(
         change.read(CONTRACT.name),
         incoming.select("line_no", *CONTRACT.columns[1:]),
@@ -160,6 +161,18 @@ def merge_report(target: Store, merged: Mapping[str, Merged]) -> DataFrame:
     return stack(reports).withColumnRenamed("row_count", "rows_after")
 
 
+def _with_tenant_keys(change: Transaction, rentals: DataFrame, tenants: Merged | None) -> DataFrame:
+    """Add the lowest key among the tenants equal in all four values."""
+
+    def keyed(rows: DataFrame, among: DataFrame) -> DataFrame:
+        return lookup(rows, first_appearances(among, TENANT_IDENTITY, TENANT.key), TENANT_IDENTITY, nulls_match=True)
+
+    if not tenants or not tenants.people:
+        return keyed(rentals, change.read(TENANT.name))
+    alone, others, further = tenants.people
+    return alone.unionByName(keyed(others, stack([tenants.rows.where("action = 'kept'"), further])))
+
+
 def _facility_keys(change: Transaction) -> DataFrame:
     """Where a name stands under several keys, the lowest is used."""
     return first_appearances(change.read(FACILITY.name), ["name"], FACILITY.key)

@@ -53,8 +53,8 @@ def upsert_contracts(spark: SparkSession, folder: str) -> DataFrame:
     """The stored contracts after merging the rent roll by unit and start."""
     target, screening = _trial(Dataset(spark, folder), FACILITY, UNIT, TENANT, CONTRACT)
     with target.transaction() as change:
-        incremental.merge_contract_parents(change, screening.accepted_units, screening.accepted_rentals)
-        return incremental.upsert_contracts(change, screening.accepted_rentals).rows
+        parents = incremental.merge_contract_parents(change, screening.accepted_units, screening.accepted_rentals)
+        return incremental.upsert_contracts(change, screening.accepted_rentals, parents[TENANT.name]).rows
 
 
 def run_incremental_migration(spark: SparkSession, folder: str) -> DataFrame:
