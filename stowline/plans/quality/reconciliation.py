@@ -12,9 +12,11 @@ from stowline.functions.numbers import as_money, money_or_zero, sum_money
 from stowline.model import CONTRACT, PERSON_IDENTITY, TENANT, UNIT, UNIT_IDENTITY
 from stowline.operators.intervals import overlapping_pairs
 from stowline.operators.joins import lookup, stack
+from stowline.operators.partitioning import partitions_for
 from stowline.plans.migration.building import distinct_tenants, priced_units
 from stowline.plans.migration.records import facility_group
 from stowline.schema import MONEY_TOTAL
+from stowline.sources.scratch import materialize_measuring
 
 
 def source_totals(units: DataFrame, rentals: DataFrame) -> DataFrame:
@@ -108,11 +110,14 @@ def contract_balances(contracts: DataFrame, invoices: DataFrame) -> DataFrame:
 
 def misbilled_months(contracts: DataFrame, invoices: DataFrame, billed_before: date) -> DataFrame:
     """Each contract's months that are ``missing`` an invoice, were ``billed_twice`` or have an ``unexpected`` one."""
-    start_month = month_index(F.col("startdate"))
-    last_month = start_month + invoices_due(F.col("startdate"), F.col("enddate"), billed_before)
-    expected = contracts.select(
-        CONTRACT.key, F.explode(F.sequence(start_month + 1, last_month)).alias("month"), F.lit(True).alias("expected")
+    due = invoices_due(F.col("startdate"), F.col("enddate"), billed_before).alias("due")
+    spans, measured = materialize_measuring(
+        contracts.select(CONTRACT.key, month_index(F.col("startdate")).alias("start"), due), months=F.sum("due")
     )
+    # Tasks are sized by the months that the contracts turn into, not by the few bytes that they have now.
+    dealt = spans.repartition(partitions_for(spans, measured["months"] or 0), F.xxhash64(CONTRACT.key))
+    due_months = F.sequence(F.col("start") + 1, F.col("start") + F.col("due"))
+    expected = dealt.select(CONTRACT.key, F.explode(due_months).alias("month"), F.lit(True).alias("expected"))
     billed = invoices.select(
         CONTRACT.key, month_index(F.col("invoiceduedate")).alias("month"), F.lit(False).alias("expected")
     )
@@ -121,7 +126,7 @@ def misbilled_months(contracts: DataFrame, invoices: DataFrame, billed_before: d
         .groupBy(CONTRACT.key, "month")
         .agg(F.count_if("expected").alias("expected"), F.count_if(~F.col("expected")).alias("invoices"))
     )
-    wrong = lookup(months.where("invoices <> expected"), contracts.select(CONTRACT.key), [CONTRACT.key], "semi")
+    wrong = lookup(months.where("invoices <> expected"), spans.select(CONTRACT.key), [CONTRACT.key], "semi")
     problem = F.when(F.col("expected") == 0, "unexpected").when(F.col("invoices") == 0, "missing")
     return wrong.select(
         CONTRACT.key,
