@@ -15,10 +15,12 @@ from stowline.functions.numbers import overflows_money
 from stowline.model import FACILITY, RENT_ROLL, TENANT, TENANT_IDENTITY, UNIT, UNIT_EXPORT, UNIT_IDENTITY
 from stowline.operators.constraints import is_too_long
 from stowline.operators.joins import lookup, stack
+from stowline.operators.sieve import Sieve
 from stowline.plans.migration.records import (
     RENTAL_COLUMNS,
     UNIT_COLUMNS,
     accepted,
+    decode,
     decode_for_judging,
     judged,
     with_contacts,
@@ -26,7 +28,7 @@ from stowline.plans.migration.records import (
     with_dimensions,
 )
 from stowline.schema import Table
-from stowline.sources.scratch import scratch_scope
+from stowline.sources.scratch import materialize_measuring, scratch_scope
 from stowline.sources.store import Store
 
 # A line gets the first of these that applies.
@@ -34,6 +36,9 @@ REASONS = ("bad_number", "too_long", "bad_size", "out_of_range", "bad_start", "u
 
 REJECTED_LINES = "rejected_lines"
 
+# The units that a rent roll names in vain are sent to every task if they take no more bytes than this.
+MAX_BROADCAST_BYTES = 8 << 20
+
 
 @dataclass(frozen=True)
 class Screening:
@@ -90,16 +95,15 @@ def screen_rentals(
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Rental records with the lines' ``keep`` columns, each with the ``reason`` for which it is rejected, or null."""
-    unit_key = [*scope, *UNIT_IDENTITY]
-    listed = accepted_units.select(*unit_key).distinct().withColumn("unit_listed", F.lit(True))
-    rentals = with_dates(with_contacts(lookup(decode_for_judging(lines, RENT_ROLL), listed, unit_key)), dates)
+    marked = _with_unlisted_units(lines, accepted_units, [*scope, *UNIT_IDENTITY])
+    rentals = with_dates(with_contacts(decode_for_judging(marked, RENT_ROLL)), dates)
     dated = F.isnotnull("rent_start_date")
     reason = _first_reason(
         bad_number=F.col("bad_number"),
         too_long=_any_too_long(TENANT, **{name: F.col(name) for name in TENANT_IDENTITY}),
         out_of_range=overflows_money(F.col("monthly_rent")) | overflows_money(F.col("current_rent_owed")),
         bad_start=dated & F.isnull("startdate"),
-        unknown_unit=dated & F.isnull("unit_listed"),
+        unknown_unit=dated & F.isnotnull("unlisted"),
     )
     return judged(rentals, reason, [*scope, *keep, "line_no", *RENTAL_COLUMNS])
 
@@ -115,6 +119,23 @@ def separate_lines(audit: Store, unit_lines: DataFrame, roll_lines: DataFrame) -
         change.replace_all(others)
 
 
+def _with_unlisted_units(lines: DataFrame, units: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Add ``unlisted``, which is null where a line's unit is among the units.
+
+    Only the keys are compared in a shuffle. The few that fail are then sought, as they were written, in the lines.
+    """
+    named = decode(lines.withColumn("written", F.struct(*key)), RENT_ROLL).select(*key, "written").distinct()
+    failing = lookup(named, units.select(*key).distinct(), key, "anti")
+    unlisted, measured = materialize_measuring(
+        failing.select("written.*", F.lit(True).alias("unlisted")),
+        size=F.sum(F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in key))) + 64),
+    )
+    if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
+        return lookup(lines, F.broadcast(unlisted), key, nulls_match=True)
+    suspects, clear = Sieve.of(unlisted, key).split(lines)
+    return stack([lookup(suspects, unlisted, key, nulls_match=True), clear])
+
+
 def _any_too_long(table: Table, **values: Column) -> Column:
     return reduce(or_, (is_too_long(values[field.name], field) for field in table.fields if field.name in values))
 
