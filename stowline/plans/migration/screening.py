@@ -15,7 +15,7 @@ from stowline.functions.numbers import overflows_money
 from stowline.model import FACILITY, RENT_ROLL, TENANT, TENANT_IDENTITY, UNIT, UNIT_EXPORT, UNIT_IDENTITY
 from stowline.operators.constraints import is_too_long
 from stowline.operators.joins import lookup, stack
-from stowline.operators.sieve import Sieve
+from stowline.operators.sieve import Sieve, without_keys
 from stowline.plans.migration.records import (
     RENTAL_COLUMNS,
     UNIT_COLUMNS,
@@ -115,7 +115,7 @@ def separate_lines(audit: Store, unit_lines: DataFrame, roll_lines: DataFrame) -
         others = {}
         for export, lines in ((UNIT_EXPORT, unit_lines), (RENT_ROLL, roll_lines)):
             rejected = change.read(REJECTED_LINES).where(F.col("source") == export.name).select("line_no")
-            others[f"accepted_{export.name}"] = lines.join(rejected, "line_no", "anti")
+            others[f"accepted_{export.name}"] = without_keys(lines, rejected, ["line_no"])
         change.replace_all(others)
 
 
