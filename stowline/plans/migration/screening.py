@@ -123,9 +123,12 @@ def _with_unlisted_units(lines: DataFrame, units: DataFrame, key: Sequence[str])
     """Add ``unlisted``, which is null where a line's unit is among the units.
 
     Only the keys are compared in a shuffle. The few that fail are then sought, as they were written, in the lines.
+    Spark is not left to choose a broadcast: it goes by compressed bytes, and millions of keys fit into a few MB.
     """
-    named = decode(lines.withColumn("written", F.struct(*key)), RENT_ROLL).select(*key, "written").distinct()
-    failing = lookup(named, units.select(*key).distinct(), key, "anti")
+    named = decode(lines.dropDuplicates(key).withColumn("written", F.struct(*key)), RENT_ROLL).select(*key, "written")
+    listed = units.select(*key, F.lit(True).alias("listed")).distinct()
+    # Spark may run an anti-join before the repeats are dropped, and would then sort one key for every line.
+    failing = lookup(named, listed.hint("merge"), key).where("listed IS NULL")
     unlisted, measured = materialize_measuring(
         failing.select("written.*", F.lit(True).alias("unlisted")),
         size=F.sum(F.octet_length(F.concat_ws("", *(F.col(name).cast("string") for name in key))) + 64),
@@ -133,7 +136,7 @@ def _with_unlisted_units(lines: DataFrame, units: DataFrame, key: Sequence[str])
     if (measured["size"] or 0) <= MAX_BROADCAST_BYTES:
         return lookup(lines, F.broadcast(unlisted), key, nulls_match=True)
     suspects, clear = Sieve.of(unlisted, key).split(lines)
-    return stack([lookup(suspects, unlisted, key, nulls_match=True), clear])
+    return stack([lookup(suspects, unlisted.hint("merge"), key, nulls_match=True), clear])
 
 
 def _any_too_long(table: Table, **values: Column) -> Column:

@@ -2,12 +2,49 @@
 
 from __future__ import annotations
 
+from stowline.plans.migration import records, screening
 from stowline.plans.migration.screening import screen
 from stowline.plans.quality.consistency import readiness
-from tests.support import bulky_exports, work_of
+from stowline.session import settings
+from tests.support import bulky_exports, final_plan, work_of
 
 
 def test_readiness_shuffles_no_lines(spark):
     units, rentals = bulky_exports(spark)
     work = work_of(spark, lambda: readiness(screen(units.where("unit_number <> '4'"), rentals)).first())
     assert (work.result["roll_lines"], work.result["unknown_unit"]) == (4000, 400) and work.shuffled_rows < 200
+
+
+def joins_on_units(spark, monkeypatch, module, writer: str) -> list[str]:
+    """The joins on unit keys behind all that the module's ``writer`` stores while the report is made."""
+    write, plan = getattr(module, writer), []
+
+    def noting_the_plan(rows, **aggregates):
+        plan.extend(final_plan(rows).splitlines())
+        return write(rows, **aggregates)
+
+    monkeypatch.setattr(module, writer, noting_the_plan)
+    units, rentals = bulky_exports(spark)
+    report = readiness(screen(units.where("unit_number <> '4'"), rentals)).first()
+    assert (report["unit_lines"], report["roll_lines"], report["unknown_unit"]) == (9, 4000, 400)
+    return [step for step in plan if "Join" in step and "unit_number" in step]
+
+
+def test_listed_units_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    joins = joins_on_units(spark, monkeypatch, screening, "materialize_measuring")
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
+def test_unknown_units_beyond_the_bound_are_not_broadcast_however_small_their_files(spark, monkeypatch):
+    monkeypatch.setattr(screening, "MAX_BROADCAST_BYTES", 0)
+    joins = joins_on_units(spark, monkeypatch, records, "materialize")
+    assert joins and not any("Broadcast" in join for join in joins)
+
+
+def test_repeated_unit_keys_are_dropped_before_the_shuffle_however_few_the_units(spark):
+    def report():
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+            return readiness(screen(*bulky_exports(spark))).first()
+
+    work = work_of(spark, report)
+    assert (work.result["roll_lines"], work.result["ready"]) == (4000, True) and work.shuffled_rows < 200
